@@ -110,63 +110,43 @@ def _block_top_k(k: int, exclude_self: bool):
     return score
 
 
-def _plan_blocks(queries: DataFrame, index: DataFrame, query_block_rows: int, company_block_bytes: int):
+def _count_and_width(index: DataFrame) -> tuple[int, int]:
     stats = index.agg(F.count(F.lit(1)).alias("c"), F.max("vector_dimension").alias("d")).first()
-    n_companies, dim = int(stats["c"] or 0), int(stats["d"] or 0)
-    n_queries = queries.count()
-    spark = queries.sparkSession
+    return int(stats["c"] or 0), int(stats["d"] or 0)
+
+
+def _query_buckets(spark, n_query_rows: int, query_block_rows: int) -> int:
     parallelism = spark.sparkContext.defaultParallelism
-    rows_per_company_block = max(1, company_block_bytes // max(1, 8 * dim))
-    company_blocks = max(1, math.ceil(n_companies / rows_per_company_block))
-    query_blocks = max(1, min(max(parallelism, math.ceil(n_queries / query_block_rows)), max(1, n_queries)))
-    return company_blocks, query_blocks
+    return max(1, min(max(parallelism, math.ceil(n_query_rows / query_block_rows)), max(1, n_query_rows)))
 
 
-def top_k_cosine(
-    queries: DataFrame,
-    index: DataFrame,
+def _score_blocks(
+    visits: DataFrame,
+    blocked_index: DataFrame,
     k: int,
-    excluded: DataFrame | None = None,
-    exclude_self: bool = False,
-    query_block_rows: int = 2048,
-    company_block_bytes: int = 32 << 20,
+    exclude_self: bool,
+    query_buckets: int,
+    n_blocks: int,
 ) -> DataFrame:
-    """Top-k companies per query by cosine.
+    """Score each query against the company blocks it visits; keep its top k overall.
 
-    ``queries``: (query_id string, vector array<double>). ``index``:
-    (company_id, embedding, norm, vector_dimension). ``excluded``: optional
-    (query_id, company_id) pairs removed before ranking. Returns
-    (query_id, rank, company_id, cosine).
+    ``visits``: (query_id, vector, _excluded, c_block). ``blocked_index``:
+    (company_id, embedding, norm, c_block).
     """
-    # Both inputs are used for sizing and for scoring; materialise each once in
-    # the shared checkpoint folder instead of recomputing their plans.
-    checkpoint_root(queries.sparkSession)
-    queries = queries.checkpoint(eager=True)
-    index = index.checkpoint(eager=True)
-    company_blocks, query_blocks = _plan_blocks(queries, index, query_block_rows, company_block_bytes)
-    q = queries
-    if excluded is not None:
-        ex = excluded.groupBy("query_id").agg(F.collect_set("company_id").alias("_excluded"))
-        q = q.join(ex, "query_id", "left")
-    else:
-        q = q.withColumn("_excluded", F.lit(None).cast("array<string>"))
-    q_blocks = (
-        q.withColumn("q_block", F.pmod(F.xxhash64("query_id"), F.lit(query_blocks)))
-        .groupBy("q_block")
-        .agg(
-            F.collect_list(F.struct("query_id", "vector", "_excluded")).alias("_q")
-        )
+    q_groups = (
+        visits.withColumn("q_bucket", F.pmod(F.xxhash64("query_id"), F.lit(query_buckets)))
+        .groupBy("c_block", "q_bucket")
+        .agg(F.collect_list(F.struct("query_id", "vector", "_excluded")).alias("_q"))
         .select(
-            "q_block",
+            "c_block",
+            "q_bucket",
             F.col("_q.query_id").alias("q_ids"),
             F.col("_q.vector").alias("q_vecs"),
             F.col("_q._excluded").alias("q_excluded"),
-            F.explode(F.sequence(F.lit(0), F.lit(company_blocks - 1))).alias("c_block"),
         )
     )
-    c_blocks = (
-        index.withColumn("c_block", F.pmod(F.xxhash64("company_id"), F.lit(company_blocks)))
-        .groupBy("c_block")
+    c_groups = (
+        blocked_index.groupBy("c_block")
         .agg(F.collect_list(F.struct("company_id", "embedding", "norm")).alias("_c"))
         .select(
             "c_block",
@@ -175,7 +155,9 @@ def top_k_cosine(
             F.col("_c.norm").alias("c_norms"),
         )
     )
-    pairs = q_blocks.join(c_blocks, "c_block").repartition(query_blocks * company_blocks, "q_block", "c_block")
+    pairs = q_groups.join(c_groups, "c_block").repartition(
+        max(1, query_buckets * n_blocks), "c_block", "q_bucket"
+    )
     candidates = pairs.select("q_ids", "q_vecs", "q_excluded", "c_ids", "c_vecs", "c_norms").mapInArrow(
         _block_top_k(k, exclude_self), _SCORED
     )
@@ -187,6 +169,115 @@ def top_k_cosine(
     )
 
 
+def _with_exclusions(queries: DataFrame, excluded: DataFrame | None) -> DataFrame:
+    if excluded is None:
+        return queries.withColumn("_excluded", F.lit(None).cast("array<string>"))
+    ex = excluded.groupBy("query_id").agg(F.collect_set("company_id").alias("_excluded"))
+    return queries.join(ex, "query_id", "left")
+
+
+def top_k_cosine(
+    queries: DataFrame,
+    index: DataFrame,
+    k: int,
+    excluded: DataFrame | None = None,
+    exclude_self: bool = False,
+    query_block_rows: int = 2048,
+    company_block_bytes: int = 32 << 20,
+) -> DataFrame:
+    """Exact top-k companies per query by cosine.
+
+    ``queries``: (query_id string, vector array<double>). ``index``:
+    (company_id, embedding, norm, vector_dimension). ``excluded``: optional
+    (query_id, company_id) pairs removed before ranking. Returns
+    (query_id, rank, company_id, cosine).
+    """
+    # Both inputs are used for sizing and for scoring; materialise each once in
+    # the shared checkpoint folder instead of recomputing their plans.
+    spark = queries.sparkSession
+    checkpoint_root(spark)
+    queries = queries.checkpoint(eager=True)
+    index = index.checkpoint(eager=True)
+    n_companies, dim = _count_and_width(index)
+    rows_per_block = max(1, company_block_bytes // max(1, 8 * dim))
+    n_blocks = max(1, math.ceil(n_companies / rows_per_block))
+    query_buckets = _query_buckets(spark, queries.count(), query_block_rows)
+    visits = _with_exclusions(queries, excluded).withColumn(
+        "c_block", F.explode(F.sequence(F.lit(0), F.lit(n_blocks - 1)))
+    )
+    blocked = index.withColumn("c_block", F.pmod(F.xxhash64("company_id"), F.lit(n_blocks)).cast("int"))
+    return _score_blocks(visits, blocked, k, exclude_self, query_buckets, n_blocks)
+
+
+def approximate_top_k_cosine(
+    queries: DataFrame,
+    index: DataFrame,
+    k: int,
+    clusters: int | None = None,
+    probes: int | None = None,
+    seed: int = 7,
+    query_block_rows: int = 2048,
+    company_block_bytes: int = 32 << 20,
+) -> DataFrame:
+    """Approximate top-k by an inverted-file search.
+
+    Companies are clustered by direction (k-means on unit-length embeddings,
+    about sqrt(n) clusters). Each query is scored exactly, but only against
+    the companies of its ``probes`` nearest clusters by centroid cosine, so
+    the work per query falls from n companies to about probes x n / clusters.
+    Returned cosines are exact; recall depends on ``probes``.
+    """
+    from pyspark.ml.clustering import KMeans
+    from pyspark.ml.feature import Normalizer
+    from pyspark.ml.functions import array_to_vector, vector_to_array
+
+    spark = queries.sparkSession
+    checkpoint_root(spark)
+    queries = queries.checkpoint(eager=True)
+    index = index.checkpoint(eager=True)
+    n_companies, dim = _count_and_width(index)
+    if n_companies == 0:
+        return spark.createDataFrame([], "query_id string, rank int, company_id string, cosine double")
+    clusters = clusters or max(1, int(round(math.sqrt(n_companies))))
+    clusters = min(clusters, n_companies)
+    probes = probes or max(1, math.ceil(clusters / 3))
+
+    unit = Normalizer(inputCol="_v", outputCol="_u", p=2.0).transform(
+        index.withColumn("_v", array_to_vector("embedding"))
+    )
+    model = KMeans(featuresCol="_u", predictionCol="cluster", k=clusters, seed=seed, maxIter=20).fit(unit)
+    assigned = model.transform(unit).select("company_id", "embedding", "norm", "vector_dimension", "cluster")
+
+    centroids = spark.createDataFrame(
+        [(str(i), [float(x) for x in c]) for i, c in enumerate(model.clusterCenters())],
+        "company_id string, embedding array<double>",
+    ).select(
+        "company_id",
+        "embedding",
+        F.sqrt(F.aggregate("embedding", F.lit(0.0), lambda a, x: a + x * x)).alias("norm"),
+        F.size("embedding").cast("int").alias("vector_dimension"),
+    )
+    probed = top_k_cosine(queries, centroids, probes).select(
+        "query_id", F.col("company_id").cast("int").alias("cluster")
+    )
+
+    sizes = assigned.groupBy("cluster").agg(F.count(F.lit(1)).alias("n"))
+    largest = sizes.agg(F.max("n")).first()[0] or 1
+    rows_per_block = max(1, company_block_bytes // max(1, 8 * dim))
+    splits = max(1, math.ceil(largest / rows_per_block))
+    blocked = assigned.withColumn(
+        "c_block", (F.col("cluster") * splits + F.pmod(F.xxhash64("company_id"), F.lit(splits))).cast("int")
+    ).drop("cluster")
+    visits = (
+        _with_exclusions(queries, None)
+        .join(probed, "query_id")
+        .withColumn("c_block", F.explode(F.transform(F.sequence(F.lit(0), F.lit(splits - 1)), lambda s: F.col("cluster") * splits + s)))
+        .drop("cluster")
+    )
+    query_buckets = _query_buckets(spark, queries.count(), query_block_rows)
+    return _score_blocks(visits, blocked, k, False, query_buckets, clusters * splits)
+
+
 def nearest_companies(profiles: DataFrame, index: DataFrame, k: int = 5, **kw) -> DataFrame:
     """Exact top-k indexed companies per client profile; paid companies not excluded."""
     q = profiles.select(F.col("external_client_id").alias("query_id"), F.col("profile").alias("vector"))
@@ -212,3 +303,11 @@ def similar_companies(index: DataFrame, k: int = 5, **kw) -> DataFrame:
     return top_k_cosine(q, index, k, exclude_self=True, **kw).select(
         F.col("query_id").alias("company_id"), "rank", F.col("company_id").alias("other_company_id"), "cosine"
     )
+
+
+def nearest_companies_approx(profiles: DataFrame, index: DataFrame, k: int = 5, **kw) -> DataFrame:
+    """Approximate top-k per client profile (inverted-file search, exact cosines)."""
+    q = profiles.select(F.col("external_client_id").alias("query_id"), F.col("profile").alias("vector"))
+    return approximate_top_k_cosine(q, index, k, **kw).select(
+        F.col("query_id").alias("external_client_id"), "rank", "company_id", "cosine"
+    )

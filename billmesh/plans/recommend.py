@@ -143,3 +143,41 @@ def validate_model(spark: SparkSession, data_dir: str, cutoff: dt.datetime = MOD
 
     training = feat.training_payments(history, dim, cutoff)
     return validate_model_on(spark, history, dim, feat.build_index(training), training)
+
+
+def holdout_hit_rate(
+    spark: SparkSession,
+    data_dir: str,
+    cutoff: dt.datetime = MODEL_CUTOFF,
+    later_from: dt.datetime | None = None,
+    max_k: int = DEFAULT_K,
+) -> DataFrame:
+    """Share of evaluated clients who later paid one of their top-k new recommendations."""
+    from billmesh.operators.conform import conform_payments
+    from billmesh.operators.evaluation import holdout_hit_rate as hit_rate
+    from billmesh.operators.feed import dedupe_payment_feed
+    from billmesh.plans.defaults import HOLDOUT_FROM
+
+    later_from = later_from or HOLDOUT_FROM
+    dim = dimension(spark, data_dir)
+    index = vector_index(spark, data_dir, cutoff)
+    paid = paid_companies(spark, data_dir)
+    profiles = rec.client_profiles(paid, index)
+    recs = sim.recommend_new_companies(profiles, index, paid, max_k)
+    later = (
+        dedupe_payment_feed(conform_payments(tables.payment_feed(spark, data_dir)))
+        .where(F.col("created_at") >= F.lit(later_from).cast("timestamp_ntz"))
+        .where(F.col("external_client_id").isNotNull())
+        .join(dim.select("company_code", "company_id"), "company_code")
+        .select("external_client_id", "company_id")
+    )
+    return hit_rate(recs, profiles, paid, later, max_k)
+
+
+def nearest_companies_approx(
+    spark: SparkSession, data_dir: str, k: int = DEFAULT_K, cutoff: dt.datetime = MODEL_CUTOFF
+) -> DataFrame:
+    """Approximate top-k companies per client profile (inverted-file search)."""
+    index = vector_index(spark, data_dir, cutoff)
+    profiles = rec.client_profiles(paid_companies(spark, data_dir), index)
+    return sim.nearest_companies_approx(profiles, index, k)
