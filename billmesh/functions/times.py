@@ -8,17 +8,15 @@ written: a zone suffix is dropped, never converted, so every parsed value is a
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# ISO 8601 date-time with a 'T', optional seconds and fraction, optional zone.
-_ISO_DATE_TIME = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}(:[0-9]{2}(\.[0-9]+)?)?(Z|[+-][0-9]{2}(:?[0-9]{2})?)?$"
-_ZONE_SUFFIX = r"(Z|[+-][0-9]{2}(:?[0-9]{2})?)$"
-
-
 def parse_wall_clock(col: Column) -> Column:
-    """Parse ISO text to ``timestamp_ntz``, ignoring any zone; null if unparsable."""
-    return F.when(
-        col.rlike(_ISO_DATE_TIME),
-        F.regexp_replace(col, _ZONE_SUFFIX, "").try_cast("timestamp_ntz"),
-    )
+    """Parse ISO 8601 text to ``timestamp_ntz``, ignoring any zone; null if unparsable.
+
+    The text must have a date, a 'T' and a time; Spark's cast then reads the
+    wall-clock part and drops a ``Z`` or ``+hh:mm`` suffix without converting.
+    Both checks are plain string functions, with no regex per row.
+    """
+    shaped = (F.substring(col, 5, 1) == "-") & (F.substring(col, 11, 1) == "T") & (F.length(col) >= 16)
+    return F.when(shaped, col.try_cast("timestamp_ntz"))
 
 
 def text_date(col: Column) -> Column:

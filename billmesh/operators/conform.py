@@ -28,51 +28,57 @@ PAYMENT_RULES = [
 ]
 
 
-def _rule_failures(feed: DataFrame) -> list[tuple[str, Column]]:
-    return [
+_PARSED = {
+    "_amount": lambda: parse_amount(F.col("amount")),
+    "_created_at": lambda: parse_wall_clock(F.col("created_at")),
+    "_updated_at": lambda: parse_wall_clock(F.col("updated_at")),
+    "_payment_at": lambda: parse_wall_clock(F.col("payment_at")),
+}
+
+
+def _with_parsed(feed: DataFrame) -> DataFrame:
+    """Feed rows plus each parsed value, computed once per row."""
+    return feed.select(*FEED_COLUMNS, *[make().alias(name) for name, make in _PARSED.items()])
+
+
+def _reason_of_parsed() -> Column:
+    failures = [
         ("missing_id", is_blank(F.col("id"))),
         ("missing_company_code", is_blank(F.col("company_code"))),
         ("missing_status", F.col("status").isNull()),
-        ("bad_amount", parse_amount(F.col("amount")).isNull()),
-        ("bad_created_at", parse_wall_clock(F.col("created_at")).isNull()),
-        ("bad_updated_at", parse_wall_clock(F.col("updated_at")).isNull()),
-        (
-            "bad_payment_at",
-            F.col("payment_at").isNotNull() & parse_wall_clock(F.col("payment_at")).isNull(),
-        ),
+        ("bad_amount", F.col("_amount").isNull()),
+        ("bad_created_at", F.col("_created_at").isNull()),
+        ("bad_updated_at", F.col("_updated_at").isNull()),
+        ("bad_payment_at", F.col("payment_at").isNotNull() & F.col("_payment_at").isNull()),
     ]
-
-
-def rejection_reason(feed: DataFrame) -> Column:
-    """The first failed validation rule of a feed row, or null for a valid row."""
     reason = F.lit(None).cast("string")
-    for name, failed in reversed(_rule_failures(feed)):
+    for name, failed in reversed(failures):
         reason = F.when(failed, F.lit(name)).otherwise(reason)
     return reason
 
 
 def with_rejection_reason(feed: DataFrame) -> DataFrame:
-    return feed.withColumn("reason", rejection_reason(feed))
+    """Feed rows with parsed values and ``reason``, the first failed rule (null if valid)."""
+    return _with_parsed(feed).withColumn("reason", _reason_of_parsed())
 
 
-def typed_payments(feed: DataFrame) -> DataFrame:
-    """Type feed columns to the history's columns (no filtering)."""
-    return feed.select(
+def _typed(checked: DataFrame) -> DataFrame:
+    return checked.select(
         F.col("id").alias("payment_id"),
-        parse_wall_clock(F.col("payment_at")).alias("payment_at"),
+        F.col("_payment_at").alias("payment_at"),
         F.col("company_code"),
         F.col("status"),
-        parse_amount(F.col("amount")).alias("amount"),
+        F.col("_amount").alias("amount"),
         F.col("external_client_id"),
-        parse_wall_clock(F.col("created_at")).alias("created_at"),
-        parse_wall_clock(F.col("updated_at")).alias("updated_at"),
+        F.col("_created_at").alias("created_at"),
+        F.col("_updated_at").alias("updated_at"),
     )
 
 
 def conform_payments(feed: DataFrame) -> DataFrame:
     """Valid feed rows typed to the history's eight payment columns; repeats kept."""
-    valid = feed.where(rejection_reason(feed).isNull())
-    return typed_payments(valid).select(*CONFORMED_COLUMNS)
+    checked = with_rejection_reason(feed)
+    return _typed(checked.where(F.col("reason").isNull())).select(*CONFORMED_COLUMNS)
 
 
 def quarantine_bad_payments(feed: DataFrame) -> DataFrame:
@@ -81,9 +87,9 @@ def quarantine_bad_payments(feed: DataFrame) -> DataFrame:
 
 
 def split_feed(feed: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """(conformed valid rows, quarantined rows) from one pass of rule evaluation."""
+    """(conformed valid rows, quarantined rows), sharing one rule evaluation."""
     checked = with_rejection_reason(feed)
-    good = typed_payments(checked.where(F.col("reason").isNull())).select(*CONFORMED_COLUMNS)
+    good = _typed(checked.where(F.col("reason").isNull())).select(*CONFORMED_COLUMNS)
     bad = checked.where(F.col("reason").isNotNull()).select(*FEED_COLUMNS, "reason")
     return good, bad
 

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from billmesh.functions.text import normalized_status
 from billmesh.functions.times import text_date, whole_days
-from billmesh.operators.conform import rejection_reason
+from billmesh.operators.conform import with_rejection_reason
 from billmesh.schemas import CONFORMED_COLUMNS
 
 PAYMENT_KEY = ["payment_id", "company_code"]
@@ -51,11 +51,11 @@ def feed_key_conflicts(conformed: DataFrame) -> DataFrame:
 def daily_update_counts(feed: DataFrame, companies: DataFrame) -> DataFrame:
     """Per update date: rows, valid rows, distinct valid keys and unknown-company rows."""
     codes = companies.select("company_code").where(F.col("company_code").isNotNull()).distinct()
-    tagged = feed.select(
+    tagged = with_rejection_reason(feed).select(
         text_date(F.col("updated_at")).alias("update_date"),
         "id",
         "company_code",
-        rejection_reason(feed).isNull().alias("valid"),
+        F.col("reason").isNull().alias("valid"),
     )
     known = tagged.join(
         codes.withColumn("known", F.lit(True)), "company_code", "left"

@@ -58,18 +58,25 @@ def paid_companies(history: DataFrame, dimension: DataFrame) -> DataFrame:
 def client_profiles(paid: DataFrame, index: DataFrame) -> DataFrame:
     """Unweighted element-wise mean of the embeddings of each client's indexed companies.
 
-    The mean is computed per (client, position) as an exact sum over a count,
-    then reassembled in position order; unindexed companies are skipped.
+    Each client's embeddings (one per distinct indexed company, so at most
+    the catalogue size) are summed element by element in company-id order,
+    which makes the floating-point result independent of partitioning, then
+    divided by their count. Unindexed companies are skipped.
     """
-    vectors = paid.join(index.select("company_id", "embedding"), "company_id")
-    per_position = (
-        vectors.select("external_client_id", F.posexplode("embedding").alias("pos", "x"))
-        .groupBy("external_client_id", "pos")
-        .agg((F.sum("x") / F.count(F.lit(1))).alias("x"))
+    vectors = paid.select("external_client_id", "company_id").distinct().join(
+        index.select("company_id", "embedding"), "company_id"
     )
-    return per_position.groupBy("external_client_id").agg(
-        F.transform(F.array_sort(F.collect_list(F.struct("pos", "x"))), lambda e: e["x"]).alias("profile")
+    grouped = vectors.groupBy("external_client_id").agg(
+        F.array_sort(F.collect_list(F.struct("company_id", "embedding"))).alias("_e")
     )
+    width = F.size(F.col("_e")[0]["embedding"])
+    total = F.aggregate(
+        "_e",
+        F.array_repeat(F.lit(0.0), width),
+        lambda acc, e: F.zip_with(acc, e["embedding"], lambda a, b: a + b),
+    )
+    count = F.size("_e")
+    return grouped.select("external_client_id", F.transform(total, lambda x: x / count).alias("profile"))
 
 
 def paid_plus_recommended(
@@ -114,10 +121,15 @@ def company_lists(members: DataFrame, dimension: DataFrame, key: str) -> DataFra
 
 
 def recommend_all_clients(
-    profiles: DataFrame, paid: DataFrame, index: DataFrame, dimension: DataFrame, k: int = DEFAULT_K
+    profiles: DataFrame,
+    paid: DataFrame,
+    index: DataFrame,
+    dimension: DataFrame,
+    k: int = DEFAULT_K,
+    materialized: bool = False,
 ) -> DataFrame:
     """For every client with a profile: paid companies plus its k nearest, with details."""
-    nearest = nearest_companies(profiles, index, k)
+    nearest = nearest_companies(profiles, index, k, materialized=materialized)
     members = paid_plus_recommended(profiles, paid, nearest).select("external_client_id", "company_id")
     lists = company_lists(members, dimension, "external_client_id")
     return (

@@ -49,62 +49,73 @@ def _matrix(list_of_lists: pa.Array, rows: int) -> np.ndarray:
     return flat.reshape(rows, -1).astype(np.float64, copy=False)
 
 
+def _top_k_rows(key: np.ndarray, cid_rank: np.ndarray, k: int):
+    """Row and column indices of each row's k smallest keys, ties by ``cid_rank``.
+
+    ``key`` holds -round(cosine, 9), with +inf for excluded companies. Only
+    entries at or below each row's k-th smallest key can qualify, so the
+    exact sort runs on those few candidates (ties included) instead of on
+    every entry of the block.
+    """
+    m = min(k, key.shape[1])
+    threshold = np.partition(key, m - 1, axis=1)[:, m - 1 : m]
+    rows, cols = np.nonzero(key <= threshold)
+    order = np.lexsort((cid_rank[cols], key[rows, cols], rows))
+    rows, cols = rows[order], cols[order]
+    position = np.arange(rows.size) - np.searchsorted(rows, rows, side="left")
+    keep = (position < m) & np.isfinite(key[rows, cols])
+    return rows[keep], cols[keep]
+
+
 def _block_top_k(k: int, exclude_self: bool):
+    schema = pa.schema(
+        [("query_id", pa.string()), ("company_id", pa.string()), ("cosine", pa.float64()), ("score9", pa.float64())]
+    )
+
     def score(batches):
         for batch in batches:
             out_q, out_c, out_cos = [], [], []
             for i in range(batch.num_rows):
-                qids = batch.column("q_ids")[i].values.to_pylist()
-                cids = batch.column("c_ids")[i].values.to_pylist()
-                if not qids or not cids:
+                qids = batch.column("q_ids")[i].values.to_numpy(zero_copy_only=False).astype(object)
+                cids = batch.column("c_ids")[i].values.to_numpy(zero_copy_only=False).astype(object)
+                if qids.size == 0 or cids.size == 0:
                     continue
-                q = _matrix(batch.column("q_vecs")[i].values, len(qids))
-                c = _matrix(batch.column("c_vecs")[i].values, len(cids))
-                c_norm = np.asarray(batch.column("c_norms")[i].values.to_numpy(zero_copy_only=False), dtype=np.float64)
+                q = _matrix(batch.column("q_vecs")[i].values, qids.size)
+                c = _matrix(batch.column("c_vecs")[i].values, cids.size)
+                c_norm = batch.column("c_norms")[i].values.to_numpy(zero_copy_only=False).astype(np.float64)
                 q_norm = np.sqrt(np.einsum("ij,ij->i", q, q))
-                dots = q @ c.T
                 denom = np.outer(q_norm, c_norm)
-                with np.errstate(divide="ignore", invalid="ignore"):
-                    cos = np.where(denom > 0, dots / np.where(denom > 0, denom, 1.0), 0.0)
+                safe = np.where(denom > 0, denom, 1.0)
+                cos = np.where(denom > 0, (q @ c.T) / safe, 0.0)
+                key = -np.round(cos, 9)
+                position = {cid: j for j, cid in enumerate(cids)}
                 excluded = batch.column("q_excluded")[i].as_py() or []
-                cid_index = {cid: j for j, cid in enumerate(cids)}
-                rank9 = np.round(cos, 9)
-                cids_arr = np.array(cids, dtype=object)
-                for r, qid in enumerate(qids):
-                    allowed = np.ones(len(cids), dtype=bool)
-                    ex = excluded[r] if r < len(excluded) else None
-                    if ex:
-                        for cid in ex:
-                            j = cid_index.get(cid)
-                            if j is not None:
-                                allowed[j] = False
-                    if exclude_self:
-                        j = cid_index.get(qid)
+                for r, ex in enumerate(excluded):
+                    for cid in ex or ():
+                        j = position.get(cid)
+                        if j is not None:
+                            key[r, j] = np.inf
+                if exclude_self:
+                    for r, qid in enumerate(qids):
+                        j = position.get(qid)
                         if j is not None:
-                            allowed[j] = False
-                    cand = np.nonzero(allowed)[0]
-                    if cand.size == 0:
-                        continue
-                    if cand.size > k:
-                        # keep every candidate scoring at least the k-th best, then order exactly
-                        kth = np.partition(-rank9[r, cand], k - 1)[k - 1]
-                        cand = cand[-rank9[r, cand] <= kth]
-                    order = sorted(cand.tolist(), key=lambda j: (-rank9[r, j], cids_arr[j]))[:k]
-                    for j in order:
-                        out_q.append(qid)
-                        out_c.append(cids[j])
-                        out_cos.append(float(cos[r, j]))
-            cos_arr = np.array(out_cos, dtype=np.float64)
+                            key[r, j] = np.inf
+                cid_rank = np.argsort(np.argsort(cids.astype(str), kind="stable"), kind="stable")
+                rows, cols = _top_k_rows(key, cid_rank, k)
+                out_q.append(qids[rows])
+                out_c.append(cids[cols])
+                out_cos.append(cos[rows, cols])
+            q_all = np.concatenate(out_q) if out_q else np.array([], dtype=object)
+            c_all = np.concatenate(out_c) if out_c else np.array([], dtype=object)
+            cos_all = np.concatenate(out_cos) if out_cos else np.array([], dtype=np.float64)
             yield pa.RecordBatch.from_arrays(
                 [
-                    pa.array(out_q, pa.string()),
-                    pa.array(out_c, pa.string()),
-                    pa.array(cos_arr, pa.float64()),
-                    pa.array(np.round(cos_arr, 9), pa.float64()),
+                    pa.array(q_all, pa.string()),
+                    pa.array(c_all, pa.string()),
+                    pa.array(cos_all, pa.float64()),
+                    pa.array(np.round(cos_all, 9), pa.float64()),
                 ],
-                schema=pa.schema(
-                    [("query_id", pa.string()), ("company_id", pa.string()), ("cosine", pa.float64()), ("score9", pa.float64())]
-                ),
+                schema=schema,
             )
 
     return score
@@ -184,20 +195,22 @@ def top_k_cosine(
     exclude_self: bool = False,
     query_block_rows: int = 2048,
     company_block_bytes: int = 32 << 20,
+    materialized: bool = False,
 ) -> DataFrame:
     """Exact top-k companies per query by cosine.
 
     ``queries``: (query_id string, vector array<double>). ``index``:
     (company_id, embedding, norm, vector_dimension). ``excluded``: optional
     (query_id, company_id) pairs removed before ranking. Returns
-    (query_id, rank, company_id, cosine).
+    (query_id, rank, company_id, cosine). Inputs are checkpointed once, as
+    both are read for sizing and for scoring, unless ``materialized`` says
+    the caller already did.
     """
-    # Both inputs are used for sizing and for scoring; materialise each once in
-    # the shared checkpoint folder instead of recomputing their plans.
     spark = queries.sparkSession
-    checkpoint_root(spark)
-    queries = queries.checkpoint(eager=True)
-    index = index.checkpoint(eager=True)
+    if not materialized:
+        checkpoint_root(spark)
+        queries = queries.checkpoint(eager=True)
+        index = index.checkpoint(eager=True)
     n_companies, dim = _count_and_width(index)
     rows_per_block = max(1, company_block_bytes // max(1, 8 * dim))
     n_blocks = max(1, math.ceil(n_companies / rows_per_block))

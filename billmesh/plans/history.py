@@ -83,14 +83,14 @@ k AS (SELECT payment_id, company_code,
         count(*) FILTER (WHERE is_current) AS current_rows,
         count(*) FILTER (WHERE is_current <> (end_date IS NULL) OR (end_date IS NOT NULL AND end_date <= start_date)) AS bad_flags
       FROM h GROUP BY ALL),
-o AS (SELECT a.payment_id, a.company_code, count(*) AS overlaps
+o AS (SELECT a.payment_id, a.company_code, count(*) AS "overlaps"
       FROM h a JOIN h b ON a.payment_id = b.payment_id AND a.company_code = b.company_code AND a.id < b.id
       WHERE a.start_date < b.end_at AND b.start_date < a.end_at
         AND a.end_at > a.start_date AND b.end_at > b.start_date
       GROUP BY ALL)
-SELECT k.payment_id, k.company_code, current_rows, coalesce(overlaps, 0)::BIGINT AS overlaps, bad_flags
+SELECT k.payment_id, k.company_code, current_rows, coalesce("overlaps", 0)::BIGINT AS "overlaps", bad_flags
 FROM k LEFT JOIN o USING (payment_id, company_code)
-WHERE current_rows <> 1 OR coalesce(overlaps, 0) > 0 OR bad_flags > 0
+WHERE current_rows <> 1 OR coalesce("overlaps", 0) > 0 OR bad_flags > 0
 """
 
 CLIENT_ACTIVITY_SUMMARY_SQL = """

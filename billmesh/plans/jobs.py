@@ -272,7 +272,7 @@ def daily_recommendations_run(
     training_days: int = DAILY_TRAINING_DAYS,
 ) -> DataFrame:
     """Ingest the feed, rebuild the model from the last 30 days, and validate it."""
-    from billmesh.plans.recommend import validate_model_on
+    from billmesh.plans.recommend import model_from, validate_model_on
 
     wh = seed_warehouse(spark, data_dir, "daily_run")
     history = ingest_payments_job(spark, tables.payment_feed(spark, data_dir), wh, run_day, as_of, overlap_days)
@@ -281,7 +281,7 @@ def daily_recommendations_run(
     model_path = build_model_job(spark, history, dim, cutoff, wh)
     index = model_files.load_index(spark, f"{model_path}/index")
     training = feat.training_payments(history, dim, cutoff)
-    rows = validate_model_on(spark, history, dim, index, training)
+    rows = validate_model_on(model_from(history, dim, cutoff, index=index), training)
     out = f"{wh.validation}/run_day={run_day.isoformat()}"
     rows.write.mode("overwrite").parquet(out)
     return spark.read.parquet(out)

@@ -1,17 +1,55 @@
-"""Recommendation plans: profiles, nearest companies and per-client lists."""
+"""Recommendation plans: profiles, nearest companies and per-client lists.
+
+Every plan here starts from the same model: the company dimension, each
+client's paid companies, the vector index built from the training window,
+and the client profiles. These are checkpointed once per plan, since each is
+read several times (for sizing, scoring and list building).
+"""
 
 from __future__ import annotations
 
 import datetime as dt
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from billmesh.operators import features as feat
 from billmesh.operators import recommend as rec
 from billmesh.operators import similarity as sim
-from billmesh.plans.defaults import DEFAULT_K, MODEL_CUTOFF, VALIDATION_K, VALIDATION_PAYMENTS
-from billmesh.plans.model import dimension, training_payments, vector_index
+from billmesh.plans.defaults import (
+    DEFAULT_K,
+    HOLDOUT_FROM,
+    MODEL_CUTOFF,
+    VALIDATION_K,
+    VALIDATION_PAYMENTS,
+)
+from billmesh.plans.model import dimension, training_payments
 from billmesh.sources import tables
+from billmesh.storage import checkpoint_root
+
+
+@dataclass
+class Model:
+    dimension: DataFrame
+    paid: DataFrame
+    index: DataFrame
+    profiles: DataFrame
+
+
+def model_from(history: DataFrame, dim: DataFrame, cutoff: dt.datetime, index: DataFrame | None = None) -> Model:
+    """Dimension, paid companies, index and profiles, each materialised once."""
+    checkpoint_root(history.sparkSession)
+    if index is None:
+        index = feat.build_index(feat.training_payments(history, dim, cutoff))
+    index = index.checkpoint(eager=True)
+    paid = rec.paid_companies(history, dim).checkpoint(eager=True)
+    profiles = rec.client_profiles(paid, index).checkpoint(eager=True)
+    return Model(dim, paid, index, profiles)
+
+
+def load_model(spark: SparkSession, data_dir: str, cutoff: dt.datetime = MODEL_CUTOFF) -> Model:
+    return model_from(tables.payment_history(spark, data_dir), dimension(spark, data_dir), cutoff)
 
 
 def client_history(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -28,85 +66,85 @@ def paid_companies(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def client_profiles(spark: SparkSession, data_dir: str, cutoff: dt.datetime = MODEL_CUTOFF) -> DataFrame:
-    return rec.client_profiles(paid_companies(spark, data_dir), vector_index(spark, data_dir, cutoff))
+    return load_model(spark, data_dir, cutoff).profiles
 
 
 def nearest_companies(
     spark: SparkSession, data_dir: str, k: int = DEFAULT_K, cutoff: dt.datetime = MODEL_CUTOFF
 ) -> DataFrame:
     """Exact top-k companies per client profile by cosine."""
-    index = vector_index(spark, data_dir, cutoff)
-    profiles = rec.client_profiles(paid_companies(spark, data_dir), index)
-    return sim.nearest_companies(profiles, index, k)
+    m = load_model(spark, data_dir, cutoff)
+    return sim.nearest_companies(m.profiles, m.index, k, materialized=True)
+
+
+def nearest_companies_approx(
+    spark: SparkSession, data_dir: str, k: int = DEFAULT_K, cutoff: dt.datetime = MODEL_CUTOFF
+) -> DataFrame:
+    """Approximate top-k companies per client profile (inverted-file search)."""
+    m = load_model(spark, data_dir, cutoff)
+    return sim.nearest_companies_approx(m.profiles, m.index, k)
 
 
 def recommend_new_companies(
     spark: SparkSession, data_dir: str, k: int = DEFAULT_K, cutoff: dt.datetime = MODEL_CUTOFF
 ) -> DataFrame:
-    index = vector_index(spark, data_dir, cutoff)
-    paid = paid_companies(spark, data_dir)
-    return sim.recommend_new_companies(rec.client_profiles(paid, index), index, paid, k)
+    m = load_model(spark, data_dir, cutoff)
+    return sim.recommend_new_companies(m.profiles, m.index, m.paid, k, materialized=True)
 
 
 def similar_companies(
     spark: SparkSession, data_dir: str, k: int = DEFAULT_K, cutoff: dt.datetime = MODEL_CUTOFF
 ) -> DataFrame:
+    from billmesh.plans.model import vector_index
+
     return sim.similar_companies(vector_index(spark, data_dir, cutoff), k)
 
 
 def paid_plus_recommended(
     spark: SparkSession, data_dir: str, k: int = DEFAULT_K, cutoff: dt.datetime = MODEL_CUTOFF
 ) -> DataFrame:
-    index = vector_index(spark, data_dir, cutoff)
-    paid = paid_companies(spark, data_dir)
-    profiles = rec.client_profiles(paid, index)
-    return rec.paid_plus_recommended(profiles, paid, sim.nearest_companies(profiles, index, k))
+    m = load_model(spark, data_dir, cutoff)
+    nearest = sim.nearest_companies(m.profiles, m.index, k, materialized=True)
+    return rec.paid_plus_recommended(m.profiles, m.paid, nearest)
 
 
 def recommend_all_clients(
     spark: SparkSession, data_dir: str, k: int = DEFAULT_K, cutoff: dt.datetime = MODEL_CUTOFF
 ) -> DataFrame:
-    index = vector_index(spark, data_dir, cutoff)
-    paid = paid_companies(spark, data_dir)
-    profiles = rec.client_profiles(paid, index)
-    return rec.recommend_all_clients(profiles, paid, index, dimension(spark, data_dir), k)
-
-
-def _requested(spark, data_dir, requests, cutoff):
-    index = vector_index(spark, data_dir, cutoff)
-    paid = paid_companies(spark, data_dir)
-    profiles = rec.client_profiles(paid, index)
-    return rec.requested_lists(requests, profiles, paid, index, dimension(spark, data_dir))
+    m = load_model(spark, data_dir, cutoff)
+    return rec.recommend_all_clients(m.profiles, m.paid, m.index, m.dimension, k, materialized=True)
 
 
 def recommend_requested_clients(
     spark: SparkSession, data_dir: str, cutoff: dt.datetime = MODEL_CUTOFF
 ) -> DataFrame:
     """One list per recommendation request, with the request's own k."""
-    return _requested(spark, data_dir, tables.recommendation_requests(spark, data_dir), cutoff)
+    m = load_model(spark, data_dir, cutoff)
+    requests = tables.recommendation_requests(spark, data_dir)
+    return rec.requested_lists(requests, m.profiles, m.paid, m.index, m.dimension)
 
 
 def recommendation_documents(
     spark: SparkSession, data_dir: str, k: int = DEFAULT_K, cutoff: dt.datetime = MODEL_CUTOFF
 ) -> DataFrame:
     """JSON response per distinct requested client (null once), lists built with k."""
+    m = load_model(spark, data_dir, cutoff)
     clients = tables.recommendation_requests(spark, data_dir).select("client_id").distinct()
     asks = clients.select(
         F.xxhash64("client_id").alias("request_id"),
         "client_id",
         F.lit(k).cast("int").alias("num_recommendations"),
     )
-    lists = _requested(spark, data_dir, asks, cutoff).select("client_id", "companies")
+    lists = rec.requested_lists(asks, m.profiles, m.paid, m.index, m.dimension).select("client_id", "companies")
     return rec.recommendation_documents(lists)
 
 
 def recommendation_coverage(
     spark: SparkSession, data_dir: str, k: int = DEFAULT_K, cutoff: dt.datetime = MODEL_CUTOFF
 ) -> DataFrame:
-    index = vector_index(spark, data_dir, cutoff)
-    paid = paid_companies(spark, data_dir)
-    nearest = sim.nearest_companies(rec.client_profiles(paid, index), index, k)
-    return rec.recommendation_coverage(index, nearest, paid)
+    m = load_model(spark, data_dir, cutoff)
+    nearest = sim.nearest_companies(m.profiles, m.index, k, materialized=True)
+    return rec.recommendation_coverage(m.index, nearest, m.paid)
 
 
 def latest_payments(
@@ -116,10 +154,7 @@ def latest_payments(
 
 
 def validate_model_on(
-    spark: SparkSession,
-    history: DataFrame,
-    dim: DataFrame,
-    index: DataFrame,
+    model: Model,
     training: DataFrame,
     k: int = VALIDATION_K,
     payments: int = VALIDATION_PAYMENTS,
@@ -130,54 +165,38 @@ def validate_model_on(
     asks = clients.select(
         F.xxhash64("client_id").alias("request_id"), "client_id", F.lit(k).cast("int").alias("num_recommendations")
     )
-    paid = rec.paid_companies(history, dim)
-    profiles = rec.client_profiles(paid, index)
-    return rec.requested_lists(asks, profiles, paid, index, dim).select("client_id", "companies")
+    return rec.requested_lists(asks, model.profiles, model.paid, model.index, model.dimension).select(
+        "client_id", "companies"
+    )
 
 
 def validate_model(spark: SparkSession, data_dir: str, cutoff: dt.datetime = MODEL_CUTOFF) -> DataFrame:
     """Smoke validation: ten recommendations for the clients of the five latest payments."""
     history = tables.payment_history(spark, data_dir)
     dim = dimension(spark, data_dir)
-    from billmesh.operators import features as feat
-
     training = feat.training_payments(history, dim, cutoff)
-    return validate_model_on(spark, history, dim, feat.build_index(training), training)
+    return validate_model_on(model_from(history, dim, cutoff), training)
 
 
 def holdout_hit_rate(
     spark: SparkSession,
     data_dir: str,
     cutoff: dt.datetime = MODEL_CUTOFF,
-    later_from: dt.datetime | None = None,
+    later_from: dt.datetime = HOLDOUT_FROM,
     max_k: int = DEFAULT_K,
 ) -> DataFrame:
     """Share of evaluated clients who later paid one of their top-k new recommendations."""
     from billmesh.operators.conform import conform_payments
     from billmesh.operators.evaluation import holdout_hit_rate as hit_rate
     from billmesh.operators.feed import dedupe_payment_feed
-    from billmesh.plans.defaults import HOLDOUT_FROM
 
-    later_from = later_from or HOLDOUT_FROM
-    dim = dimension(spark, data_dir)
-    index = vector_index(spark, data_dir, cutoff)
-    paid = paid_companies(spark, data_dir)
-    profiles = rec.client_profiles(paid, index)
-    recs = sim.recommend_new_companies(profiles, index, paid, max_k)
+    m = load_model(spark, data_dir, cutoff)
+    recs = sim.recommend_new_companies(m.profiles, m.index, m.paid, max_k, materialized=True)
     later = (
         dedupe_payment_feed(conform_payments(tables.payment_feed(spark, data_dir)))
         .where(F.col("created_at") >= F.lit(later_from).cast("timestamp_ntz"))
         .where(F.col("external_client_id").isNotNull())
-        .join(dim.select("company_code", "company_id"), "company_code")
+        .join(m.dimension.select("company_code", "company_id"), "company_code")
         .select("external_client_id", "company_id")
     )
-    return hit_rate(recs, profiles, paid, later, max_k)
-
-
-def nearest_companies_approx(
-    spark: SparkSession, data_dir: str, k: int = DEFAULT_K, cutoff: dt.datetime = MODEL_CUTOFF
-) -> DataFrame:
-    """Approximate top-k companies per client profile (inverted-file search)."""
-    index = vector_index(spark, data_dir, cutoff)
-    profiles = rec.client_profiles(paid_companies(spark, data_dir), index)
-    return sim.nearest_companies_approx(profiles, index, k)
+    return hit_rate(recs, m.profiles, m.paid, later, max_k)
