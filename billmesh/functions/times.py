@@ -8,6 +8,7 @@ written: a zone suffix is dropped, never converted, so every parsed value is a
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+
 def parse_wall_clock(col: Column) -> Column:
     """Parse ISO 8601 text to ``timestamp_ntz``, ignoring any zone; null if unparsable.
 

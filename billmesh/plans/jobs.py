@@ -29,6 +29,7 @@ from billmesh.plans.defaults import (
     RUN_AS_OF,
     RUN_DAY,
 )
+from billmesh.functions.times import text_date
 from billmesh.schemas import COMPANY_DIMENSION, HISTORY_COLUMNS, LEDGER_COLUMNS, PAYMENT_HISTORY
 from billmesh.sources import landing, model_files, tables
 from billmesh.storage import VersionedTable, is_complete, new_workspace, write_marker
@@ -111,6 +112,16 @@ def refresh_companies(
 # ---------------------------------------------------------------- payments
 
 
+def write_quarantine(bad: DataFrame, root: str) -> None:
+    """Write rejected rows partitioned by update date, replacing only the dates written.
+
+    A rerun that re-reads a date replaces that date's quarantine; dates it
+    does not read keep what earlier runs wrote.
+    """
+    dated = bad.withColumn("update_date", text_date(F.col("updated_at")))
+    dated.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("update_date").parquet(root)
+
+
 def ingest_payments_job(
     spark: SparkSession,
     feed: DataFrame,
@@ -136,7 +147,7 @@ def ingest_payments_job(
     landed = landing.read_landed(spark, wh.landing, dates).drop("update_date")
 
     good, bad = conform.split_feed(landed)
-    bad.write.mode("overwrite").parquet(f"{wh.quarantine}/run_day={run_day.isoformat()}")
+    write_quarantine(bad, wh.quarantine)
 
     history = wh.history(spark).read_latest(PAYMENT_HISTORY)
     merged = scd2.scd2_merge(history, good, as_of).select(*HISTORY_COLUMNS)
