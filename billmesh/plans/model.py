@@ -11,6 +11,7 @@ from billmesh.operators import features as feat
 from billmesh.operators import history as hist
 from billmesh.operators.conform import conform_companies
 from billmesh.operators.graph import connected_components
+from billmesh.plans import sql_parts as q
 from billmesh.plans.defaults import MODEL_CUTOFF
 from billmesh.sources import tables
 
@@ -95,3 +96,40 @@ TRAINING_WINDOW_SQL = """
 SELECT * FROM payment_history
 WHERE is_current AND created_at > TIMESTAMP '2026-08-01 00:00:00' AND payment_at IS NOT NULL
 """
+
+TRAINING_PAYMENTS_SQL = f"SELECT * FROM {q.training()}"
+
+PAYMENT_GAPS_SQL = f"SELECT * FROM {q.gaps()}"
+
+AVERAGE_AMOUNT_SQL = f"SELECT company_id, sum(amount)::DOUBLE / count(*) AS average_amount FROM {q.training()} GROUP BY 1"
+
+AVERAGE_FREQUENCY_SQL = f"""
+SELECT company_id, coalesce(avg(days_since_last_payment)::DOUBLE, 0.0) AS average_frequency FROM {q.gaps()} GROUP BY 1
+"""
+
+INTERACTION_COUNTS_SQL = f"SELECT * FROM {q.interactions()}"
+
+CO_OCCURRENCE_SQL = f"SELECT * FROM {q.co_occurrence()}"
+
+COMPANY_ATTRIBUTES_SQL = f"SELECT company_id, category_id, is_top_biller FROM {q.features()}"
+
+CO_OCCURRENCE_VECTORS_SQL = f"SELECT * FROM {q.vectors()}"
+
+COMPANY_FEATURES_SQL = f"SELECT * FROM {q.features()}"
+
+COMPANY_EMBEDDINGS_SQL = f"SELECT company_id, embedding, vector_dimension FROM {q.index()}"
+
+VECTOR_INDEX_SQL = f"SELECT * FROM {q.index()}"
+
+COMPANY_PAYMENT_SUMMARY_SQL = f"""
+SELECT company_id, count(*) AS payments, CAST(sum(amount) AS DECIMAL(25,2)) AS total_amount,
+  sum(amount)::DOUBLE / count(*) AS average_amount, count(DISTINCT external_client_id) AS clients,
+  min(payment_at) AS first_payment_at, max(payment_at) AS last_payment_at
+FROM {q.training()} GROUP BY 1
+"""
+
+TOP_CO_PAID_COMPANIES_SQL = f"""
+SELECT company_id, rank::INTEGER AS rank, other_company_id, weight FROM (
+  SELECT *, row_number() OVER (PARTITION BY company_id ORDER BY weight DESC, other_company_id) AS rank
+  FROM {q.co_occurrence()}) WHERE rank <= 10
+"""

@@ -24,6 +24,7 @@ from billmesh.plans.defaults import (
     VALIDATION_K,
     VALIDATION_PAYMENTS,
 )
+from billmesh.plans import sql_parts as q
 from billmesh.plans.model import dimension, training_payments
 from billmesh.sources import tables
 from billmesh.storage import checkpoint_root
@@ -200,3 +201,50 @@ def holdout_hit_rate(
         .select("external_client_id", "company_id")
     )
     return hit_rate(recs, m.profiles, m.paid, later, max_k)
+
+
+PAID_COMPANIES_SQL = f"SELECT * FROM {q.paid()}"
+
+CLIENT_HISTORY_SQL = f"""
+SELECT h.external_client_id, h.payment_id, h.company_code, h.payment_at, h.amount, d.company_id, d.category_id, d.is_top_biller
+FROM payment_history h JOIN {q.dimension()} d ON h.company_code = d.company_code
+WHERE h.is_current AND h.external_client_id IN (SELECT client_id FROM recommendation_requests WHERE client_id IS NOT NULL)
+"""
+
+CLIENT_PROFILES_SQL = f"SELECT * FROM {q.profiles()}"
+
+NEAREST_COMPANIES_SQL = f"SELECT * FROM {q.scored(5)}"
+
+RECOMMEND_NEW_COMPANIES_SQL = f"SELECT * FROM {q.scored(5, exclude_paid=True)}"
+
+SIMILAR_COMPANIES_SQL = f"""
+SELECT company_id, rank::INTEGER AS rank, other_company_id, cosine FROM (
+  SELECT *, row_number() OVER (PARTITION BY company_id ORDER BY round(cosine, 9) DESC, other_company_id) AS rank FROM (
+    SELECT a.company_id, b.company_id AS other_company_id,
+      CASE WHEN a.norm * b.norm > 0 THEN list_dot_product(a.embedding, b.embedding) / (a.norm * b.norm) ELSE 0.0 END AS cosine
+    FROM {q.index()} a JOIN {q.index()} b ON a.company_id <> b.company_id))
+WHERE rank <= 5
+"""
+
+PAID_PLUS_RECOMMENDED_SQL = f"""
+WITH n AS {q.scored(5)}, p AS {q.paid()}, c AS (SELECT external_client_id FROM {q.profiles()})
+SELECT external_client_id, company_id, bool_or(paid) AS already_paid, min(rank)::INTEGER AS rank FROM (
+  SELECT external_client_id, company_id, true AS paid, NULL::INTEGER AS rank FROM p WHERE external_client_id IN (SELECT * FROM c)
+  UNION ALL SELECT external_client_id, company_id, false, rank FROM n) GROUP BY ALL
+"""
+
+RECOMMENDATION_COVERAGE_SQL = f"""
+WITH n AS {q.scored(5)}, p AS {q.paid()}
+SELECT i.company_id,
+  count(n.company_id) AS times_recommended,
+  count(n.company_id) FILTER (WHERE n.rank = 1) AS times_first,
+  count(n.company_id) FILTER (WHERE NOT EXISTS (SELECT 1 FROM p WHERE p.external_client_id = n.external_client_id
+                                                 AND p.company_id = n.company_id)) AS times_new
+FROM {q.index()} i LEFT JOIN n ON n.company_id = i.company_id GROUP BY 1
+"""
+
+LATEST_PAYMENTS_SQL = f"""
+SELECT rank::INTEGER AS rank, payment_id, company_code, payment_at, amount, external_client_id, company_id, category_id, is_top_biller
+FROM (SELECT *, row_number() OVER (ORDER BY payment_at DESC, payment_id, company_code, company_id) AS rank FROM {q.training()})
+WHERE rank <= 5
+"""

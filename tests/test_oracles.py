@@ -2,7 +2,7 @@
 
 import pytest
 
-from billmesh.plans import feed, history, ledger, model
+from billmesh.plans import feed, history, ledger, model, recommend
 from tests.oracle import assert_same_rows
 
 CASES = {
@@ -36,3 +36,35 @@ CASES = {
 def test_matches_duckdb(spark, sf001, name):
     plan, sql = CASES[name]
     assert_same_rows(plan(spark, sf001), sf001, sql)
+
+
+MODEL_CASES = {
+    "training_payments": (model.training_payments, model.TRAINING_PAYMENTS_SQL),
+    "payment_gaps": (model.payment_gaps, model.PAYMENT_GAPS_SQL),
+    "average_amount": (model.average_amount, model.AVERAGE_AMOUNT_SQL),
+    "average_frequency": (model.average_frequency, model.AVERAGE_FREQUENCY_SQL),
+    "interaction_counts": (model.interaction_counts, model.INTERACTION_COUNTS_SQL),
+    "co_occurrence": (model.co_occurrence, model.CO_OCCURRENCE_SQL),
+    "company_attributes": (model.company_attributes, model.COMPANY_ATTRIBUTES_SQL),
+    "co_occurrence_vectors": (model.co_occurrence_vectors, model.CO_OCCURRENCE_VECTORS_SQL),
+    "company_features": (model.company_features, model.COMPANY_FEATURES_SQL),
+    "company_embeddings": (model.company_embeddings, model.COMPANY_EMBEDDINGS_SQL),
+    "vector_index": (model.vector_index, model.VECTOR_INDEX_SQL),
+    "company_payment_summary": (model.company_payment_summary, model.COMPANY_PAYMENT_SUMMARY_SQL),
+    "top_co_paid_companies": (model.top_co_paid_companies, model.TOP_CO_PAID_COMPANIES_SQL),
+    "paid_companies": (recommend.paid_companies, recommend.PAID_COMPANIES_SQL),
+    "client_history": (recommend.client_history, recommend.CLIENT_HISTORY_SQL),
+    "client_profiles": (recommend.client_profiles, recommend.CLIENT_PROFILES_SQL),
+    "nearest_companies": (recommend.nearest_companies, recommend.NEAREST_COMPANIES_SQL),
+    "recommend_new_companies": (recommend.recommend_new_companies, recommend.RECOMMEND_NEW_COMPANIES_SQL),
+    "similar_companies": (recommend.similar_companies, recommend.SIMILAR_COMPANIES_SQL),
+    "paid_plus_recommended": (recommend.paid_plus_recommended, recommend.PAID_PLUS_RECOMMENDED_SQL),
+    "recommendation_coverage": (recommend.recommendation_coverage, recommend.RECOMMENDATION_COVERAGE_SQL),
+    "latest_payments": (recommend.latest_payments, recommend.LATEST_PAYMENTS_SQL),
+}
+
+
+@pytest.mark.parametrize("name", sorted(MODEL_CASES))
+def test_model_matches_duckdb(spark, sf001, name):
+    plan, sql = MODEL_CASES[name]
+    assert_same_rows(plan(spark, sf001), sf001, sql)
