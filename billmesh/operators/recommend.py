@@ -152,44 +152,43 @@ def requested_lists(
     index: DataFrame,
     dimension: DataFrame,
     default_k: int = DEFAULT_K,
+    key: str = "request_id",
 ) -> DataFrame:
     """One list per request with its own k (null means ``default_k``, 0 no neighbours).
 
-    Only clients that were asked about are scored, with the largest k any of
-    them needs; each request then keeps its own top k. Clients without a
-    profile (never paid, unknown, padded, null, or only unindexed companies)
-    get an empty list.
+    ``requests`` has ``key``, ``client_id`` and ``num_recommendations``; ``key``
+    identifies a request (it may be the client id itself). Only clients that
+    were asked about are scored, with the largest k any of them needs; each
+    request then keeps its own top k. Clients without a profile (never paid,
+    unknown, padded, null, or only unindexed companies) get an empty list.
     """
     reqs = requests.select(
-        "request_id",
-        "client_id",
-        F.coalesce(F.col("num_recommendations"), F.lit(default_k)).alias("k"),
+        key,
+        F.col("client_id").alias("_client"),
+        F.coalesce(F.col("num_recommendations"), F.lit(default_k)).alias("_k"),
     )
-    asked = reqs.where(F.col("client_id").isNotNull()).select(
-        F.col("client_id").alias("external_client_id")
-    ).distinct()
+    asked = reqs.where(F.col("_client").isNotNull()).select(F.col("_client").alias("external_client_id")).distinct()
     asked_profiles = profiles.join(asked, "external_client_id", "left_semi")
-    k_max = reqs.agg(F.max("k")).first()[0] or 0
-    has_profile = asked_profiles.select("external_client_id", F.lit(True).alias("_profiled"))
-    paid_asked = paid.join(asked_profiles.select("external_client_id"), "external_client_id", "left_semi")
-    members = paid_asked.select("external_client_id", "company_id", F.lit(None).cast("int").alias("rank"))
+    k_max = reqs.agg(F.max("_k")).first()[0] or 0
+    members = paid.join(asked_profiles.select("external_client_id"), "external_client_id", "left_semi").select(
+        "external_client_id", "company_id", F.lit(None).cast("int").alias("rank")
+    )
     if k_max > 0:
         nearest = nearest_companies(asked_profiles, index, int(k_max))
         members = members.unionByName(nearest.select("external_client_id", "company_id", "rank"))
     per_request = (
-        reqs.join(has_profile, reqs.client_id == has_profile.external_client_id, "inner")
-        .drop("external_client_id")
-        .join(members, F.col("client_id") == members.external_client_id)
-        .where(F.col("rank").isNull() | (F.col("rank") <= F.col("k")))
-        .select("request_id", "company_id")
+        reqs.join(members, reqs["_client"] == members["external_client_id"])
+        .where(F.col("rank").isNull() | (F.col("rank") <= F.col("_k")))
+        .select(key, "company_id")
         .distinct()
     )
-    lists = company_lists(per_request, dimension, "request_id")
-    return reqs.join(lists, "request_id", "left").select(
-        "request_id",
-        "client_id",
+    lists = company_lists(per_request, dimension, key)
+    out = reqs.join(lists, key, "left").select(
+        key,
+        F.col("_client").alias("client_id"),
         F.coalesce("companies", F.array().cast(_LIST_TYPE)).alias("companies"),
     )
+    return out
 
 
 def recommendation_documents(lists: DataFrame) -> DataFrame:

@@ -132,11 +132,11 @@ def recommendation_documents(
     m = load_model(spark, data_dir, cutoff)
     clients = tables.recommendation_requests(spark, data_dir).select("client_id").distinct()
     asks = clients.select(
-        F.xxhash64("client_id").alias("request_id"),
-        "client_id",
-        F.lit(k).cast("int").alias("num_recommendations"),
+        F.col("client_id").alias("_key"), "client_id", F.lit(k).cast("int").alias("num_recommendations")
+    )
+    lists = rec.requested_lists(asks, m.profiles, m.paid, m.index, m.dimension, key="_key").select(
+        "client_id", "companies"
     )
-    lists = rec.requested_lists(asks, m.profiles, m.paid, m.index, m.dimension).select("client_id", "companies")
     return rec.recommendation_documents(lists)
 
 
@@ -164,9 +164,9 @@ def validate_model_on(
     latest = rec.latest_payments(training, payments)
     clients = latest.select(F.col("external_client_id").alias("client_id")).distinct()
     asks = clients.select(
-        F.xxhash64("client_id").alias("request_id"), "client_id", F.lit(k).cast("int").alias("num_recommendations")
+        F.col("client_id").alias("_key"), "client_id", F.lit(k).cast("int").alias("num_recommendations")
     )
-    return rec.requested_lists(asks, model.profiles, model.paid, model.index, model.dimension).select(
+    return rec.requested_lists(asks, model.profiles, model.paid, model.index, model.dimension, key="_key").select(
         "client_id", "companies"
     )
 
