@@ -7,7 +7,9 @@ run as a blocked product: queries are hashed into blocks of about
 is one Arrow record handed to NumPy, which multiplies the two matrices and
 keeps each query's best k candidates of that block. A window over the query
 then merges the per-block candidates into the final top k. No task holds more
-than one block of each side, and no pair of rows is materialised.
+than one block of each side, and no (query, company) pair becomes a row.
+The index is broadcast only when its measured size is under a limit;
+otherwise company blocks reach the query blocks through a salted shuffle join.
 
 Ranking rule: cosine rounded to 9 decimals, descending, then company id
 ascending as text. A zero norm scores 0.
@@ -138,14 +140,24 @@ def _score_blocks(
     exclude_self: bool,
     query_buckets: int,
     n_blocks: int,
+    index_bytes: int,
+    broadcast_bytes: int,
 ) -> DataFrame:
     """Score each query against the company blocks it visits; keep its top k overall.
 
     ``visits``: (query_id, vector, _excluded, c_block). ``blocked_index``:
-    (company_id, embedding, norm, c_block).
+    (company_id, embedding, norm, c_block). When the index, measured as rows x
+    width x 8 bytes, is at most ``broadcast_bytes`` it is broadcast and each
+    query block is scored where it sits. A larger index is joined by
+    (block, salt): every company block is copied to a few salt groups so the
+    join runs in more tasks than there are company blocks.
     """
+    spark = visits.sparkSession
+    # A fixed partition count keeps one (block, bucket) group per scoring task;
+    # the grouping below reuses this partitioning without another exchange.
     q_groups = (
         visits.withColumn("q_bucket", F.pmod(F.xxhash64("query_id"), F.lit(query_buckets)))
+        .repartition(max(1, query_buckets * n_blocks), "c_block", "q_bucket")
         .groupBy("c_block", "q_bucket")
         .agg(F.collect_list(F.struct("query_id", "vector", "_excluded")).alias("_q"))
         .select(
@@ -166,9 +178,14 @@ def _score_blocks(
             F.col("_c.norm").alias("c_norms"),
         )
     )
-    pairs = q_groups.join(c_groups, "c_block").repartition(
-        max(1, query_buckets * n_blocks), "c_block", "q_bucket"
-    )
+    if index_bytes <= broadcast_bytes:
+        pairs = q_groups.join(F.broadcast(c_groups), "c_block")
+    else:
+        salts = max(1, math.ceil(spark.sparkContext.defaultParallelism / n_blocks))
+        pairs = q_groups.withColumn("_salt", F.pmod(F.col("q_bucket"), F.lit(salts))).join(
+            c_groups.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1)))),
+            ["c_block", "_salt"],
+        )
     candidates = pairs.select("q_ids", "q_vecs", "q_excluded", "c_ids", "c_vecs", "c_norms").mapInArrow(
         _block_top_k(k, exclude_self), _SCORED
     )
@@ -196,6 +213,7 @@ def top_k_cosine(
     query_block_rows: int = 2048,
     company_block_bytes: int = 32 << 20,
     materialized: bool = False,
+    broadcast_bytes: int = 256 << 20,
 ) -> DataFrame:
     """Exact top-k companies per query by cosine.
 
@@ -219,7 +237,8 @@ def top_k_cosine(
         "c_block", F.explode(F.sequence(F.lit(0), F.lit(n_blocks - 1)))
     )
     blocked = index.withColumn("c_block", F.pmod(F.xxhash64("company_id"), F.lit(n_blocks)).cast("int"))
-    return _score_blocks(visits, blocked, k, exclude_self, query_buckets, n_blocks)
+    index_bytes = n_companies * max(1, dim) * 8
+    return _score_blocks(visits, blocked, k, exclude_self, query_buckets, n_blocks, index_bytes, broadcast_bytes)
 
 
 def approximate_top_k_cosine(
@@ -231,6 +250,7 @@ def approximate_top_k_cosine(
     seed: int = 7,
     query_block_rows: int = 2048,
     company_block_bytes: int = 32 << 20,
+    broadcast_bytes: int = 256 << 20,
 ) -> DataFrame:
     """Approximate top-k by an inverted-file search.
 
@@ -288,7 +308,8 @@ def approximate_top_k_cosine(
         .drop("cluster")
     )
     query_buckets = _query_buckets(spark, queries.count(), query_block_rows)
-    return _score_blocks(visits, blocked, k, False, query_buckets, clusters * splits)
+    index_bytes = n_companies * max(1, dim) * 8
+    return _score_blocks(visits, blocked, k, False, query_buckets, clusters * splits, index_bytes, broadcast_bytes)
 
 
 def nearest_companies(profiles: DataFrame, index: DataFrame, k: int = 5, **kw) -> DataFrame:

@@ -130,7 +130,8 @@ def test_similar_companies_exclude_self(case):
     assert all(got[(c, r)] != c for c, r in got)
 
 
-def test_scorer_matches_brute_force(spark):
+@pytest.mark.parametrize("broadcast_bytes", [256 << 20, 0])
+def test_scorer_matches_brute_force(spark, broadcast_bytes):
     rng = np.random.default_rng(3)
     companies = [(f"c{i}", rng.integers(0, 4, size=6).astype(float).tolist()) for i in range(40)]
     companies.append(("zero", [0.0] * 6))
@@ -140,7 +141,9 @@ def test_scorer_matches_brute_force(spark):
     )
     q = spark.createDataFrame(queries, "query_id string, vector array<double>")
     # Tiny blocks force several company blocks and query buckets.
-    got = sim.top_k_cosine(q, index, 4, company_block_bytes=8 * 6 * 7, query_block_rows=4)
+    got = sim.top_k_cosine(
+        q, index, 4, company_block_bytes=8 * 6 * 7, query_block_rows=4, broadcast_bytes=broadcast_bytes
+    )
     got = {(r.query_id, r.rank): r.company_id for r in got.collect()}
     for qid, v in queries:
         v = np.array(v)
