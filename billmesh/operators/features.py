@@ -7,10 +7,10 @@ dense co-occurrence vector with one slot per company of the training window.
 Scale notes:
 - Aggregates run partial-then-final, so a company with a third of all rows
   is combined map-side before any shuffle.
-- Gaps need the previous payment of the same company. Instead of a window
-  over the whole company (one task per company), rows are windowed per
-  (company, hour) and the first row of each hour takes the last payment of
-  the company's previous non-empty hour from a small per-hour summary.
+- Gaps need the previous payment of the same company (or client). Instead of
+  a window over the whole group (one task per group), rows are windowed per
+  (group, hour) and the first row of each hour takes the last payment of the
+  group's previous non-empty hour from a small per-hour summary.
 - Co-occurrence joins interaction counts on the client. A client that paid
   many companies is split into chunks of ``chunk_size`` companies on one side
   of the join, so no task pairs more than ``chunk_size`` x degree rows, and
@@ -53,31 +53,48 @@ def training_payments(history: DataFrame, dimension: DataFrame, cutoff: dt.datet
     )
 
 
+def gaps_within(rows: DataFrame, group: str) -> DataFrame:
+    """``rows`` plus ``days_since_last_payment``: whole days since the previous row of ``group``.
+
+    Rows are ordered by payment_at, payment_id, company_code. The window runs
+    per (group, hour); the first row of an hour takes the last payment of the
+    group's previous non-empty hour from a small per-hour summary, so a group
+    holding a third of all rows is still spread over many tasks.
+    """
+    hourly = rows.withColumn("_hour", F.date_trunc("hour", "payment_at"))
+    in_hour = Window.partitionBy(group, "_hour").orderBy(*PAYMENT_ORDER)
+    with_prev = hourly.withColumn("_prev", F.lag("payment_at").over(in_hour))
+    hours = hourly.groupBy(group, "_hour").agg(F.max("payment_at").alias("_last"))
+    by_hour = Window.partitionBy(group).orderBy("_hour")
+    prev_hour_last = hours.select(group, "_hour", F.lag("_last").over(by_hour).alias("_prev_hour_last"))
+    previous = F.coalesce(F.col("_prev"), F.col("_prev_hour_last"))
+    return (
+        with_prev.join(prev_hour_last, [group, "_hour"], "left")
+        .withColumn("days_since_last_payment", whole_days(previous, F.col("payment_at")).cast("bigint"))
+        .drop("_hour", "_prev", "_prev_hour_last")
+    )
+
+
 def payment_gaps(training: DataFrame) -> DataFrame:
     """Whole days since the company's previous payment (null for its first)."""
-    rows = training.select(
-        "payment_id",
-        "company_code",
-        "company_id",
-        "payment_at",
-        F.date_trunc("hour", "payment_at").alias("_hour"),
+    rows = training.select("payment_id", "company_code", "company_id", "payment_at")
+    return gaps_within(rows, "company_id").select(
+        "payment_id", "company_code", "company_id", "payment_at", "days_since_last_payment"
     )
-    in_hour = Window.partitionBy("company_id", "_hour").orderBy(*PAYMENT_ORDER)
-    with_prev = rows.withColumn("_prev", F.lag("payment_at").over(in_hour))
 
-    hours = rows.groupBy("company_id", "_hour").agg(F.max("payment_at").alias("_last"))
-    by_hour = Window.partitionBy("company_id").orderBy("_hour")
-    prev_hour_last = hours.select(
-        "company_id", "_hour", F.lag("_last").over(by_hour).alias("_prev_hour_last")
-    )
-    joined = with_prev.join(prev_hour_last, ["company_id", "_hour"], "left")
-    previous = F.coalesce(F.col("_prev"), F.col("_prev_hour_last"))
-    return joined.select(
-        "payment_id",
-        "company_code",
-        "company_id",
-        "payment_at",
-        whole_days(previous, F.col("payment_at")).cast("bigint").alias("days_since_last_payment"),
+
+def client_payment_frequency(history: DataFrame) -> DataFrame:
+    """Per client over current history: payments with a time, and the mean whole-day gap
+    between its consecutive payments (across all companies; 0.0 with one payment)."""
+    rows = history.where(
+        F.col("is_current") & F.col("external_client_id").isNotNull() & F.col("payment_at").isNotNull()
+    ).select("external_client_id", "payment_id", "company_code", "payment_at")
+    gaps = gaps_within(rows, "external_client_id")
+    return gaps.groupBy("external_client_id").agg(
+        F.count(F.lit(1)).alias("payments"),
+        F.coalesce(F.avg("days_since_last_payment").cast("double"), F.lit(0.0)).alias("average_frequency"),
+        F.min("payment_at").alias("first_payment_at"),
+        F.max("payment_at").alias("last_payment_at"),
     )
 
 

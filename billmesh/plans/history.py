@@ -40,6 +40,13 @@ def client_activity_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return hist.client_activity_summary(_history(spark, data_dir))
 
 
+def client_payment_frequency(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per client: payments and mean whole-day gap between its consecutive payments."""
+    from billmesh.operators.features import client_payment_frequency as frequency
+
+    return frequency(_history(spark, data_dir))
+
+
 def distinct_clients_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     return hist.distinct_clients_approx(_history(spark, data_dir))
 
@@ -98,3 +105,13 @@ SELECT external_client_id, count(*) AS payments, count(DISTINCT company_code) AS
   CAST(sum(amount) AS DECIMAL(25,2)) AS total_amount, max(payment_at) AS last_payment_at
 FROM payment_history WHERE is_current AND external_client_id IS NOT NULL GROUP BY 1
 """
+
+CLIENT_PAYMENT_FREQUENCY_SQL = """
+SELECT external_client_id, count(*) AS payments, coalesce(avg(gap)::DOUBLE, 0.0) AS average_frequency,
+  min(payment_at) AS first_payment_at, max(payment_at) AS last_payment_at
+FROM (SELECT external_client_id, payment_at,
+        (epoch_us(payment_at) - epoch_us(lag(payment_at) OVER (PARTITION BY external_client_id
+           ORDER BY payment_at, payment_id, company_code))) // 86400000000 AS gap
+      FROM payment_history WHERE is_current AND external_client_id IS NOT NULL AND payment_at IS NOT NULL)
+GROUP BY 1
+"""

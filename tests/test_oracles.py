@@ -13,6 +13,7 @@ CASES = {
     "status_transitions": (history.status_transitions, history.STATUS_TRANSITIONS_SQL),
     "history_integrity_check": (history.history_integrity_check, history.HISTORY_INTEGRITY_CHECK_SQL),
     "client_activity_summary": (history.client_activity_summary, history.CLIENT_ACTIVITY_SUMMARY_SQL),
+    "client_payment_frequency": (history.client_payment_frequency, history.CLIENT_PAYMENT_FREQUENCY_SQL),
     "conform_payments": (feed.conform_payments, feed.CONFORM_PAYMENTS_SQL),
     "quarantine_bad_payments": (feed.quarantine_bad_payments, feed.QUARANTINE_BAD_PAYMENTS_SQL),
     "dedupe_payment_feed": (feed.dedupe_payment_feed, feed.DEDUPE_PAYMENT_FEED_SQL),
