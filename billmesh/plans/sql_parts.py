@@ -1,4 +1,4 @@
-"""DuckDB expressions shared by the reference SQL of the plans.
+"""DuckDB expressions shared by the DuckDB SQL of the plans.
 
 They restate, in DuckDB's dialect, the validation and normalisation rules of
 the Spark operators, so tests can compare both engines on the same tables.

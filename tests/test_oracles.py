@@ -1,4 +1,4 @@
-"""Each plan with reference SQL returns the same rows as DuckDB on the same tables."""
+"""Each plan with DuckDB SQL returns the same rows as DuckDB on the same tables."""
 
 import pytest
 
