@@ -10,6 +10,7 @@ nothing, so the rerun is safe.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -124,7 +125,7 @@ def write_quarantine(bad: DataFrame, root: str) -> None:
 
 def ingest_payments_job(
     spark: SparkSession,
-    feed: DataFrame,
+    feed: DataFrame | Callable[[dt.date], DataFrame],
     wh: Warehouse,
     run_day: dt.date,
     as_of: dt.datetime,
@@ -132,8 +133,10 @@ def ingest_payments_job(
 ) -> DataFrame:
     """Fetch, land, quarantine, merge and record one day's payments.
 
-    ``feed`` plays the payments API: rows updated since the bound are read
-    from it. The ledger is advanced only after the merged history is
+    ``feed`` is either a table of raw records, filtered here to the rows
+    updated since the bound, or a function that fetches those rows given the
+    bound (such as the paged API reader, which sends the bound to the
+    server). The ledger is advanced only after the merged history is
     published.
     """
     ledger = wh.ledger(spark).read_latest(None)
@@ -141,7 +144,7 @@ def ingest_payments_job(
     window = led.resume_window(spark, ledger, ["payments"], run_day, overlap_days, FIRST_LOOKBACK_DAYS).first()
     bound = window["lower_bound"]
 
-    scanned = landing.incremental_scan(feed, bound)
+    scanned = feed(bound) if callable(feed) else landing.incremental_scan(feed, bound)
     manifest = landing.land_by_date(scanned, wh.landing)
     dates = [r.update_date for r in manifest.select("update_date").collect() if r.update_date is not None]
     landed = landing.read_landed(spark, wh.landing, dates).drop("update_date")
@@ -296,3 +299,22 @@ def daily_recommendations_run(
     out = f"{wh.validation}/run_day={run_day.isoformat()}"
     rows.write.mode("overwrite").parquet(out)
     return spark.read.parquet(out)
+
+
+def api_payment_fetcher(spark: SparkSession, url: str, limit: int = 1000, partitions: int = 8):
+    """A fetch function for :func:`ingest_payments_job` reading the payments API page by page."""
+    from billmesh.sources.paged_api import read_paged_api
+
+    def fetch(bound: dt.date) -> DataFrame:
+        return read_paged_api(spark, url, "payments", bound.isoformat(), limit, partitions)
+
+    return fetch
+
+
+def refresh_companies_from_api(
+    spark: SparkSession, url: str, wh: Warehouse, run_day: dt.date, at: dt.datetime, partitions: int = 8
+) -> DataFrame:
+    """Weekly job reading the full company snapshot from the companies API."""
+    from billmesh.sources.paged_api import read_paged_api
+
+    return refresh_companies_job(spark, read_paged_api(spark, url, "companies", partitions=partitions), wh, run_day, at)

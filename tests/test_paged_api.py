@@ -40,3 +40,23 @@ def test_companies_need_no_bound(spark, tmp_path):
     ])
     rows = read_paged_api(spark, f"file://{tmp_path}", "companies", limit=1000, partitions=2).collect()
     assert [(r.id, r.category_id, r.is_top_biller) for r in rows] == [("1", 3, None)]
+
+
+def test_daily_ingest_through_the_api_equals_the_table_path(spark, sf0001, tmp_path):
+    import datetime as dt
+
+    from billmesh.plans import jobs
+    from billmesh.sources import tables
+
+    feed = tables.payment_feed(spark, sf0001)
+    records = [r.asDict() for r in feed.collect()]
+    write_collection(tmp_path, "payments", records)
+    run_day, as_of = dt.date(2026, 10, 1), dt.datetime(2026, 10, 1)
+
+    via_table = jobs.ingest_payments_job(spark, feed, jobs.seed_warehouse(spark, sf0001, "t_table"), run_day, as_of)
+    fetch = jobs.api_payment_fetcher(spark, f"file://{tmp_path}", limit=97, partitions=3)
+    via_api = jobs.ingest_payments_job(spark, fetch, jobs.seed_warehouse(spark, sf0001, "t_api"), run_day, as_of)
+    cols = [c for c in via_table.columns if c != "id"]
+    assert sorted(map(tuple, via_api.select(*cols).collect()), key=str) == sorted(
+        map(tuple, via_table.select(*cols).collect()), key=str
+    )
