@@ -10,7 +10,8 @@ from billmesh.plans import recommend
 def test_recall_and_exact_scores(spark, sf001):
     m = recommend.load_model(spark, sf001)
     exact = sim.nearest_companies(m.profiles, m.index, 5, materialized=True).collect()
-    approx = sim.nearest_companies_approx(m.profiles, m.index, 5).collect()
+    # exact_below=0 forces the inverted-file path even for this small catalogue.
+    approx = sim.nearest_companies_approx(m.profiles, m.index, 5, exact_below=0).collect()
     kth = {}
     truth = defaultdict(set)
     for r in exact:
@@ -32,3 +33,10 @@ def test_recall_and_exact_scores(spark, sf001):
         for c, cos in companies.items():
             if (client, c) in exact_cos:
                 assert abs(exact_cos[(client, c)] - cos) < 1e-9
+
+
+def test_small_catalogue_uses_exact_search(spark, sf0001):
+    m = recommend.load_model(spark, sf0001)
+    exact = sim.nearest_companies(m.profiles, m.index, 5, materialized=True).collect()
+    approx = sim.nearest_companies_approx(m.profiles, m.index, 5).collect()
+    assert sorted(map(tuple, approx)) == sorted(map(tuple, exact))
