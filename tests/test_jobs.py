@@ -107,3 +107,14 @@ def test_incremental_scan_is_inclusive(spark, sf0001):
     got = landing.incremental_scan(tables.payment_feed(spark, sf0001), bound)
     assert got.where(F.substring("updated_at", 1, 10) < "2026-09-15").count() == 0
     assert got.where(F.substring("updated_at", 1, 10) == "2026-09-15").count() > 0
+
+
+def test_empty_training_window_builds_an_empty_model(spark, sf0001):
+    from billmesh.plans import recommend
+
+    future = dt.datetime(2030, 1, 1)
+    assert jobs.build_model(spark, sf0001, cutoff=future).count() == 0
+    assert recommend.recommend_all_clients(spark, sf0001, cutoff=future).count() == 0
+    lists = recommend.recommend_requested_clients(spark, sf0001, cutoff=future)
+    assert lists.count() == tables.recommendation_requests(spark, sf0001).count()
+    assert lists.where(F.size("companies") > 0).count() == 0
