@@ -171,6 +171,7 @@ def co_occurrence(interactions: DataFrame, chunk_size: int = 256) -> DataFrame:
 
 
 def training_companies(training: DataFrame) -> DataFrame:
+    """Distinct company ids of the training rows."""
     return training.select("company_id").distinct()
 
 
@@ -242,6 +243,7 @@ def company_embeddings(features: DataFrame) -> DataFrame:
 
 
 def euclidean_norm(col: str = "embedding"):
+    """Square root of the sum of squared elements of an array column."""
     return F.sqrt(F.aggregate(col, F.lit(0.0), lambda acc, x: acc + x * x))
 
 

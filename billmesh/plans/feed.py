@@ -31,6 +31,7 @@ def quarantine_bad_payments(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def dedupe_payment_feed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One version per payment key: the latest update, ties by the fixed rule."""
     return feed_ops.dedupe_payment_feed(conform_payments(spark, data_dir))
 
 
@@ -40,14 +41,17 @@ def change_classification(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def feed_key_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Payment ids the feed sends in several distinct versions or under several codes."""
     return feed_ops.feed_key_conflicts(conform_payments(spark, data_dir))
 
 
 def daily_update_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per update date: rows received, valid rows, distinct keys, unknown-company rows."""
     return feed_ops.daily_update_counts(tables.payment_feed(spark, data_dir), tables.company_feed(spark, data_dir))
 
 
 def late_corrections_report(spark: SparkSession, data_dir: str, late_after_days: int = LATE_AFTER_DAYS) -> DataFrame:
+    """Per update date and code: latest versions updated over N days after creation."""
     return feed_ops.late_corrections_report(dedupe_payment_feed(spark, data_dir), late_after_days)
 
 

@@ -17,26 +17,32 @@ def _history(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def current_payments(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The open version of every payment; keys with several current rows yield all."""
     return hist.current_payments(_history(spark, data_dir))
 
 
 def payments_as_of(spark: SparkSession, data_dir: str, instant: dt.datetime = AS_OF_INSTANT) -> DataFrame:
+    """Every version valid at ``instant`` (half-open intervals)."""
     return hist.payments_as_of(_history(spark, data_dir), instant)
 
 
 def payment_change_log(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each version change per key, flagging the tracked fields that changed."""
     return hist.payment_change_log(_history(spark, data_dir))
 
 
 def status_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Counts of normalised status pairs over consecutive versions."""
     return hist.status_transitions(_history(spark, data_dir))
 
 
 def history_integrity_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Keys with other than one current row, overlapping intervals or bad flags."""
     return hist.history_integrity_check(_history(spark, data_dir))
 
 
 def client_activity_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per client over current history: payments, codes paid, total and last payment."""
     return hist.client_activity_summary(_history(spark, data_dir))
 
 
@@ -48,10 +54,12 @@ def client_payment_frequency(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def distinct_clients_approx(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimated distinct paying clients per company code, exact for small codes."""
     return hist.distinct_clients_approx(_history(spark, data_dir))
 
 
 def amount_quantiles_approx(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approximate median and 90th percentile of amounts per company code."""
     return hist.amount_quantiles_approx(_history(spark, data_dir))
 
 

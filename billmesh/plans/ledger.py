@@ -21,6 +21,7 @@ from billmesh.storage import VersionedTable, new_workspace
 
 
 def latest_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The newest ledger row of each service."""
     return led.latest_load(tables.load_ledger(spark, data_dir))
 
 
@@ -31,12 +32,14 @@ def resume_window(
     today: dt.date = RUN_DAY,
     overlap_days: int = OVERLAP_DAYS,
 ) -> DataFrame:
+    """Lower bound of the next incremental fetch for each requested service."""
     return led.resume_window(
         spark, tables.load_ledger(spark, data_dir), services, today, overlap_days, FIRST_LOOKBACK_DAYS
     )
 
 
 def prerequisite_gate(spark: SparkSession, data_dir: str, required: list[str] = REQUIRED_SERVICES) -> DataFrame:
+    """Required services with no ledger row; a payment run stops if any is returned."""
     return led.prerequisite_gate(spark, tables.load_ledger(spark, data_dir), required)
 
 

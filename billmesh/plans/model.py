@@ -17,6 +17,7 @@ from billmesh.sources import tables
 
 
 def dimension(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The company dimension from the snapshot (fails on an invalid record)."""
     return conform_companies(tables.company_feed(spark, data_dir))
 
 
@@ -36,35 +37,43 @@ def payment_gaps(spark: SparkSession, data_dir: str, cutoff: dt.datetime = MODEL
 
 
 def average_amount(spark: SparkSession, data_dir: str, cutoff: dt.datetime = MODEL_CUTOFF) -> DataFrame:
+    """Mean payment amount per training company (exact sum over count, as double)."""
     return feat.average_amount(training_payments(spark, data_dir, cutoff))
 
 
 def average_frequency(spark: SparkSession, data_dir: str, cutoff: dt.datetime = MODEL_CUTOFF) -> DataFrame:
+    """Mean whole-day gap per training company; 0.0 with a single payment."""
     return feat.average_frequency(payment_gaps(spark, data_dir, cutoff))
 
 
 def interaction_counts(spark: SparkSession, data_dir: str, cutoff: dt.datetime = MODEL_CUTOFF) -> DataFrame:
+    """Training payments per (client, company), null clients excluded."""
     return feat.interaction_counts(training_payments(spark, data_dir, cutoff))
 
 
 def co_occurrence(spark: SparkSession, data_dir: str, cutoff: dt.datetime = MODEL_CUTOFF) -> DataFrame:
+    """Weighted company pairs: sum over shared clients of the product of payment counts."""
     return feat.co_occurrence(interaction_counts(spark, data_dir, cutoff))
 
 
 def company_attributes(spark: SparkSession, data_dir: str, cutoff: dt.datetime = MODEL_CUTOFF) -> DataFrame:
+    """First non-null category and top-biller flag per company, in payment order."""
     return feat.company_attributes(training_payments(spark, data_dir, cutoff))
 
 
 def co_occurrence_vectors(spark: SparkSession, data_dir: str, cutoff: dt.datetime = MODEL_CUTOFF) -> DataFrame:
+    """Dense co-occurrence vector per company, one slot per training company."""
     training = training_payments(spark, data_dir, cutoff)
     return feat.co_occurrence_vectors(training, feat.co_occurrence(feat.interaction_counts(training)))
 
 
 def company_features(spark: SparkSession, data_dir: str, cutoff: dt.datetime = MODEL_CUTOFF) -> DataFrame:
+    """One feature record per training company."""
     return feat.company_features(training_payments(spark, data_dir, cutoff))
 
 
 def company_embeddings(spark: SparkSession, data_dir: str, cutoff: dt.datetime = MODEL_CUTOFF) -> DataFrame:
+    """Embedding per company in fixed feature order, with the vector width."""
     return feat.company_embeddings(company_features(spark, data_dir, cutoff))
 
 
@@ -74,10 +83,12 @@ def vector_index(spark: SparkSession, data_dir: str, cutoff: dt.datetime = MODEL
 
 
 def company_payment_summary(spark: SparkSession, data_dir: str, cutoff: dt.datetime = MODEL_CUTOFF) -> DataFrame:
+    """Per company: payments, total, mean, distinct clients, first and last payment."""
     return feat.company_payment_summary(training_payments(spark, data_dir, cutoff))
 
 
 def top_co_paid_companies(spark: SparkSession, data_dir: str, cutoff: dt.datetime = MODEL_CUTOFF) -> DataFrame:
+    """Per company, its ten heaviest co-occurrence partners."""
     return feat.top_co_paid_companies(co_occurrence(spark, data_dir, cutoff), 10)
 
 

@@ -50,6 +50,7 @@ def model_from(history: DataFrame, dim: DataFrame, cutoff: dt.datetime, index: D
 
 
 def load_model(spark: SparkSession, data_dir: str, cutoff: dt.datetime = MODEL_CUTOFF) -> Model:
+    """The model built from the given tables, materialised once."""
     return model_from(tables.payment_history(spark, data_dir), dimension(spark, data_dir), cutoff)
 
 
@@ -63,10 +64,12 @@ def client_history(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def paid_companies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct (client, company) over all current history."""
     return rec.paid_companies(tables.payment_history(spark, data_dir), dimension(spark, data_dir))
 
 
 def client_profiles(spark: SparkSession, data_dir: str, cutoff: dt.datetime = MODEL_CUTOFF) -> DataFrame:
+    """Each client's profile: mean embedding of the distinct indexed companies it paid."""
     return load_model(spark, data_dir, cutoff).profiles
 
 
@@ -89,6 +92,7 @@ def nearest_companies_approx(
 def recommend_new_companies(
     spark: SparkSession, data_dir: str, k: int = DEFAULT_K, cutoff: dt.datetime = MODEL_CUTOFF
 ) -> DataFrame:
+    """Top-k companies per client among those it never paid."""
     m = load_model(spark, data_dir, cutoff)
     return sim.recommend_new_companies(m.profiles, m.index, m.paid, k, materialized=True)
 
@@ -96,6 +100,7 @@ def recommend_new_companies(
 def similar_companies(
     spark: SparkSession, data_dir: str, k: int = DEFAULT_K, cutoff: dt.datetime = MODEL_CUTOFF
 ) -> DataFrame:
+    """For each indexed company, its k most similar other companies."""
     from billmesh.plans.model import vector_index
 
     return sim.similar_companies(vector_index(spark, data_dir, cutoff), k)
@@ -104,6 +109,7 @@ def similar_companies(
 def paid_plus_recommended(
     spark: SparkSession, data_dir: str, k: int = DEFAULT_K, cutoff: dt.datetime = MODEL_CUTOFF
 ) -> DataFrame:
+    """Per client with a profile: paid companies and its k nearest, with flags."""
     m = load_model(spark, data_dir, cutoff)
     nearest = sim.nearest_companies(m.profiles, m.index, k, materialized=True)
     return rec.paid_plus_recommended(m.profiles, m.paid, nearest)
@@ -112,6 +118,7 @@ def paid_plus_recommended(
 def recommend_all_clients(
     spark: SparkSession, data_dir: str, k: int = DEFAULT_K, cutoff: dt.datetime = MODEL_CUTOFF
 ) -> DataFrame:
+    """Every profiled client's paid companies plus its k nearest, with details."""
     m = load_model(spark, data_dir, cutoff)
     return rec.recommend_all_clients(m.profiles, m.paid, m.index, m.dimension, k, materialized=True)
 
@@ -143,6 +150,7 @@ def recommendation_documents(
 def recommendation_coverage(
     spark: SparkSession, data_dir: str, k: int = DEFAULT_K, cutoff: dt.datetime = MODEL_CUTOFF
 ) -> DataFrame:
+    """Per indexed company: how often it is recommended, first, and new to the client."""
     m = load_model(spark, data_dir, cutoff)
     nearest = sim.nearest_companies(m.profiles, m.index, k, materialized=True)
     return rec.recommendation_coverage(m.index, nearest, m.paid)
@@ -151,6 +159,7 @@ def recommendation_coverage(
 def latest_payments(
     spark: SparkSession, data_dir: str, limit: int | None = 5, cutoff: dt.datetime = MODEL_CUTOFF
 ) -> DataFrame:
+    """Training rows newest first with their rank; None or 0 means all rows."""
     return rec.latest_payments(training_payments(spark, data_dir, cutoff), limit)
 
 

@@ -9,10 +9,12 @@ WS = r"[\s\v\pZ\x{85}]"
 
 
 def strip(col: str) -> str:
+    """Text stripped of Unicode white space at both ends."""
     return f"regexp_replace({col}, '^{WS}+|{WS}+$', '', 'g')"
 
 
 def blank(col: str) -> str:
+    """True when text is null, empty or only white space."""
     return f"({col} IS NULL OR regexp_matches({col}, '^{WS}*$'))"
 
 
@@ -21,6 +23,7 @@ ZONE = r"(Z|[+-][0-9]{2}(:?[0-9]{2})?)$"
 
 
 def wall_clock(col: str) -> str:
+    """ISO text as a timestamp with any zone suffix dropped; null if unparsable."""
     return (
         f"CASE WHEN regexp_matches({col}, '{ISO}') "
         f"THEN TRY_CAST(regexp_replace({col}, '{ZONE}', '') AS TIMESTAMP) END"
@@ -28,6 +31,7 @@ def wall_clock(col: str) -> str:
 
 
 def amount(col: str) -> str:
+    """Plain decimal text as DECIMAL(15,2); null otherwise."""
     return (
         f"CASE WHEN regexp_matches({col}, '^-?[0-9]+(\\.[0-9]+)?$') "
         f"THEN TRY_CAST({col} AS DECIMAL(15,2)) END"
@@ -35,6 +39,7 @@ def amount(col: str) -> str:
 
 
 def reason() -> str:
+    """The first failed validation rule of a feed row, or null."""
     return f"""CASE
   WHEN {blank('id')} THEN 'missing_id'
   WHEN {blank('company_code')} THEN 'missing_company_code'
@@ -55,6 +60,7 @@ FROM payment_feed WHERE ({reason()}) IS NULL)"""
 
 
 def deduped() -> str:
+    """Subquery of the latest conformed version per payment key."""
     return f"""(SELECT payment_id, payment_at, company_code, status, amount, external_client_id, created_at, updated_at
 FROM (SELECT *, row_number() OVER (PARTITION BY payment_id, company_code ORDER BY
   updated_at DESC NULLS LAST, payment_at DESC NULLS LAST, status DESC NULLS LAST, amount DESC NULLS LAST,
@@ -62,6 +68,7 @@ FROM (SELECT *, row_number() OVER (PARTITION BY payment_id, company_code ORDER B
 
 
 def dimension() -> str:
+    """Subquery of the company dimension."""
     return """(SELECT DISTINCT CAST(id AS VARCHAR) AS company_id, company_code, company_name, category_id,
   category_name, coalesce(is_top_biller, false) AS is_top_biller FROM company_feed)"""
 
@@ -75,6 +82,7 @@ WHERE h.is_current AND h.created_at > TIMESTAMP '{cutoff}' AND h.payment_at IS N
 
 
 def gaps() -> str:
+    """Subquery of training rows with whole days since the company's previous payment."""
     return f"""(SELECT payment_id, company_code, company_id, payment_at,
   (epoch_us(payment_at) - epoch_us(lag(payment_at) OVER (PARTITION BY company_id
      ORDER BY payment_at, payment_id, company_code))) // 86400000000 AS days_since_last_payment
@@ -82,11 +90,13 @@ FROM {training()})"""
 
 
 def interactions() -> str:
+    """Subquery of training payments per (client, company)."""
     return f"""(SELECT external_client_id, company_id, count(*) AS n FROM {training()}
 WHERE external_client_id IS NOT NULL GROUP BY ALL)"""
 
 
 def co_occurrence() -> str:
+    """Subquery of weighted company pairs."""
     return f"""(SELECT a.company_id, b.company_id AS other_company_id, sum(a.n * b.n)::BIGINT AS weight
 FROM {interactions()} a JOIN {interactions()} b
   ON a.external_client_id = b.external_client_id AND a.company_id <> b.company_id
@@ -94,6 +104,7 @@ GROUP BY ALL HAVING sum(a.n * b.n) > 0)"""
 
 
 def vectors() -> str:
+    """Subquery of dense co-occurrence vectors in text order of company ids."""
     return f"""(WITH s AS (SELECT DISTINCT company_id FROM {training()}), c AS {co_occurrence()}
 SELECT a.company_id, list(coalesce(c.weight, 0)::BIGINT ORDER BY b.company_id) AS co_occurrence_vector
 FROM s a CROSS JOIN s b
@@ -102,6 +113,7 @@ GROUP BY a.company_id)"""
 
 
 def features() -> str:
+    """Subquery of company feature records."""
     return f"""(WITH t AS {training()},
 a AS (SELECT company_id, sum(amount)::DOUBLE / count(*) AS average_amount,
         first(category_id ORDER BY payment_at, payment_id, company_code) FILTER (WHERE category_id IS NOT NULL) AS category_id,
@@ -113,6 +125,7 @@ FROM a JOIN f USING (company_id) JOIN {vectors()} v USING (company_id))"""
 
 
 def index() -> str:
+    """Subquery of the vector index."""
     return f"""(SELECT company_id, embedding, sqrt(list_sum(list_transform(embedding, lambda x: x * x))) AS norm, vector_dimension
 FROM (SELECT company_id,
   list_concat([coalesce(category_id, 0)::DOUBLE], list_transform(co_occurrence_vector, lambda x: x::DOUBLE),
@@ -122,12 +135,14 @@ FROM {features()}))"""
 
 
 def paid() -> str:
+    """Subquery of distinct (client, company) over current history."""
     return f"""(SELECT DISTINCT h.external_client_id, d.company_id
 FROM payment_history h JOIN {dimension()} d ON h.company_code = d.company_code
 WHERE h.is_current AND h.external_client_id IS NOT NULL)"""
 
 
 def profiles() -> str:
+    """Subquery of client profiles (element-wise mean embeddings)."""
     return f"""(SELECT external_client_id, list(x ORDER BY pos) AS profile FROM (
   SELECT external_client_id, pos, avg(x) AS x FROM (
     SELECT p.external_client_id, unnest(i.embedding) AS x, generate_subscripts(i.embedding, 1) AS pos
@@ -135,6 +150,7 @@ def profiles() -> str:
 
 
 def scored(k: int = 5, exclude_paid: bool = False) -> str:
+    """Subquery of each profile's top-k companies by cosine, optionally excluding paid ones."""
     excluded = f"AND NOT EXISTS (SELECT 1 FROM {paid()} q WHERE q.external_client_id = p.external_client_id AND q.company_id = i.company_id)" if exclude_paid else ""
     return f"""(SELECT external_client_id, rank::INTEGER AS rank, company_id, cosine FROM (
   SELECT *, row_number() OVER (PARTITION BY external_client_id ORDER BY round(cosine, 9) DESC, company_id) AS rank FROM (

@@ -13,6 +13,7 @@ from billmesh.schemas import TABLE_SCHEMAS
 
 
 def table_path(data_dir: str, name: str) -> str:
+    """Location of table ``name`` under ``data_dir``."""
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
 
@@ -26,20 +27,25 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def payment_feed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Raw payment records, all text."""
     return read_table(spark, data_dir, "payment_feed")
 
 
 def payment_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The type-2 payment history."""
     return read_table(spark, data_dir, "payment_history")
 
 
 def company_feed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The company snapshot."""
     return read_table(spark, data_dir, "company_feed")
 
 
 def load_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The load ledger."""
     return read_table(spark, data_dir, "load_ledger")
 
 
 def recommendation_requests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Requests for company recommendations."""
     return read_table(spark, data_dir, "recommendation_requests")

@@ -113,6 +113,7 @@ def run_company_daily_totals(
 
 
 def latest_totals(spark: SparkSession, out_root: str) -> DataFrame:
+    """The daily totals of the last completed batch (empty before any batch)."""
     totals_root = f"{out_root}/totals"
     done = [n for n in child_names(spark, totals_root) if is_complete(spark, f"{totals_root}/{n}")]
     if not done:
@@ -176,4 +177,5 @@ def run_ingest_stream(
 
 
 def final_history(history: VersionedTable) -> DataFrame:
+    """The newest complete version of the history table."""
     return history.read_latest(PAYMENT_HISTORY)
