@@ -31,7 +31,7 @@ from billmesh.plans.defaults import (
     RUN_DAY,
 )
 from billmesh.functions.times import text_date
-from billmesh.schemas import COMPANY_DIMENSION, HISTORY_COLUMNS, LEDGER_COLUMNS, PAYMENT_HISTORY
+from billmesh.schemas import COMPANY_DIMENSION, CONFORMED_COLUMNS, HISTORY_COLUMNS, LEDGER_COLUMNS, PAYMENT_HISTORY
 from billmesh.sources import landing, model_files, tables
 from billmesh.storage import VersionedTable, is_complete, new_workspace, write_marker
 
@@ -174,21 +174,36 @@ def ingest_payments(
 
 
 def merge_dates_in_order(
-    spark: SparkSession, conformed: DataFrame, table: VersionedTable, progress_root: str
+    spark: SparkSession,
+    conformed: DataFrame,
+    table: VersionedTable,
+    progress_root: str,
+    date_column: str | None = None,
 ) -> DataFrame:
     """Merge conformed rows one update date at a time, oldest first, at next midnight.
 
-    After each date the history is published and a marker records the date,
-    so a restarted run skips the dates already merged.
+    The rows are first staged once, partitioned by update date, so each
+    date's merge reads only its own partition. ``date_column`` names an
+    existing partition column holding that date, when the rows are already
+    staged that way. After each date the history is published and a marker
+    records the date, so a restarted run skips the dates already merged.
     """
-    by_date = conformed.withColumn("_d", F.to_date("updated_at"))
+    if date_column is None:
+        staged_path = f"{progress_root}_staged"
+        if not is_complete(spark, staged_path):
+            conformed.withColumn("_d", F.to_date("updated_at")).write.mode("overwrite").partitionBy("_d").parquet(
+                staged_path
+            )
+        by_date = spark.read.parquet(staged_path)
+    else:
+        by_date = conformed.withColumnRenamed(date_column, "_d")
     dates = sorted(r._d for r in by_date.select("_d").distinct().collect() if r._d is not None)
     for day in dates:
         marker = f"{progress_root}/{day.isoformat()}"
         if is_complete(spark, marker):
             continue
         history = table.read_latest(PAYMENT_HISTORY)
-        batch = by_date.where(F.col("_d") == F.lit(day)).drop("_d")
+        batch = by_date.where(F.col("_d") == F.lit(day)).select(*CONFORMED_COLUMNS)
         as_of = dt.datetime.combine(day + dt.timedelta(days=1), dt.time())
         table.publish(scd2.scd2_merge(history, batch, as_of).select(*HISTORY_COLUMNS))
         write_marker(spark, f"{marker}/_SUCCESS")

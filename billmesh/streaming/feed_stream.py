@@ -134,7 +134,9 @@ def _merge_closed_dates(spark: SparkSession, staging_root: str, table: Versioned
     staged = spark.read.parquet(staging_root)
     if through is not None:
         staged = staged.where(F.col("update_day") <= F.lit(through))
-    merge_dates_in_order(spark, staged.select(*CONFORMED_COLUMNS), table, progress_root)
+    merge_dates_in_order(
+        spark, staged.select(*CONFORMED_COLUMNS, "update_day"), table, progress_root, date_column="update_day"
+    )
 
 
 def run_ingest_stream(
