@@ -21,6 +21,7 @@ from billmesh.operators import conform
 from billmesh.operators import features as feat
 from billmesh.operators import ledger as led
 from billmesh.operators import scd2
+from billmesh.plans import sql_parts as q
 from billmesh.plans.defaults import (
     DAILY_TRAINING_DAYS,
     FIRST_LOOKBACK_DAYS,
@@ -333,3 +334,12 @@ def refresh_companies_from_api(
     from billmesh.sources.paged_api import read_paged_api
 
     return refresh_companies_job(spark, read_paged_api(spark, url, "companies", partitions=partitions), wh, run_day, at)
+
+
+BUILD_MODEL_SQL = f"SELECT * FROM {q.index()}"
+
+EXPORT_FEATURE_DOCUMENT_SQL = f"""
+SELECT *, (len(co_occurrence_vector) + 4)::INTEGER AS vector_dimension FROM {q.features()}
+"""
+
+REFRESH_COMPANIES_SQL = f"SELECT * FROM {q.dimension()}"

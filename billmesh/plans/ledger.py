@@ -76,3 +76,16 @@ FROM s LEFT JOIN l USING (service_name)
 PREREQUISITE_GATE_SQL = """
 SELECT 'companies' AS service_name WHERE NOT EXISTS (SELECT 1 FROM load_ledger WHERE service_name = 'companies')
 """
+
+LEDGER_UPSERT_SQL = """
+WITH e(service_name, last_date_update) AS (VALUES ('payments', DATE '2026-10-01'), ('companies', DATE '2026-08-30')),
+n AS (SELECT * FROM e WHERE NOT EXISTS (SELECT 1 FROM load_ledger l
+        WHERE l.service_name = e.service_name AND l.last_date_update = e.last_date_update))
+SELECT id, service_name, last_date_update, created_at,
+  CASE WHEN EXISTS (SELECT 1 FROM e WHERE e.service_name = l.service_name AND e.last_date_update = l.last_date_update)
+       THEN TIMESTAMP '2026-10-01 03:00:00' ELSE updated_at END AS updated_at
+FROM load_ledger l
+UNION ALL
+SELECT (SELECT max(id) FROM load_ledger) + row_number() OVER (ORDER BY service_name, last_date_update),
+  service_name, last_date_update, TIMESTAMP '2026-10-01 03:00:00', TIMESTAMP '2026-10-01 03:00:00' FROM n
+"""

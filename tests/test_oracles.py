@@ -2,7 +2,7 @@
 
 import pytest
 
-from billmesh.plans import feed, history, ledger, model, recommend
+from billmesh.plans import feed, history, jobs, ledger, model, recommend
 from tests.oracle import assert_same_rows
 
 CASES = {
@@ -69,3 +69,19 @@ MODEL_CASES = {
 def test_model_matches_duckdb(spark, sf001, name):
     plan, sql = MODEL_CASES[name]
     assert_same_rows(plan(spark, sf001), sf001, sql)
+
+
+JOB_CASES = {
+    "build_model": (jobs.build_model, jobs.BUILD_MODEL_SQL),
+    "index_roundtrip": (jobs.index_roundtrip, jobs.BUILD_MODEL_SQL),
+    "feature_document_roundtrip": (jobs.feature_document_roundtrip, jobs.BUILD_MODEL_SQL),
+    "export_feature_document": (jobs.export_feature_document, jobs.EXPORT_FEATURE_DOCUMENT_SQL),
+    "refresh_companies": (jobs.refresh_companies, jobs.REFRESH_COMPANIES_SQL),
+    "ledger_upsert": (ledger.ledger_upsert, ledger.LEDGER_UPSERT_SQL),
+}
+
+
+@pytest.mark.parametrize("name", sorted(JOB_CASES))
+def test_job_matches_duckdb(spark, sf001, name):
+    plan, sql = JOB_CASES[name]
+    assert_same_rows(plan(spark, sf001), sf001, sql)
