@@ -1,10 +1,10 @@
-"""Connected components of the company co-occurrence graph.
+"""Connected components over Spark joins.
 
-Minimum-label propagation: every company starts with its own id as label and
-repeatedly takes the smallest label among itself and its neighbours, until no
-label changes. Each round is one join and one grouped ``min``; the loop ends
-after about the graph's diameter in rounds. Lineage is cut with
-``checkpoint()`` each round so long chains stay cheap to plan and recover.
+Alternating large-star and small-star steps turn every component into a star
+around its smallest node. Each round is a grouped minimum and a join, both on
+the node, so a node with very many neighbours is pre-aggregated and its join is
+split by adaptive execution. The rounds needed grow with the logarithm of the
+longest chain, and the loop runs until nothing changes.
 """
 
 from __future__ import annotations
@@ -13,35 +13,62 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 1000) -> DataFrame:
-    """(company_id, component, size): component is the smallest id, as text, of its group.
+def _star(directed: DataFrame) -> DataFrame:
+    """``directed`` (u, v) with the smallest of each u and its v's as m."""
+    smallest = directed.groupBy("u").agg(F.min("v").alias("_m")).select("u", F.least("u", "_m").alias("m"))
+    return directed.join(smallest, "u")
 
-    ``nodes``: (company_id). ``edges``: (company_id, other_company_id), both
-    directions present.
+
+def component_of(edges: DataFrame) -> DataFrame:
+    """(node, component) for every node that has an edge to another node.
+
+    ``edges``: (src, dst) in any direction, repeats and self-links allowed; rows
+    with a null end are ignored. ``component`` is the smallest node reachable.
     """
-    labels = nodes.select("company_id", F.col("company_id").alias("label")).distinct().checkpoint()
-    links = edges.select(F.col("company_id").alias("src"), F.col("other_company_id").alias("dst")).distinct()
-    for _ in range(max_rounds):
-        offered = links.join(labels, links.src == labels.company_id).select(
-            F.col("dst").alias("company_id"), "label"
-        )
-        updated = (
-            labels.unionByName(offered)
-            .groupBy("company_id")
-            .agg(F.min("label").alias("label"))
+    links = (
+        edges.select(F.least("src", "dst").alias("v"), F.greatest("src", "dst").alias("u"), "src", "dst")
+        .where(F.col("src").isNotNull() & F.col("dst").isNotNull() & (F.col("u") != F.col("v")))
+        .select("u", "v")
+        .distinct()
+        .checkpoint()
+    )
+    before = None
+    while True:
+        both = links.unionByName(links.select(F.col("v").alias("u"), F.col("u").alias("v")))
+        large = _star(both).where(F.col("v") > F.col("u")).select(F.col("v").alias("u"), F.col("m").alias("v"))
+        small = _star(large.where(F.col("u") != F.col("v")).distinct())
+        links = (
+            small.select("u", F.col("m").alias("v"))
+            .unionByName(small.select(F.col("v").alias("u"), F.col("m").alias("v")))
+            .where(F.col("u") != F.col("v"))
+            .distinct()
             .checkpoint()
         )
-        changed = (
-            updated.alias("n")
-            .join(labels.alias("o"), "company_id")
-            .where(F.col("n.label") < F.col("o.label"))
-            .limit(1)
-            .count()
-        )
-        labels = updated
-        if changed == 0:
+        state = links.agg(F.count(F.lit(1)), F.sum(F.xxhash64("u", "v").cast("decimal(38,0)"))).first()
+        if state == before:
             break
-    sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("size"))
-    return labels.join(sizes, "label").select(
-        "company_id", F.col("label").alias("component"), F.col("size").cast("bigint")
+        before = state
+    centres = links.select(F.col("v").alias("node")).distinct()
+    return links.select(F.col("u").alias("node"), F.col("v").alias("component")).unionByName(
+        centres.select("node", F.col("node").alias("component"))
+    )
+
+
+def company_components(interactions: DataFrame, companies: DataFrame) -> DataFrame:
+    """(company_id, component, size): companies linked by shared clients.
+
+    ``interactions``: (external_client_id, company_id). Each client links its companies
+    to its smallest one, which connects them without listing their pairs.
+    ``component`` is the smallest id, as text, of the group.
+    """
+    firsts = interactions.groupBy("external_client_id").agg(F.min("company_id").alias("first_id"))
+    edges = interactions.join(firsts, "external_client_id").select(
+        F.col("company_id").alias("src"), F.col("first_id").alias("dst")
+    )
+    labels = (
+        companies.select("company_id").distinct()
+        .join(component_of(edges).withColumnRenamed("node", "company_id"), "company_id", "left")
+        .select("company_id", F.coalesce("component", "company_id").alias("component"))
     )
+    sizes = labels.groupBy("component").agg(F.count(F.lit(1)).alias("size"))
+    return labels.join(sizes, "component").select("company_id", "component", "size")

@@ -5,12 +5,11 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from billmesh.operators import features as feat
 from billmesh.operators import history as hist
 from billmesh.operators.conform import conform_companies
-from billmesh.operators.graph import connected_components
+from billmesh.operators.graph import company_components
 from billmesh.plans import sql_parts as q
 from billmesh.plans.defaults import MODEL_CUTOFF
 from billmesh.sources import tables
@@ -98,9 +97,7 @@ def co_payment_components(spark: SparkSession, data_dir: str, cutoff: dt.datetim
 
     checkpoint_root(spark)
     training = training_payments(spark, data_dir, cutoff)
-    nodes = feat.training_companies(training)
-    edges = feat.co_occurrence(feat.interaction_counts(training)).where(F.col("weight") >= 1)
-    return connected_components(nodes, edges)
+    return company_components(feat.interaction_counts(training), feat.training_companies(training))
 
 
 TRAINING_WINDOW_SQL = """
