@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from billmesh.llm import packing, set_join, token_counts
+from billmesh.llm import packing, quality, set_join, token_counts, toxicity
 from billmesh.sources.tables import read_table
 
 CONTEXT_TOKENS = 2048
@@ -38,3 +38,27 @@ def document_token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 def near_copy_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Documents grouped by links of at least 85 % common four-word shingles."""
     return set_join.similar_documents(read_table(spark, data_dir, "documents"), 4, 85, 100)
+
+
+def _id_remainder(divisor: int):
+    return F.pmod(F.crc32(F.col("doc_id").cast("string")), F.lit(divisor))
+
+
+def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Toxicity of every document, learned from the labels of four fifths of the ids."""
+    docs = read_table(spark, data_dir, "documents")
+    labels = read_table(spark, data_dir, "labels").where(_id_remainder(5) != 0)
+    scores = toxicity.toxicity_scores(docs, toxicity.fit_toxicity(docs, labels))
+    return scores.select(
+        "doc_id", (_id_remainder(5) == 0).alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted")
+    )
+
+
+def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Quality of every document, learned from the labels of two thirds of the ids."""
+    docs = read_table(spark, data_dir, "documents")
+    labels = read_table(spark, data_dir, "labels").where(_id_remainder(3) != 1)
+    scores = quality.quality_scores(docs, quality.fit_quality(docs, labels))
+    return scores.select(
+        "doc_id", (_id_remainder(3) == 1).alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted")
+    )
