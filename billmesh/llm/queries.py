@@ -4,10 +4,10 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from billmesh.llm import packing, quality, set_join, token_counts, toxicity
+from billmesh.llm import packing, quality, secrets, set_join, token_counts, toxicity
 from billmesh.sources.tables import read_table
 
 CONTEXT_TOKENS = 2048
@@ -62,3 +62,19 @@ def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     return scores.select(
         "doc_id", (_id_remainder(3) == 1).alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted")
     )
+
+
+def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Secrets in every document: counts of the plain kinds, their digest, and all spans with linked parts."""
+    found = secrets.find_secrets(read_table(spark, data_dir, "documents"))
+
+    def plain(kind: str) -> Column:
+        return F.size(F.filter("spans", lambda s: s.kind == secrets.KINDS.index(kind))).cast("long").alias(f"n_{kind}")
+
+    strong = F.filter("spans", lambda s: s.kind < len(secrets.STRONG))
+    return found.select(
+        "doc_id",
+        *map(plain, secrets.STRONG),
+        F.sha2(secrets.spans_text(strong), 256).alias("base_sha256"),
+        secrets.spans_text(F.col("spans")).alias("spans"),
+    )
