@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from billmesh.llm import packing, quality, secrets, set_join, token_counts, toxicity
+from billmesh.llm import decontamination, packing, quality, secrets, set_join, token_counts, toxicity
 from billmesh.sources.tables import read_table
 
 CONTEXT_TOKENS = 2048
@@ -78,3 +78,10 @@ def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
         F.sha2(secrets.spans_text(strong), 256).alias("base_sha256"),
         secrets.spans_text(F.col("spans")).alias("spans"),
     )
+
+
+def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Documents that hold a benchmark question, as it stands or with other values."""
+    return decontamination.contaminated_documents(
+        read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark")
+    )
