@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from billmesh.llm import decontamination, line_dedup, packing, quality, secrets, set_join, token_counts, toxicity
+from billmesh.llm import chat, decontamination, line_dedup, packing, quality, secrets, set_join, token_counts, toxicity
 from billmesh.sources.tables import read_table
 
 CONTEXT_TOKENS = 2048
@@ -91,3 +91,8 @@ def documents_without_repeated_lines(spark: SparkSession, data_dir: str) -> Data
     """Every document without the later copies of line runs of fifty words or more."""
     docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
     return line_dedup.dedup_lines(docs, min_words=50)
+
+
+def conversation_perspectives(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every conversation as training text, once for each of its speakers."""
+    return chat.rotate_perspectives(read_table(spark, data_dir, "conversations"))

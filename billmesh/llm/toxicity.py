@@ -167,6 +167,10 @@ def _learn_terms(sample: DataFrame, known: tuple[str, ...]) -> list[str]:
     return chosen
 
 
+def _score(values: np.ndarray, weights: np.ndarray) -> np.ndarray:
+    return 1 / (1 + np.exp(-np.clip(values @ weights[:-1] + weights[-1], -30, 30)))
+
+
 def _features(docs: DataFrame, terms: list[str], weights: np.ndarray | None = None) -> DataFrame:
     """(doc_id, features) of each text, and its score where ``weights`` are given."""
 
@@ -178,7 +182,7 @@ def _features(docs: DataFrame, terms: list[str], weights: np.ndarray | None = No
             if weights is None:
                 out = pa.array(rows, pa.list_(pa.float64()))
             else:
-                out = pa.array(1 / (1 + np.exp(-np.clip(values @ weights[:-1] + weights[-1], -30, 30))))
+                out = pa.array(_score(values, weights))
             yield pa.RecordBatch.from_arrays([batch["doc_id"], out], names=["doc_id", "value"])
 
     kind = "array<double>" if weights is None else "double"
@@ -210,3 +214,15 @@ def toxicity_scores(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     A null or empty text has no hits and gets the score of such texts.
     """
     return _features(docs, model.terms, model.weights).withColumnRenamed("value", "score")
+
+
+def clean_documents(docs: DataFrame, model: ToxicityModel) -> DataFrame:
+    """``docs`` without the rows whose text scores one half or more, all columns as they are."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        trie = FuzzyTrie(model.terms)
+        for batch in batches:
+            rows = [text_features(trie, text.as_py() or "") for text in batch["text"]]
+            yield batch.filter(pa.array(_score(np.array(rows).reshape(-1, 5), model.weights) < 0.5))
+
+    return docs.mapInArrow(run, docs.schema)
