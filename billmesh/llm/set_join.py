@@ -5,7 +5,9 @@ of the first ``n - ceil(threshold * n) + 1`` shingles of either set in any fixed
 order, and the order puts common shingles last. The lists of that index are cut
 into blocks by set size, and blocks that can hold no partner are skipped.
 
-Sets that meet in a list are compared with all others there. Where a set is
+Sets that meet in a list are first compared on a slice of the hash range: sets
+whose slices alone differ by more than similar sets may differ in all are set
+apart. The rest are compared whole. Where a set is
 close to one already answered, its overlaps are derived from that set's answer
 and the lists of the shingles in which the two differ. Only links that join
 components are passed on, so a large group of copies yields a tree, not pairs.
@@ -30,9 +32,11 @@ from billmesh.storage import checkpoint_root
 #: Shingles counted as common, the most frequent first. They only come last in
 #: the order; the limit bounds what is sent to executors and changes no result.
 MAX_COMMON = 1_000_000
-_SEEN_OFTEN = 16
+_SEEN_OFTEN = 4
 #: Document ids sent to every executor at most (8 bytes each); beyond, a shuffle join does the same.
 _BROADCAST_IDS = 2_000_000
+#: The slice of the hash range that is compared first, in 32nds.
+_SLICE = 6
 #: Sets compared in one block.
 _BLOCK = 400
 
@@ -91,25 +95,28 @@ def _postings(width: int, numerator: int, denominator: int, common):
     return run
 
 
-def _sets(width: int):
-    """(text) -> (set_key, shingles): each set as sorted 4-byte hashes."""
+def _sets(width: int, slice_32nds: int):
+    """(text) -> (set_key, n, shingles): each set's size and its lowest hashes, sorted and cut to 4 bytes."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            keys, sets = [], []
+            keys, sizes, sets = [], [], []
             for s in shingle_sets(batch["text"], width):
                 if len(s):
                     keys.append(np.frombuffer(blake2b(s.tobytes(), digest_size=8).digest(), np.int64)[0])
-                    sets.append((s >> np.uint64(32)).astype(np.uint32).tobytes())
+                    sizes.append(len(s))
+                    short = (s >> np.uint64(32)).astype(np.uint32)
+                    sets.append(short[: np.searchsorted(short, slice_32nds << 27)].tobytes())
             yield pa.RecordBatch.from_arrays(
-                [pa.array(keys, pa.int64()), pa.array(sets, pa.binary())], names=["set_key", "shingles"]
+                [pa.array(keys, pa.int64()), pa.array(sizes, pa.int64()), pa.array(sets, pa.binary())],
+                names=["set_key", "n", "shingles"],
             )
 
     return run
 
 
-def linking_pairs(sets: list[np.ndarray], numerator: int, denominator: int) -> list[tuple[int, int]]:
-    """Pairs of positions in ``sets`` that are similar enough, one for each join of two components."""
+def answers(sets: list[np.ndarray]) -> Iterator[tuple[int, np.ndarray]]:
+    """Each position in ``sets`` with the overlaps of its set and every other, by increasing size."""
     m = len(sets)
     sizes = np.array([len(s) for s in sets], np.int64)
     _, tokens = np.unique(np.concatenate(sets), return_inverse=True)
@@ -117,34 +124,53 @@ def linking_pairs(sets: list[np.ndarray], numerator: int, denominator: int) -> l
     own = [np.sort(tokens[a:b]) for a, b in zip(bounds[:-1], bounds[1:])]
     by_token = np.argsort(tokens, kind="stable")
     holders = np.repeat(np.arange(m), sizes)[by_token]
-    first = np.searchsorted(tokens[by_token], np.arange(tokens.max() + 2))
+    first = np.searchsorted(tokens[by_token], np.arange(tokens.max(initial=-1) + 2))
 
     def overlaps(which: np.ndarray) -> np.ndarray:
         lengths = first[which + 1] - first[which]
-        shift = np.repeat(first[which] - np.concatenate([[0], np.cumsum(lengths)[:-1]]), lengths)
+        shift = np.repeat(first[which] - np.concatenate([[0], np.cumsum(lengths)])[:-1], lengths)
         return np.bincount(holders[shift + np.arange(len(shift))], minlength=m)
 
-    answers = np.zeros((m, m), np.int32)
+    known = np.zeros((m, m), np.int32)
     nearest, shared = np.full(m, -1), np.zeros(m, np.int64)
-    component, pairs = np.arange(m), []
-    for x in np.argsort(sizes, kind="stable"):
+    for x in np.argsort(sizes, kind="stable").tolist():
         y = nearest[x]
         if y >= 0 and sizes[x] + sizes[y] - 2 * shared[x] < sizes[x] // 2:
             gone = np.setdiff1d(own[y], own[x], assume_unique=True)
             new = np.setdiff1d(own[x], own[y], assume_unique=True)
-            answer = answers[y] - overlaps(gone) + overlaps(new)
+            answer = known[y] - overlaps(gone) + overlaps(new)
         else:
             answer = overlaps(own[x])
-        answers[x] = answer
+        known[x] = answer
         closer = answer > shared
         nearest[closer], shared[closer] = x, answer[closer]
+        yield x, answer
+
+
+def linking_pairs(sets: list[np.ndarray], numerator: int, denominator: int) -> list[tuple[int, int]]:
+    """Pairs of positions in ``sets`` that are similar enough, one for each join of two components."""
+    sizes = np.array([len(s) for s in sets], np.int64)
+    component, pairs = np.arange(len(sets)), []
+    for x, answer in answers(sets):
         linked = np.flatnonzero(denominator * answer >= numerator * (sizes[x] + sizes - answer))
         labels, at = np.unique(component[linked], return_index=True)
-        pairs += [(int(x), int(linked[i])) for label, i in zip(labels, at) if label != component[x]]
+        pairs += [(x, int(linked[i])) for label, i in zip(labels, at) if label != component[x]]
         component[np.isin(component, labels)] = component[x]
     return pairs
 
 
+def may_have_partner(slices: list[np.ndarray], sizes: np.ndarray, numerator: int, denominator: int) -> np.ndarray:
+    """Whether each set, known by a slice and its size, may be similar enough to another one."""
+    lengths = np.array([len(s) for s in slices], np.int64)
+    possible = np.zeros(len(slices), bool)
+    for x, answer in answers(slices):
+        apart = lengths[x] + lengths - 2 * answer
+        close = (denominator + numerator) * apart <= (denominator - numerator) * (sizes[x] + sizes)
+        close[x] = False
+        possible[x] = close.any()
+    return possible
+
+
 def _compare(numerator: int, denominator: int):
     def run(group: pd.DataFrame) -> pd.DataFrame:
         keys = group["set_key"].to_numpy()
@@ -154,6 +180,15 @@ def _compare(numerator: int, denominator: int):
     return run
 
 
+def _sift(numerator: int, denominator: int):
+    def run(group: pd.DataFrame) -> pd.DataFrame:
+        slices = [np.frombuffer(s, np.uint32) for s in group["shingles"]]
+        possible = may_have_partner(slices, group["n"].to_numpy(), numerator, denominator)
+        return group.loc[possible, ["leader", "block", "set_key"]]
+
+    return run
+
+
 def _common_shingles(profiles: DataFrame) -> np.ndarray:
     counts = profiles.select(F.explode("sample").alias("shingle")).groupBy("shingle").count()
     often = counts.where(F.col("count") >= _SEEN_OFTEN).orderBy(F.desc("count"), "shingle").limit(MAX_COMMON)
@@ -180,7 +215,7 @@ def similar_documents(docs: DataFrame, width: int = 5, numerator: int = 80, deno
     common = spark.sparkContext.broadcast(_common_shingles(profiles))
 
     # Blocks of set sizes: partners differ by the threshold at most, so they share one of two blocks.
-    ratio = 4 * math.log(denominator / numerator) if numerator < denominator else 1.0
+    ratio = 2 * math.log(denominator / numerator) if numerator < denominator else 1.0
     block = lambda n: F.floor(F.log(n) / F.lit(ratio) + F.lit(1e-9))
     met = Window.partitionBy("shingle")
     met_in_block = Window.partitionBy("shingle", "block")
@@ -200,29 +235,34 @@ def similar_documents(docs: DataFrame, width: int = 5, numerator: int = 80, deno
         .checkpoint()
     )
 
-    wanted = members.select("set_key").distinct()
-    ids = (
-        profiles.where("doc_id IS NOT NULL").join(wanted, "set_key", "left_semi")
-        .groupBy("set_key").agg(F.min("doc_id").alias("doc_id")).select("doc_id").distinct().checkpoint()
-    )
-    few = F.broadcast(ids) if ids.count() <= _BROADCAST_IDS else ids
-    sets = (
-        docs.join(few, "doc_id", "left_semi").select("text")
-        .mapInArrow(_sets(width), "set_key long, shingles binary")
-        .dropDuplicates(["set_key"])
-    )
-    # A large group is cut into blocks, and every pair of blocks is compared on its own.
-    cuts = members.groupBy("leader", "block").agg(F.ceil(F.count(F.lit(1)) / _BLOCK).cast("int").alias("cuts"))
-    part = F.pmod(F.hash("set_key"), F.col("cuts"))
-    other = F.explode(F.sequence(F.lit(0), F.col("cuts") - 1))
-    links = (
-        members.join(cuts, ["leader", "block"])
-        .withColumn("part", part).withColumn("other", other)
-        .select("leader", "block", "set_key", F.least("part", "other").alias("a"), F.greatest("part", "other").alias("b"))
-        .join(sets, "set_key")
-        .groupBy("leader", "block", "a", "b")
-        .applyInPandas(_compare(numerator, denominator), "src long, dst long")
-    )
+    def grouped(members: DataFrame, slice_32nds: int):
+        """Members with their sets, grouped by list; a large list is cut, and every pair of cuts compared on its own."""
+        wanted = members.select("set_key").distinct()
+        ids = (
+            profiles.where("doc_id IS NOT NULL").join(wanted, "set_key", "left_semi")
+            .groupBy("set_key").agg(F.min("doc_id").alias("doc_id")).select("doc_id").distinct().checkpoint()
+        )
+        few = F.broadcast(ids) if ids.count() <= _BROADCAST_IDS else ids
+        sets = (
+            docs.join(few, "doc_id", "left_semi").select("text")
+            .mapInArrow(_sets(width, slice_32nds), "set_key long, n long, shingles binary")
+            .dropDuplicates(["set_key"])
+        )
+        cuts = members.groupBy("leader", "block").agg(F.ceil(F.count(F.lit(1)) / _BLOCK).cast("int").alias("cuts"))
+        part = F.pmod(F.hash("set_key"), F.col("cuts"))
+        other = F.explode(F.sequence(F.lit(0), F.col("cuts") - 1))
+        pair = F.least("part", "other").alias("a"), F.greatest("part", "other").alias("b")
+        return (
+            members.join(cuts, ["leader", "block"])
+            .withColumn("part", part).withColumn("other", other).select("leader", "block", "set_key", *pair)
+            .join(sets, "set_key")
+            .groupBy("leader", "block", "a", "b")
+        )
+
+    close = grouped(members, _SLICE).applyInPandas(
+        _sift(numerator, denominator), "leader long, block long, set_key long"
+    ).distinct().checkpoint()
+    links = grouped(close, 32).applyInPandas(_compare(numerator, denominator), "src long, dst long")
     components = component_of(links).select(F.col("node").alias("set_key"), "component")
 
     keys = profiles.groupBy("set_key").agg(F.min("doc_id").alias("first_id")).where("set_key IS NOT NULL")
