@@ -9,7 +9,7 @@ guessed at.
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_PLAIN_DECIMAL = r"^-?[0-9]+(\.[0-9]+)?$"
+_PLAIN_DECIMAL = r"^-?[0-9]+(\.[0-9]+)?\z"
 
 AMOUNT_TYPE = "decimal(15,2)"
 

@@ -8,16 +8,16 @@ written: a zone suffix is dropped, never converted, so every parsed value is a
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+_ISO_DATE_TIME = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}(:\d{2}(\.\d+)?)?(Z|[+-]\d{2}:\d{2})?\z"
+
 
 def parse_wall_clock(col: Column) -> Column:
     """Parse ISO 8601 text to ``timestamp_ntz``, ignoring any zone; null if unparsable.
 
-    The text must have a date, a 'T' and a time; Spark's cast then reads the
-    wall-clock part and drops a ``Z`` or ``+hh:mm`` suffix without converting.
-    Both checks are plain string functions, with no regex per row.
+    The text must be a date, a 'T' and a time, and may end in ``Z``, ``+hh:mm`` or
+    ``-hh:mm``; the cast drops that suffix without converting.
     """
-    shaped = (F.substring(col, 5, 1) == "-") & (F.substring(col, 11, 1) == "T") & (F.length(col) >= 16)
-    return F.when(shaped, col.try_cast("timestamp_ntz"))
+    return F.when(col.rlike(_ISO_DATE_TIME), col.try_cast("timestamp_ntz"))
 
 
 def text_date(col: Column) -> Column:
@@ -29,6 +29,7 @@ def whole_days(start: Column, end: Column) -> Column:
     """Whole 24-hour periods from ``start`` to ``end`` (truncated toward zero).
 
     ``datediff`` counts calendar-day boundaries (23:00 to 01:00 is 1); this
-    counts elapsed time (23:00 to 01:00 is 0, 3.5 days is 3).
+    counts elapsed time (23:00 to 01:00 is 0, 3.5 days is 3). The difference of
+    times without a zone doesn't depend on the session's zone.
     """
-    return F.timestamp_diff("DAY", start, end)
+    return F.extract(F.lit("DAY"), end.cast("timestamp_ntz") - start.cast("timestamp_ntz")).cast("bigint")

@@ -166,32 +166,18 @@ def client_activity_summary(history: DataFrame) -> DataFrame:
     )
 
 
-def distinct_clients_approx(
-    history: DataFrame, relative_sd: float = 0.01, exact_below: int = 1000
-) -> DataFrame:
+def distinct_clients_approx(history: DataFrame, log_entries: int = 14) -> DataFrame:
     """Estimated distinct paying clients per company code.
 
-    Large codes use HyperLogLog++ (``relative_sd`` bounds the error). Spark's
-    sketch is not exact for small sets, so codes whose estimate is under
-    ``exact_below`` are recounted exactly; those codes are small by
-    definition, so the recount never meets a hot code.
+    One pass of theta sketches of ``2**log_entries`` entries: exact below that
+    many clients, and off by about 1 % (one standard deviation) above.
     """
-    paid = (
+    return (
         current_payments(history)
         .where(F.col("external_client_id").isNotNull())
-        .select("company_code", "external_client_id")
-    )
-    estimate = paid.groupBy("company_code").agg(
-        F.approx_count_distinct("external_client_id", relative_sd).alias("estimate")
-    )
-    small = estimate.where(F.col("estimate") < exact_below).select("company_code")
-    exact = (
-        paid.join(small, "company_code", "left_semi")
         .groupBy("company_code")
-        .agg(F.count_distinct("external_client_id").alias("exact"))
-    )
-    return estimate.join(exact, "company_code", "left").select(
-        "company_code", F.coalesce(F.col("exact"), F.col("estimate")).cast("bigint").alias("clients")
+        .agg(F.theta_sketch_estimate(F.theta_sketch_agg("external_client_id", log_entries)).alias("clients"))
+        .select("company_code", F.col("clients").cast("bigint"))
     )
 
 

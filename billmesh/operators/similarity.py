@@ -251,13 +251,9 @@ def approximate_top_k_cosine(
     query_block_rows: int = 2048,
     company_block_bytes: int = 32 << 20,
     broadcast_bytes: int = 256 << 20,
-    exact_below: int = 5000,
 ) -> DataFrame:
     """Approximate top-k by an inverted-file search.
 
-    Below ``exact_below`` companies, clustering costs more than it saves and
-    the exact blocked search is used instead (recall 1).
-
     Companies are clustered by direction (k-means on unit-length embeddings,
     about sqrt(n) clusters). Each query is scored exactly, but only against
     the companies of its ``probes`` nearest clusters by centroid cosine, so
@@ -275,16 +271,6 @@ def approximate_top_k_cosine(
     n_companies, dim = _count_and_width(index)
     if n_companies == 0:
         return spark.createDataFrame([], "query_id string, rank int, company_id string, cosine double")
-    if n_companies < exact_below:
-        return top_k_cosine(
-            queries,
-            index,
-            k,
-            query_block_rows=query_block_rows,
-            company_block_bytes=company_block_bytes,
-            materialized=True,
-            broadcast_bytes=broadcast_bytes,
-        )
     clusters = clusters or max(1, int(round(math.sqrt(n_companies))))
     clusters = min(clusters, n_companies)
     probes = probes or max(1, math.ceil(clusters / 3))

@@ -34,7 +34,7 @@ from billmesh.plans.defaults import (
 from billmesh.functions.times import text_date
 from billmesh.schemas import COMPANY_DIMENSION, CONFORMED_COLUMNS, HISTORY_COLUMNS, LEDGER_COLUMNS, PAYMENT_HISTORY
 from billmesh.sources import landing, model_files, tables
-from billmesh.storage import VersionedTable, is_complete, new_workspace, write_marker
+from billmesh.storage import VersionedTable, child_names, is_complete, new_workspace, write_marker
 
 
 @dataclass
@@ -114,14 +114,20 @@ def refresh_companies(
 # ---------------------------------------------------------------- payments
 
 
-def write_quarantine(bad: DataFrame, root: str) -> None:
-    """Write rejected rows partitioned by update date, replacing only the dates written.
+def write_quarantine(bad: DataFrame, root: str, dates: list[dt.date]) -> None:
+    """Write rejected rows partitioned by update date, replacing every one of ``dates``.
 
-    A rerun that re-reads a date replaces that date's quarantine; dates it
-    does not read keep what earlier runs wrote.
+    A rerun that re-reads a date replaces that date's quarantine, also where no
+    bad row is left; dates it does not read keep what earlier runs wrote.
     """
-    dated = bad.withColumn("update_date", text_date(F.col("updated_at")))
+    spark = bad.sparkSession
+    dated = bad.withColumn("update_date", text_date(F.col("updated_at"))).checkpoint()
     dated.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("update_date").parquet(root)
+    still_bad = {r.update_date for r in dated.select("update_date").distinct().collect()}
+    held = set(child_names(spark, root))
+    for date in dates:
+        if date not in still_bad and f"update_date={date}" in held:
+            dated.drop("update_date").limit(0).write.mode("overwrite").parquet(f"{root}/update_date={date}")
 
 
 def ingest_payments_job(
@@ -145,13 +151,13 @@ def ingest_payments_job(
     window = led.resume_window(spark, ledger, ["payments"], run_day, overlap_days, FIRST_LOOKBACK_DAYS).first()
     bound = window["lower_bound"]
 
-    scanned = feed(bound) if callable(feed) else landing.incremental_scan(feed, bound)
+    scanned = feed(bound).checkpoint() if callable(feed) else landing.incremental_scan(feed, bound)
     manifest = landing.land_by_date(scanned, wh.landing)
     dates = [r.update_date for r in manifest.select("update_date").collect() if r.update_date is not None]
     landed = landing.read_landed(spark, wh.landing, dates).drop("update_date")
 
     good, bad = conform.split_feed(landed)
-    write_quarantine(bad, wh.quarantine)
+    write_quarantine(bad, wh.quarantine, dates)
 
     history = wh.history(spark).read_latest(PAYMENT_HISTORY)
     merged = scd2.scd2_merge(history, good, as_of).select(*HISTORY_COLUMNS)
@@ -174,6 +180,19 @@ def ingest_payments(
     return ingest_payments_job(spark, tables.payment_feed(spark, data_dir), wh, run_day, as_of, overlap_days)
 
 
+def _merged_dates(spark: SparkSession, progress_root: str) -> dict[dt.date, tuple[int, int, int]]:
+    """What the progress log holds: date -> (history version before, version after, rows merged).
+
+    Merging a date makes what the log says of later dates void.
+    """
+    done: dict[dt.date, tuple[int, int, int]] = {}
+    for name in child_names(spark, progress_root):
+        _, day, *numbers = name.split("_")
+        date = dt.date.fromisoformat(day)
+        done = {d: entry for d, entry in done.items() if d < date} | {date: tuple(map(int, numbers))}
+    return done
+
+
 def merge_dates_in_order(
     spark: SparkSession,
     conformed: DataFrame,
@@ -186,8 +205,10 @@ def merge_dates_in_order(
     The rows are first staged once, partitioned by update date, so each
     date's merge reads only its own partition. ``date_column`` names an
     existing partition column holding that date, when the rows are already
-    staged that way. After each date the history is published and a marker
-    records the date, so a restarted run skips the dates already merged.
+    staged that way. A log records each merged date with its number of rows and
+    the history versions before and after, so a restarted run skips it. When
+    more rows of a merged date have been staged since, the merge goes back to
+    the version before that date and runs forward from there.
     """
     if date_column is None:
         staged_path = f"{progress_root}_staged"
@@ -198,16 +219,24 @@ def merge_dates_in_order(
         by_date = spark.read.parquet(staged_path)
     else:
         by_date = conformed.withColumnRenamed(date_column, "_d")
-    dates = sorted(r._d for r in by_date.select("_d").distinct().collect() if r._d is not None)
-    for day in dates:
-        marker = f"{progress_root}/{day.isoformat()}"
-        if is_complete(spark, marker):
-            continue
-        history = table.read_latest(PAYMENT_HISTORY)
+    rows = {r._d: r["count"] for r in by_date.groupBy("_d").count().collect() if r._d is not None}
+    done = _merged_dates(spark, progress_root)
+    changed = [day for day, n in rows.items() if day not in done or done[day][2] != n]
+    if not changed:
+        return table.read_latest(PAYMENT_HISTORY)
+    earlier = [day for day in done if day < min(changed)]
+    if earlier:
+        version = done[max(earlier)][1]
+    else:
+        version = done[min(done)][0] if done else table.versions()[-1]
+    for day in sorted(day for day in rows if day >= min(changed)):
+        history = spark.read.schema(PAYMENT_HISTORY).parquet(table.path_of(version))
         batch = by_date.where(F.col("_d") == F.lit(day)).select(*CONFORMED_COLUMNS)
         as_of = dt.datetime.combine(day + dt.timedelta(days=1), dt.time())
         table.publish(scd2.scd2_merge(history, batch, as_of).select(*HISTORY_COLUMNS))
-        write_marker(spark, f"{marker}/_SUCCESS")
+        before, version = version, table.versions()[-1]
+        step = len(child_names(spark, progress_root))
+        write_marker(spark, f"{progress_root}/{step:08d}_{day}_{before}_{version}_{rows[day]}/_SUCCESS")
     return table.read_latest(PAYMENT_HISTORY)
 
 

@@ -152,7 +152,8 @@ def run_ingest_stream(
     A date is merged once a later date has been staged, since files arrive in
     date order; when the available files are consumed, the remaining dates
     are merged too. Merged dates are recorded, so a restart neither merges a
-    date twice nor skips one.
+    date twice nor skips one; rows that land late for a merged date make the
+    merge run again from that date on.
     """
     staging_root = f"{work_root}/staging"
     progress_root = f"{work_root}/merged_dates"

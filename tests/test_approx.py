@@ -10,8 +10,7 @@ from billmesh.plans import recommend
 def test_recall_and_exact_scores(spark, sf001):
     m = recommend.load_model(spark, sf001)
     exact = sim.nearest_companies(m.profiles, m.index, 5, materialized=True).collect()
-    # exact_below=0 forces the inverted-file path even for this small catalogue.
-    approx = sim.nearest_companies_approx(m.profiles, m.index, 5, exact_below=0).collect()
+    approx = sim.nearest_companies_approx(m.profiles, m.index, 5).collect()
     kth = {}
     truth = defaultdict(set)
     for r in exact:
@@ -35,8 +34,7 @@ def test_recall_and_exact_scores(spark, sf001):
                 assert abs(exact_cos[(client, c)] - cos) < 1e-9
 
 
-def test_small_catalogue_uses_exact_search(spark, sf0001):
-    m = recommend.load_model(spark, sf0001)
-    exact = sim.nearest_companies(m.profiles, m.index, 5, materialized=True).collect()
-    approx = sim.nearest_companies_approx(m.profiles, m.index, 5).collect()
-    assert sorted(map(tuple, approx)) == sorted(map(tuple, exact))
+def test_registered_search_finds_nine_in_ten(spark, sf001):
+    approx = {(r.client_id, r.company_id) for r in recommend.nearest_companies_approx(spark, sf001).collect()}
+    exact = {(r.client_id, r.company_id) for r in recommend.nearest_companies(spark, sf001).collect()}
+    assert len(approx & exact) >= 0.9 * len(exact)

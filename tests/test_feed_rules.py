@@ -28,6 +28,7 @@ def with_(**changes):
         (with_(status=None), "missing_status"),
         (with_(amount="12,50"), "bad_amount"),
         (with_(amount="N/A"), "bad_amount"),
+        (with_(amount="12.30\n"), "bad_amount"),
         (with_(amount=""), "bad_amount"),
         (with_(amount=None), "bad_amount"),
         (with_(amount="1.2.3"), "bad_amount"),
@@ -90,3 +91,23 @@ def test_company_defaults_and_repeats(spark):
     )
     out = sorted(conform_companies(snapshot).collect())
     assert [(r.company_id, r.is_top_biller) for r in out] == [("1", False), ("2", True)]
+
+
+@pytest.mark.parametrize("text", ["2026-09-01T10:00:00PST", "2026-09-01T10:00:00 Europe/Paris", "2026-09-01T10:00:00 "])
+def test_other_suffixes_are_no_iso_times(spark, text):
+    df = feed_rows(spark, [with_(created_at=text)])
+    assert conform_payments(df).count() == 0
+    assert quarantine_bad_payments(df).count() == 1
+
+
+def test_whole_days_ignore_the_session_zone(spark):
+    from billmesh.functions.times import whole_days
+
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    times = spark.sql("SELECT timestamp_ntz'2026-03-28 12:00:00' AS a, timestamp_ntz'2026-03-29 11:30:00' AS b")
+    try:
+        for name in ("UTC", "Europe/Berlin"):  # the clocks go forward in Berlin that night
+            spark.conf.set("spark.sql.session.timeZone", name)
+            assert times.select(whole_days(times.a, times.b)).first()[0] == 0
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)

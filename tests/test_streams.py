@@ -49,6 +49,26 @@ def test_stream_ingest_equals_replay_across_restart(spark, sf0001):
     assert rows(got, cols) == rows(expected, cols)
 
 
+def test_rows_that_land_late_are_merged(spark, sf0001):
+    cols = [c for c in HISTORY_COLUMNS if c != "id"]
+    feed_rows = landing.with_update_date(tables.payment_feed(spark, sf0001)).where(F.dayofmonth("update_date") <= 2)
+    late = F.pmod(F.xxhash64("id"), F.lit(2)) == 0
+    first_day = F.dayofmonth("update_date") == 1
+
+    def ingest(name, parts):
+        work = new_workspace(spark, name)
+        history = VersionedTable(spark, f"{work}/payment_history")
+        history.publish(tables.payment_history(spark, sf0001))
+        for n, part in enumerate(parts):
+            part.drop("update_date").write.parquet(f"{work}/landing/update_date=2026-09-0{1 + n}")
+            feed_stream.run_ingest_stream(spark, f"{work}/landing", history, f"{work}/stream")
+        return rows(feed_stream.final_history(history), cols)
+
+    # Half of the first day's rows land after both days have been merged.
+    in_time = ingest("test_in_time", [feed_rows])
+    assert ingest("test_late", [feed_rows.where(~(first_day & late)), feed_rows.where(first_day & late)]) == in_time
+
+
 def test_replay_versions_touch(spark, sf0001):
     replayed = jobs.replay_payment_days(spark, sf0001)
     added = replayed.where(F.col("start_date") >= F.lit(dt.datetime(2026, 9, 2)))
