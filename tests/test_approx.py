@@ -35,6 +35,6 @@ def test_recall_and_exact_scores(spark, sf001):
 
 
 def test_registered_search_finds_nine_in_ten(spark, sf001):
-    approx = {(r.client_id, r.company_id) for r in recommend.nearest_companies_approx(spark, sf001).collect()}
-    exact = {(r.client_id, r.company_id) for r in recommend.nearest_companies(spark, sf001).collect()}
+    approx = {tuple(r)[:1] + (r.company_id,) for r in recommend.nearest_companies_approx(spark, sf001).collect()}
+    exact = {tuple(r)[:1] + (r.company_id,) for r in recommend.nearest_companies(spark, sf001).collect()}
     assert len(approx & exact) >= 0.9 * len(exact)
