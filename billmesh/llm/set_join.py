@@ -37,6 +37,10 @@ _SEEN_OFTEN = 4
 _BROADCAST_IDS = 2_000_000
 #: The slice of the hash range that is compared first, in 32nds.
 _SLICE = 6
+#: Cells of a table of sets by shingles that is multiplied at once.
+_TABLE_CELLS = 400_000
+#: Members of lists compared in one task group.
+_GROUP_MEMBERS = 1_000
 #: Sets compared in one block.
 _BLOCK = 400
 
@@ -116,10 +120,15 @@ def _sets(width: int, slice_32nds: int):
 
 
 def answers(sets: list[np.ndarray]) -> Iterator[tuple[int, np.ndarray]]:
-    """Each position in ``sets`` with the overlaps of its set and every other, by increasing size."""
+    """Each position in ``sets`` with the overlaps of its set and every other."""
     m = len(sets)
     sizes = np.array([len(s) for s in sets], np.int64)
     _, tokens = np.unique(np.concatenate(sets), return_inverse=True)
+    if m * tokens.max(initial=0) <= _TABLE_CELLS:
+        held = np.zeros((m, tokens.max(initial=0) + 1), np.float32)
+        held[np.repeat(np.arange(m), sizes), tokens] = 1
+        yield from enumerate((held @ held.T).astype(np.int64))
+        return
     bounds = np.concatenate([[0], np.cumsum(sizes)])
     own = [np.sort(tokens[a:b]) for a, b in zip(bounds[:-1], bounds[1:])]
     by_token = np.argsort(tokens, kind="stable")
@@ -171,20 +180,38 @@ def may_have_partner(slices: list[np.ndarray], sizes: np.ndarray, numerator: int
     return possible
 
 
+def _lists(group: pd.DataFrame) -> Iterator[pd.DataFrame]:
+    """The index lists, or pairs of their cuts, that were sent to one task together."""
+    keys = ["leader", "block", "a", "b"]
+    group = group.sort_values(keys, ignore_index=True)
+    changes = np.diff(group[keys].to_numpy(), axis=0).any(axis=1)
+    cuts = [0, *(np.flatnonzero(changes) + 1).tolist(), len(group)]
+    for start, end in zip(cuts[:-1], cuts[1:]):
+        if end - start > 1:
+            yield group.iloc[start:end]
+
+
 def _compare(numerator: int, denominator: int):
     def run(group: pd.DataFrame) -> pd.DataFrame:
-        keys = group["set_key"].to_numpy()
-        pairs = linking_pairs([np.frombuffer(s, np.uint32) for s in group["shingles"]], numerator, denominator)
-        return pd.DataFrame([(keys[a], keys[b]) for a, b in pairs], columns=["src", "dst"], dtype="int64")
+        links = []
+        for members in _lists(group):
+            keys = members["set_key"].to_numpy()
+            sets = [np.frombuffer(s, np.uint32) for s in members["shingles"]]
+            links += [(keys[a], keys[b]) for a, b in linking_pairs(sets, numerator, denominator)]
+        return pd.DataFrame(links, columns=["src", "dst"], dtype="int64")
 
     return run
 
 
 def _sift(numerator: int, denominator: int):
     def run(group: pd.DataFrame) -> pd.DataFrame:
-        slices = [np.frombuffer(s, np.uint32) for s in group["shingles"]]
-        possible = may_have_partner(slices, group["n"].to_numpy(), numerator, denominator)
-        return group.loc[possible, ["leader", "block", "set_key"]]
+        kept = [group.iloc[:0]]
+        for members in _lists(group):
+            slices = [np.frombuffer(s, np.uint32) for s in members["shingles"]]
+            possible = may_have_partner(slices, members["n"].to_numpy(), numerator, denominator)
+            if possible.any():
+                kept.append(members[possible])
+        return pd.concat(kept)[["leader", "block", "set_key"]]
 
     return run
 
@@ -256,7 +283,8 @@ def similar_documents(docs: DataFrame, width: int = 5, numerator: int = 80, deno
             members.join(cuts, ["leader", "block"])
             .withColumn("part", part).withColumn("other", other).select("leader", "block", "set_key", *pair)
             .join(sets, "set_key")
-            .groupBy("leader", "block", "a", "b")
+            .withColumn("group", F.pmod(F.xxhash64("leader", "block", "a", "b"), F.lit(1 + members.count() // _GROUP_MEMBERS)))
+            .groupBy("group")
         )
 
     close = grouped(members, _SLICE).applyInPandas(
