@@ -86,9 +86,8 @@ def _ranked(rows: DataFrame, key: list[str], name: str) -> DataFrame:
 
 def repeated_lines(docs: DataFrame, min_words: int) -> DataFrame:
     """(doc_id, text_hash, removed): the lines of each document that lie in a later copy of a run."""
-    lines = docs.where("doc_id IS NOT NULL AND text IS NOT NULL").dropDuplicates(_DOC).mapInArrow(
-        _lines(min_words), _LINES
-    )
+    lines = docs.where("doc_id IS NOT NULL AND text IS NOT NULL").mapInArrow(_lines(min_words), _LINES)
+    lines = lines.dropDuplicates([*_DOC, "n"])  # of repeated rows
     ranked = _ranked(lines.checkpoint(), ["line"], "rank0").where("rank0 IS NOT NULL").drop("line").checkpoint()
     levels = 1
     while 2**levels <= min_words:
