@@ -128,7 +128,8 @@ def pack(pieces: DataFrame, capacity: int, partition_pieces: int = PARTITION_PIE
     """
     checkpoint_root(pieces.sparkSession)
     columns = [c for c in pieces.columns if c not in ("sequence_id", "offset")]
-    pieces = pieces.select(*columns, F.xxhash64(*columns).alias("_key")).checkpoint()
+    # Numbered, not hashed, so that equal rows spread over the partitions; the checkpoint keeps the numbers.
+    pieces = pieces.select(*columns, F.monotonically_increasing_id().alias("_key")).checkpoint()
     schema = T.StructType([*pieces.schema.fields, T.StructField("_part", T.LongType()),
                            T.StructField("sequence_id", T.LongType()), T.StructField("offset", T.LongType()),
                            T.StructField("_loose", T.BooleanType())])
