@@ -26,6 +26,7 @@ from pyspark.sql import functions as F
 
 from billmesh.functions.times import whole_days
 from billmesh.operators.history import training_window
+from billmesh.storage import checkpoint_root
 
 PAYMENT_ORDER = ["payment_at", "payment_id", "company_code"]
 
@@ -201,14 +202,21 @@ def co_occurrence_vectors(training: DataFrame, pairs: DataFrame) -> DataFrame:
 
 
 def company_features(training: DataFrame, chunk_size: int = 256) -> DataFrame:
-    """One feature record per training company."""
+    """One feature record per training company.
+
+    The training rows and the interaction counts feed several aggregates each,
+    so both are computed once and checkpointed.
+    """
+    checkpoint_root(training.sparkSession)
+    training = training.checkpoint()
+    interactions = interaction_counts(training).checkpoint()
     amounts_and_attrs = training.groupBy("company_id").agg(
         (F.sum("amount").cast("double") / F.count(F.lit(1))).alias("average_amount"),
         _first_non_null("category_id").alias("category_id"),
         _first_non_null("is_top_biller").alias("is_top_biller"),
     )
     frequency = average_frequency(payment_gaps(training))
-    vectors = co_occurrence_vectors(training, co_occurrence(interaction_counts(training), chunk_size))
+    vectors = co_occurrence_vectors(training, co_occurrence(interactions, chunk_size))
     return (
         amounts_and_attrs.join(frequency, "company_id", "left")
         .join(vectors, "company_id", "left")
@@ -255,7 +263,7 @@ def vector_index(embeddings: DataFrame) -> DataFrame:
 
 
 def build_index(training: DataFrame, chunk_size: int = 256) -> DataFrame:
-    """Training rows to the searchable index, in one lazy plan."""
+    """Training rows to the searchable index."""
     return vector_index(company_embeddings(company_features(training, chunk_size)))
 
 

@@ -158,8 +158,8 @@ def requested_lists(
 
     ``requests`` has ``key``, ``client_id`` and ``num_recommendations``; ``key``
     identifies a request (it may be the client id itself). Only clients that
-    were asked about are scored, with the largest k any of them needs; each
-    request then keeps its own top k. Clients without a profile (never paid,
+    were asked about are scored, in bands of similar k, so that one long list
+    does not lengthen the others; each request then keeps its own top k. Clients without a profile (never paid,
     unknown, padded, null, or only unindexed companies) get an empty list.
     """
     reqs = requests.select(
@@ -167,14 +167,19 @@ def requested_lists(
         F.col("client_id").alias("_client"),
         F.coalesce(F.col("num_recommendations"), F.lit(default_k)).alias("_k"),
     )
-    asked = reqs.where(F.col("_client").isNotNull()).select(F.col("_client").alias("external_client_id")).distinct()
-    asked_profiles = profiles.join(asked, "external_client_id", "left_semi")
-    k_max = reqs.agg(F.max("_k")).first()[0] or 0
+    asked = (
+        reqs.where(F.col("_client").isNotNull())
+        .groupBy(F.col("_client").alias("external_client_id")).agg(F.max("_k").alias("_k"))
+        .withColumn("_band", F.when(F.col("_k") > 0, F.length(F.hex(F.col("_k") - 1))))  # a power of 16 each
+    )
+    asked_profiles = profiles.join(asked, "external_client_id")
+    bands = asked.where("_band IS NOT NULL").groupBy("_band").agg(F.max("_k").alias("k")).orderBy("_band").collect()
     members = paid.join(asked_profiles.select("external_client_id"), "external_client_id", "left_semi").select(
         "external_client_id", "company_id", F.lit(None).cast("int").alias("rank")
     )
-    if k_max > 0:
-        nearest = nearest_companies(asked_profiles, index, int(k_max))
+    for band in bands:
+        wanted = asked_profiles.where(F.col("_band") == band["_band"]).select(*profiles.columns)
+        nearest = nearest_companies(wanted, index, band["k"])
         members = members.unionByName(nearest.select("external_client_id", "company_id", "rank"))
     per_request = (
         reqs.join(members, reqs["_client"] == members["external_client_id"])

@@ -157,6 +157,9 @@ def ingest_payments_job(
     landed = landing.read_landed(spark, wh.landing, dates).drop("update_date")
 
     good, bad = conform.split_feed(landed)
+    if callable(feed):  # fetched rows without a readable update date belong to no landed date
+        undated = scanned.where(text_date(F.col("updated_at")).isNull())
+        bad = bad.unionByName(conform.split_feed(undated)[1])
     write_quarantine(bad, wh.quarantine, dates)
 
     history = wh.history(spark).read_latest(PAYMENT_HISTORY)
@@ -331,7 +334,7 @@ def daily_recommendations_run(
     training_days: int = DAILY_TRAINING_DAYS,
 ) -> DataFrame:
     """Ingest the feed, rebuild the model from the last 30 days, and validate it."""
-    from billmesh.plans.recommend import model_from, validate_model_on
+    from billmesh.plans.recommend import validate_model_on
 
     wh = seed_warehouse(spark, data_dir, "daily_run")
     history = ingest_payments_job(spark, tables.payment_feed(spark, data_dir), wh, run_day, as_of, overlap_days)
@@ -339,8 +342,7 @@ def daily_recommendations_run(
     cutoff = dt.datetime.combine(run_day - dt.timedelta(days=training_days), dt.time())
     model_path = build_model_job(spark, history, dim, cutoff, wh)
     index = model_files.load_index(spark, f"{model_path}/index")
-    training = feat.training_payments(history, dim, cutoff)
-    rows = validate_model_on(model_from(history, dim, cutoff, index=index), training)
+    rows = validate_model_on(history, dim, cutoff, index)
     out = f"{wh.validation}/run_day={run_day.isoformat()}"
     rows.write.mode("overwrite").parquet(out)
     return spark.read.parquet(out)

@@ -38,20 +38,36 @@ class Model:
     profiles: DataFrame
 
 
-def model_from(history: DataFrame, dim: DataFrame, cutoff: dt.datetime, index: DataFrame | None = None) -> Model:
-    """Dimension, paid companies, index and profiles, each materialised once."""
+def model_from(
+    history: DataFrame,
+    dim: DataFrame,
+    cutoff: dt.datetime,
+    index: DataFrame | None = None,
+    clients: DataFrame | None = None,
+) -> Model:
+    """Dimension, paid companies, index and profiles, each materialised once.
+
+    With ``clients`` (client_id) only their paid companies and profiles are computed.
+    """
     checkpoint_root(history.sparkSession)
     if index is None:
         index = feat.build_index(feat.training_payments(history, dim, cutoff))
     index = index.checkpoint(eager=True)
+    if clients is not None:
+        asked = clients.select(F.col("client_id").alias("external_client_id")).distinct()
+        history = history.join(asked, "external_client_id", "left_semi")
     paid = rec.paid_companies(history, dim).checkpoint(eager=True)
     profiles = rec.client_profiles(paid, index).checkpoint(eager=True)
     return Model(dim, paid, index, profiles)
 
 
-def load_model(spark: SparkSession, data_dir: str, cutoff: dt.datetime = MODEL_CUTOFF) -> Model:
+def load_model(
+    spark: SparkSession, data_dir: str, cutoff: dt.datetime = MODEL_CUTOFF, clients: DataFrame | None = None
+) -> Model:
     """The model built from the given tables, materialised once."""
-    return model_from(tables.payment_history(spark, data_dir), dimension(spark, data_dir), cutoff)
+    return model_from(
+        tables.payment_history(spark, data_dir), dimension(spark, data_dir), cutoff, clients=clients
+    )
 
 
 def client_history(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -127,8 +143,8 @@ def recommend_requested_clients(
     spark: SparkSession, data_dir: str, cutoff: dt.datetime = MODEL_CUTOFF
 ) -> DataFrame:
     """One list per recommendation request, with the request's own k."""
-    m = load_model(spark, data_dir, cutoff)
     requests = tables.recommendation_requests(spark, data_dir)
+    m = load_model(spark, data_dir, cutoff, requests)
     return rec.requested_lists(requests, m.profiles, m.paid, m.index, m.dimension)
 
 
@@ -136,8 +152,8 @@ def recommendation_documents(
     spark: SparkSession, data_dir: str, k: int = DEFAULT_K, cutoff: dt.datetime = MODEL_CUTOFF
 ) -> DataFrame:
     """JSON response per distinct requested client (null once), lists built with k."""
-    m = load_model(spark, data_dir, cutoff)
     clients = tables.recommendation_requests(spark, data_dir).select("client_id").distinct()
+    m = load_model(spark, data_dir, cutoff, clients)
     asks = clients.select(
         F.col("client_id").alias("_key"), "client_id", F.lit(k).cast("int").alias("num_recommendations")
     )
@@ -164,14 +180,18 @@ def latest_payments(
 
 
 def validate_model_on(
-    model: Model,
-    training: DataFrame,
+    history: DataFrame,
+    dim: DataFrame,
+    cutoff: dt.datetime,
+    index: DataFrame | None = None,
     k: int = VALIDATION_K,
     payments: int = VALIDATION_PAYMENTS,
 ) -> DataFrame:
-    """Lists with k neighbours for the clients of the latest training payments."""
-    latest = rec.latest_payments(training, payments)
-    clients = latest.select(F.col("external_client_id").alias("client_id")).distinct()
+    """Lists with k neighbours for the clients of the latest training payments; no others are scored."""
+    checkpoint_root(history.sparkSession)
+    latest = rec.latest_payments(feat.training_payments(history, dim, cutoff), payments)
+    clients = latest.select(F.col("external_client_id").alias("client_id")).distinct().checkpoint()
+    model = model_from(history, dim, cutoff, index, clients)
     asks = clients.select(
         F.col("client_id").alias("_key"), "client_id", F.lit(k).cast("int").alias("num_recommendations")
     )
@@ -182,10 +202,7 @@ def validate_model_on(
 
 def validate_model(spark: SparkSession, data_dir: str, cutoff: dt.datetime = MODEL_CUTOFF) -> DataFrame:
     """Smoke validation: ten recommendations for the clients of the five latest payments."""
-    history = tables.payment_history(spark, data_dir)
-    dim = dimension(spark, data_dir)
-    training = feat.training_payments(history, dim, cutoff)
-    return validate_model_on(model_from(history, dim, cutoff), training)
+    return validate_model_on(tables.payment_history(spark, data_dir), dimension(spark, data_dir), cutoff)
 
 
 def holdout_hit_rate(
