@@ -170,7 +170,7 @@ def requested_lists(
     asked = (
         reqs.where(F.col("_client").isNotNull())
         .groupBy(F.col("_client").alias("external_client_id")).agg(F.max("_k").alias("_k"))
-        .withColumn("_band", F.when(F.col("_k") > 0, F.length(F.hex(F.col("_k") - 1))))  # a power of 16 each
+        .withColumn("_band", F.when(F.col("_k") > 0, F.ceil(F.length(F.bin(F.col("_k") - 1)) / 5)))  # a power of 32 each
     )
     asked_profiles = profiles.join(asked, "external_client_id")
     bands = asked.where("_band IS NOT NULL").groupBy("_band").agg(F.max("_k").alias("k")).orderBy("_band").collect()

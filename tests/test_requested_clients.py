@@ -29,7 +29,7 @@ def test_validation_lists_equal_those_for_all_clients(spark, sf0001):
 
 def test_each_request_keeps_its_own_length(spark, sf0001):
     m = recommend.load_model(spark, sf0001)
-    lengths = [0, 1, 16, 17, 40, None, 5]
+    lengths = [0, 1, 32, 33, 40, None, 5]
     clients = [r[0] for r in m.profiles.select("external_client_id").orderBy("external_client_id").limit(6).collect()]
     asks = [(i, clients[i % 6], k) for i, k in enumerate(lengths)] + [(7, None, 3), (8, "nobody", 3)]
     requests = spark.createDataFrame(asks, "request_id long, client_id string, num_recommendations int")
