@@ -24,7 +24,8 @@ MIN_SHARE = 0.5
 _BROADCAST_ROWS = 1_000_000
 
 _NUMBER = r"\p{N}+(?:[.,:]\p{N}+)*"
-_WORD = rf"[\p{{L}}\p{{M}}]+|{_NUMBER}"
+# The per cent sign is a word after a number, where a template has a unit for it.
+_WORD = rf"[\p{{L}}\p{{M}}]+|{_NUMBER}|(?<=\p{{N}} |\p{{N}})%(?![\p{{L}}\p{{M}}])"
 _UNITS = "%|mm|cm|km|kg|mg|ml|lb|lbs|oz|ft|mph|kmh|usd|eur|m|g|l|s|h|" \
     "meters?|metres?|miles?|grams?|kilograms?|liters?|litres?|seconds?|minutes?|hours?|days?|dollars?|euros?|cents?"
 # Placeholders are single digits, which no other word of a template can be.

@@ -1,6 +1,8 @@
 """Benchmark questions are found as they stand and with other values."""
 
-from billmesh.llm.decontamination import contaminated_documents
+from pyspark.sql import functions as F
+
+from billmesh.llm.decontamination import _words, contaminated_documents, template
 
 QUESTION = ("If Anna buys 12 apples for 3 dollars each and gives 12 apples to Ben, "
             "how many dollars has Anna spent on apples in the end?")
@@ -26,3 +28,17 @@ def test_changed_values_must_be_changed_alike(spark):
     assert got == {1: (10, True), 2: (10, False), 5: (10, False)}
     assert contaminated_documents(docs, benchmark.limit(0)).count() == 0
     assert contaminated_documents(docs.limit(0), benchmark).count() == 0
+
+
+def found(spark, texts, questions):
+    """{(doc_id, item_id): exact} for texts and questions numbered from 0."""
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    benchmark = spark.createDataFrame(list(enumerate(questions)), "item_id long, text string")
+    return {(r.doc_id, r.item_id): r.exact for r in contaminated_documents(docs, benchmark).collect()}
+
+
+def test_percentages_before_a_question_do_not_hide_it(spark):
+    texts = ["Sales rose by 50% last year. " + QUESTION, "From 5 % to 7.5%, 3%x and % 4kg. " + QUESTION]
+    assert found(spark, texts, [QUESTION]) == {(0, 0): True, (1, 0): True}
+    docs = spark.createDataFrame([(t,) for t in texts], "text string")
+    assert docs.where(F.size(_words(F.col("text"))) != F.size(template(F.col("text")))).count() == 0
