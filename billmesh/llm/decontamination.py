@@ -1,4 +1,4 @@
-"""Find documents that hold benchmark questions, also with other numbers, names or units.
+"""Find documents that hold benchmark questions, also edited or with other numbers, names or units.
 
 Numbers, names and units become typed placeholders in documents and questions
 alike. Windows of the resulting templates are hashed and joined. Where enough
@@ -9,7 +9,7 @@ by the same value everywhere, or the text only has the question's form.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from billmesh.storage import checkpoint_root
@@ -23,28 +23,33 @@ MIN_SHARE = 0.5
 #: Rows of a small table sent to every executor at most (three numbers each); beyond, a shuffle join does the same.
 _BROADCAST_ROWS = 1_000_000
 
+_LETTER = r"[\p{L}\p{M}]"
 _NUMBER = r"\p{N}+(?:[.,:]\p{N}+)*"
-# The per cent sign is a word after a number, where a template has a unit for it.
-_WORD = rf"[\p{{L}}\p{{M}}]+|{_NUMBER}|(?<=\p{{N}} |\p{{N}})%(?![\p{{L}}\p{{M}}])"
+_CAPITALISED = r"\p{Lu}[\p{Ll}\p{M}]+"
+_NAME = rf"(?<!{_LETTER}){_CAPITALISED}(?:\s{{1,2}}{_CAPITALISED})*(?!{_LETTER})"
 _UNITS = "%|mm|cm|km|kg|mg|ml|lb|lbs|oz|ft|mph|kmh|usd|eur|m|g|l|s|h|" \
     "meters?|metres?|miles?|grams?|kilograms?|liters?|litres?|seconds?|minutes?|hours?|days?|dollars?|euros?|cents?"
+_UNIT = rf"(?<=\p{{N}}\s|\p{{N}})(?i:{_UNITS})(?!{_LETTER})"
 # Placeholders are single digits, which no other word of a template can be.
 _NUMBER_MARK, _NAME_MARK, _UNIT_MARK = "0", "1", "2"
 
 
 def _words(text: Column) -> Column:
-    return F.regexp_extract_all(text, F.lit(_WORD), F.lit(0))
+    """The words of ``text`` as its template has them: one for each number, unit and run of names."""
+    return F.regexp_extract_all(text, F.lit(f"{_NAME}|{_UNIT}|{_NUMBER}|{_LETTER}+"), F.lit(0))
 
 
 def template(text: Column) -> Column:
-    """The words of ``text``, lower-cased, with placeholders; as many as the text has words and numbers.
+    """``_words`` of ``text``, lower-cased, with placeholders.
 
-    A name is a capitalised word inside a sentence, a unit a unit word after a number.
+    A name is a run of capitalised words, a unit a unit word after a number. The
+    first word of a sentence counts as a name too, since nothing tells them apart.
     """
     marked = F.regexp_replace(text, _NUMBER, _NUMBER_MARK)
-    marked = F.regexp_replace(marked, r"(?<=[\p{L}\p{N},;] )\p{Lu}[\p{Ll}\p{M}]+(?![\p{L}\p{M}])", _NAME_MARK)
-    marked = F.regexp_replace(marked, rf"(?i)(?<=0 |0)(?:{_UNITS})(?![\p{{L}}\p{{M}}])", f" {_UNIT_MARK} ")
-    return F.regexp_extract_all(F.lower(marked), F.lit(r"[\p{L}\p{M}]+|\p{N}"), F.lit(0))
+    marked = F.regexp_replace(marked, _NAME, _NAME_MARK)
+    # Only a number's mark may stand before a unit, not a name's.
+    marked = F.regexp_replace(marked, _UNIT.replace(r"\p{N}", _NUMBER_MARK), f" {_UNIT_MARK} ")
+    return F.regexp_extract_all(F.lower(marked), F.lit(rf"{_LETTER}+|\p{{N}}"), F.lit(0))
 
 
 def _windows(words: Column) -> Column:
@@ -62,61 +67,79 @@ def _small(table: DataFrame) -> DataFrame:
     return F.broadcast(table) if table.count() <= _BROADCAST_ROWS else table
 
 
-def _consistent(question: Column, passage: Column, form: Column) -> Column:
-    """Whether each value behind a placeholder of ``question`` has one counterpart in ``passage``."""
-    pairs = F.filter(
-        F.zip_with(
-            F.arrays_zip(question.alias("q"), passage.alias("p")), form,
-            lambda pair, mark: F.struct(pair["q"].alias("q"), pair["p"].alias("p"), mark.alias("mark")),
-        ),
-        lambda slot: slot.mark.isin(_NUMBER_MARK, _NAME_MARK, _UNIT_MARK) & slot.p.isNotNull(),
-    )
-    values = F.array_distinct(F.transform(pairs, lambda slot: F.struct(slot.q, slot.p)))
-    return F.size(values) == F.size(F.array_distinct(F.transform(pairs, lambda slot: slot.q)))
+def _spoken(words: Column) -> Column:
+    """``words`` as one lower-case string with single spaces, also around it."""
+    return F.concat(F.lit(" "), F.regexp_replace(F.lower(F.array_join(words, " ")), r"\s+", " "), F.lit(" "))
+
+
+def _consistent(words: Column, form: Column, runs: Column, passage: Column) -> Column:
+    """Whether each value behind a placeholder of a question has one counterpart in ``passage``.
+
+    ``runs``: structs (start, ats), nearest first: the question's windows ``ats``
+    lie in ``passage`` shifted by ``start``. Words outside of them aren't compared.
+    """
+    marks = F.array(*map(F.lit, (_NUMBER_MARK, _NAME_MARK, _UNIT_MARK)))
+    places = F.filter(F.sequence(F.lit(0), F.size(form) - 1), lambda i: F.array_contains(marks, F.get(form, i)))
+
+    def pair(i: Column) -> Column:
+        holds = F.filter(runs, lambda run: F.exists(run.ats, lambda at: (at <= i) & (i < at + WIDTH)))
+        value = F.get(passage, F.get(holds, F.lit(0)).start + i)
+        return F.struct(F.lower(F.get(words, i)).alias("q"), F.lower(value).alias("p"))
+
+    pairs = F.array_distinct(F.filter(F.transform(places, pair), lambda pair: pair.p.isNotNull()))
+    return F.size(pairs) == F.size(F.array_distinct(F.transform(pairs, lambda pair: pair.q)))
 
 
 def contaminated_documents(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """(doc_id, item_id, share, exact): documents that hold a question of ``benchmark``.
 
     ``benchmark``: (item_id, text). ``share`` is the part of the question's
-    template windows found in one stretch of the document; ``exact`` tells
-    whether the stretch has the question's own values. Questions shorter than
+    template windows found in one stretch of the document, where words added or
+    left out may shift them by up to half the question's length; ``exact`` tells
+    whether the stretch has the question word for word. Questions shorter than
     WIDTH words and rows without an id or text have no windows and match
     nothing. Repeated rows give one result.
     """
     checkpoint_root(docs.sparkSession)
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
     questions = (
-        benchmark.select(F.col("item_id").cast("long").alias("item_id"), F.lower("text").alias("lower"), "text")
+        benchmark.select(F.col("item_id").cast("long").alias("item_id"), "text")
         .where("item_id IS NOT NULL AND text IS NOT NULL").dropDuplicates(["item_id"])
-        .select("item_id", _words(F.col("lower")).alias("words"), template(F.col("text")).alias("form"))
+        .select("item_id", _words(F.col("text")).alias("words"), template(F.col("text")).alias("form"))
     )
     fixed = F.size(F.filter(F.slice("form", F.col("at") + 1, F.lit(WIDTH)), lambda word: ~word.rlike(r"^\p{N}$")))
     windows = (
         questions.select("item_id", "form", F.posexplode(_windows(F.col("form"))).alias("at", "window"))
         .where(fixed >= _FIXED_WORDS).select("item_id", "at", "window").checkpoint()
     )
-    totals = windows.groupBy("item_id").agg(F.count(F.lit(1)).alias("total"))
+    totals = questions.select("item_id", F.size("form").alias("length")).join(
+        windows.groupBy("item_id").agg(F.count(F.lit(1)).alias("total")), "item_id")
+    # Half a question's length is one unit of the order.
+    stretch = Window.partitionBy("doc_id", "item_id").orderBy(2 * F.col("start") / F.col("length")).rangeBetween(-1, 1)
+    n = F.size(F.array_distinct(F.flatten("runs.ats")))
     found = (
         docs.where("doc_id IS NOT NULL AND text IS NOT NULL")
         .select("doc_id", F.posexplode(_windows(template(F.col("text")))).alias("place", "window"))
         .join(_small(windows), "window")
         .groupBy("doc_id", "item_id", (F.col("place") - F.col("at")).alias("start"))
-        .agg(F.countDistinct("at").alias("n"))
+        .agg(F.collect_set("at").alias("ats"))
         .join(totals, "item_id")
-        .where(F.col("n") >= MIN_SHARE * F.col("total"))
-        .select("doc_id", "item_id", "start", (F.col("n") / F.col("total")).alias("share"))
+        .withColumn("runs", F.collect_list(F.struct("start", "ats")).over(stretch))
+        .where(n >= MIN_SHARE * F.col("total"))
+        .select("doc_id", "item_id", "start", "runs", (n / F.col("total")).alias("share"))
         .checkpoint()
     )
     # Only the stretches found are read again, word by word.
+    nearest = F.transform(F.array_sort(F.transform("runs", lambda run: F.struct(
+        F.abs(run.start - F.col("start")).alias("off"), run.start.alias("start"), run.ats.alias("ats")))),
+        lambda run: F.struct(run.start.alias("start"), run.ats.alias("ats")))
     begin = F.greatest(F.col("start"), F.lit(0))
-    missing = begin - F.col("start")  # words of the question before the document's first
-    length = F.greatest(F.size("words") - missing, F.lit(0))
-    own = {name: F.slice(name, missing + 1, length) for name in ("words", "form")}
+    around = F.slice("passage", begin + 1, F.greatest(F.size("words") + F.col("start") - begin, F.lit(0)))
     return (
         docs.join(_small(found), "doc_id").join(questions, "item_id")
-        .withColumn("passage", F.slice(_words(F.lower("text")), begin + 1, length))
-        .where(_consistent(own["words"], F.col("passage"), own["form"]))
+        .withColumn("passage", _words(F.col("text")))
+        .withColumn("exact", F.contains(_spoken(around), _spoken(F.col("words"))))
+        .where(F.col("exact") | _consistent(F.col("words"), F.col("form"), nearest, F.col("passage")))
         .groupBy("doc_id", "item_id")
-        .agg(F.max("share").alias("share"), F.max(F.col("passage") == F.col("words")).alias("exact"))
+        .agg(F.max("share").alias("share"), F.max("exact").alias("exact"))
     )

@@ -42,3 +42,18 @@ def test_percentages_before_a_question_do_not_hide_it(spark):
     assert found(spark, texts, [QUESTION]) == {(0, 0): True, (1, 0): True}
     docs = spark.createDataFrame([(t,) for t in texts], "text string")
     assert docs.where(F.size(_words(F.col("text"))) != F.size(template(F.col("text")))).count() == 0
+
+
+def test_edited_questions_are_found(spark):
+    tom = ("Tom has 5 apples. Tom buys 3 more apples at the market and gives 2 of them to his sister. "
+           "How many apples does Tom have now?")
+    texts = [
+        "Some text before. " + QUESTION.replace("and gives", "and then gives"),  # a word added in the middle
+        "Some text before. " + tom.replace("Tom", "Bob"),
+        "Some text before. " + QUESTION.replace("Anna", "Mary Ann"),
+        "Questions For Everyone " + tom,  # a heading runs into the first name
+        QUESTION.replace("Anna", "Zoe") + " " + QUESTION.replace("Anna", "Max").replace("12", "9"),
+        tom.replace("Tom buys", "Bob buys"),  # one name became two
+    ]
+    assert found(spark, texts, [QUESTION, tom]) == {
+        (0, 0): False, (1, 1): False, (2, 0): False, (3, 1): True, (4, 0): False}
