@@ -5,6 +5,9 @@ alike. Windows of the resulting templates are hashed and joined. Where enough
 windows of a question lie in one stretch of a document, the values behind the
 placeholders are compared: each value of the question must have been replaced
 by the same value everywhere, or the text only has the question's form.
+
+Questions too short or too full of placeholders for such windows are found as
+they stand, word for word.
 """
 
 from __future__ import annotations
@@ -52,15 +55,22 @@ def template(text: Column) -> Column:
     return F.regexp_extract_all(F.lower(marked), F.lit(rf"{_LETTER}+|\p{{N}}"), F.lit(0))
 
 
-def _windows(words: Column) -> Column:
-    """Hashes of the windows of WIDTH words."""
+def _plain_words(text: Column) -> Column:
+    """Single words, numbers and per cent signs of ``text``, lower-cased."""
+    return F.regexp_extract_all(F.lower(text), F.lit(f"{_LETTER}+|{_NUMBER}|%"), F.lit(0))
+
 
-    def of(words: Column) -> Column:
-        starts = F.sequence(F.lit(1), F.size(words) - WIDTH + 1)
-        hashes = F.transform(starts, lambda at: F.xxhash64(F.slice(words, at, F.lit(WIDTH))))
-        return F.when(F.size(words) >= WIDTH, hashes)
+def _hashes(words: Column, width: Column) -> Column:
+    """Hashes of the windows of ``width`` words; null where there are fewer words."""
+    starts = F.sequence(F.lit(1), F.size(words) - width + 1)
+    hashes = F.transform(starts, lambda at: F.xxhash64(F.slice(words, at, width)))
+    return F.when(F.size(words) >= width, hashes)
 
-    return F.get(F.transform(F.array(words), of), F.lit(0))  # a lambda, so that the words are found once
+
+def _windows(words: Column) -> Column:
+    """Hashes of the windows of WIDTH words."""
+    # A lambda, so that the words are found once.
+    return F.get(F.transform(F.array(words), lambda words: _hashes(words, F.lit(WIDTH))), F.lit(0))
 
 
 def _small(table: DataFrame) -> DataFrame:
@@ -90,22 +100,45 @@ def _consistent(words: Column, form: Column, runs: Column, passage: Column) -> C
     return F.size(pairs) == F.size(F.array_distinct(F.transform(pairs, lambda pair: pair.q)))
 
 
+def _copies(docs: DataFrame, questions: DataFrame) -> DataFrame | None:
+    """(doc_id, item_id) of documents that hold one of ``questions`` word for word; None without questions.
+
+    Every length that occurs among the questions costs a pass over a document's words.
+    """
+    words = _plain_words(F.col("text"))
+    wanted = questions.select("item_id", F.size(words).alias("width"), F.xxhash64(words).alias("window")).where("width > 0").checkpoint()
+    widths = [row.width for row in wanted.select("width").distinct().collect()]
+    if not widths:
+        return None
+
+    def all_hashes(words: Column) -> Column:
+        none = F.lit([]).cast("array<bigint>")
+        each = F.transform(F.array(*map(F.lit, widths)), lambda width: F.coalesce(_hashes(words, width), none))
+        return F.array_distinct(F.flatten(each))
+
+    held = docs.select("doc_id", F.explode(F.get(F.transform(F.array(words), all_hashes), F.lit(0))).alias("window"))
+    return held.join(_small(wanted), "window").select("doc_id", "item_id").distinct()
+
+
 def contaminated_documents(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """(doc_id, item_id, share, exact): documents that hold a question of ``benchmark``.
 
     ``benchmark``: (item_id, text). ``share`` is the part of the question's
     template windows found in one stretch of the document, where words added or
     left out may shift them by up to half the question's length; ``exact`` tells
-    whether the stretch has the question word for word. Questions shorter than
-    WIDTH words and rows without an id or text have no windows and match
-    nothing. Repeated rows give one result.
+    whether the stretch has the question word for word. A question without a
+    usable window, as all those of fewer than WIDTH words, is found only word for
+    word, whatever its length: one of a single word is in every text with that
+    word. Rows without an id, a text or any word match nothing. Repeated rows
+    give one result.
     """
     checkpoint_root(docs.sparkSession)
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
+    docs = docs.where("doc_id IS NOT NULL AND text IS NOT NULL")
     questions = (
         benchmark.select(F.col("item_id").cast("long").alias("item_id"), "text")
         .where("item_id IS NOT NULL AND text IS NOT NULL").dropDuplicates(["item_id"])
-        .select("item_id", _words(F.col("text")).alias("words"), template(F.col("text")).alias("form"))
+        .select("item_id", "text", _words(F.col("text")).alias("words"), template(F.col("text")).alias("form"))
     )
     fixed = F.size(F.filter(F.slice("form", F.col("at") + 1, F.lit(WIDTH)), lambda word: ~word.rlike(r"^\p{N}$")))
     windows = (
@@ -118,8 +151,7 @@ def contaminated_documents(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     stretch = Window.partitionBy("doc_id", "item_id").orderBy(2 * F.col("start") / F.col("length")).rangeBetween(-1, 1)
     n = F.size(F.array_distinct(F.flatten("runs.ats")))
     found = (
-        docs.where("doc_id IS NOT NULL AND text IS NOT NULL")
-        .select("doc_id", F.posexplode(_windows(template(F.col("text")))).alias("place", "window"))
+        docs.select("doc_id", F.posexplode(_windows(template(F.col("text")))).alias("place", "window"))
         .join(_small(windows), "window")
         .groupBy("doc_id", "item_id", (F.col("place") - F.col("at")).alias("start"))
         .agg(F.collect_set("at").alias("ats"))
@@ -135,11 +167,16 @@ def contaminated_documents(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
         lambda run: F.struct(run.start.alias("start"), run.ats.alias("ats")))
     begin = F.greatest(F.col("start"), F.lit(0))
     around = F.slice("passage", begin + 1, F.greatest(F.size("words") + F.col("start") - begin, F.lit(0)))
-    return (
-        docs.join(_small(found), "doc_id").join(questions, "item_id")
+    leaks = (
+        docs.join(_small(found), "doc_id").join(questions.drop("text"), "item_id")
         .withColumn("passage", _words(F.col("text")))
         .withColumn("exact", F.contains(_spoken(around), _spoken(F.col("words"))))
         .where(F.col("exact") | _consistent(F.col("words"), F.col("form"), nearest, F.col("passage")))
         .groupBy("doc_id", "item_id")
         .agg(F.max("share").alias("share"), F.max("exact").alias("exact"))
+        .select("doc_id", "item_id", "share", "exact")
     )
+    copies = _copies(docs, questions.join(totals, "item_id", "left_anti"))
+    if copies is None:
+        return leaks
+    return leaks.unionByName(copies.withColumns({"share": F.lit(1.0), "exact": F.lit(True)}))

@@ -57,3 +57,12 @@ def test_edited_questions_are_found(spark):
     ]
     assert found(spark, texts, [QUESTION, tom]) == {
         (0, 0): False, (1, 1): False, (2, 0): False, (3, 1): True, (4, 0): False}
+
+
+def test_questions_without_windows_are_found_word_for_word(spark):
+    questions = ["What is the capital of France?", "Add 1, 2, 3, 4, 5, 6, 7, 8 and 9.", "?!", "Who is Ada Lovelace?"]
+    texts = [
+        "Quiz: what is the capital\nof France? Paris.", "What is the capital of Spain?", "Now add 1, 2, 3, 4, 5, 6, 7, 8 and 9.",
+        "Add 1, 2, 3, 4, 5, 6, 7, 8 and 10.", "Who", "", "Who is Ada Lovelace? Who is Ada Lovelace?",
+    ]
+    assert found(spark, texts, questions) == {(0, 0): True, (2, 1): True, (6, 3): True}
