@@ -8,13 +8,13 @@ hashed together, so an edit changes only the subsets that its terms fall into.
 
 from __future__ import annotations
 
+import json
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 #: Terms are kept that this share of the documents holds, from and to.
 BAND = (0.005, 0.05)
-#: Terms of the lexicon, taken from the band at random where it holds more. Bounds what every task gets.
-LEXICON_TERMS = 2_048
 #: The bits of a term's hash that name its subset.
 _SUBSET_BITS = 6
 
@@ -25,17 +25,18 @@ def _term_hashes(text: Column) -> Column:
     return F.transform(words, lambda word: F.xxhash64(word))
 
 
-def lexicon(docs: DataFrame, band: tuple[float, float] = BAND, terms: int = LEXICON_TERMS) -> list[int]:
-    """Hashed terms within the band, counted over all of ``docs``; at most ``terms`` of them reach the driver.
+def lexicon(docs: DataFrame, band: tuple[float, float] = BAND) -> list[int]:
+    """All hashed terms within the band, counted over all of ``docs``.
 
-    A term needs two documents at least; an empty corpus has an empty lexicon.
+    They are no more than the mean number of a text's distinct terms divided by the
+    band's lower end, however many texts there are, so every task can have them. A term needs two documents at least; an empty corpus has an empty lexicon.
     """
     hashes = docs.select(F.explode(F.array_distinct(_term_hashes(F.col("text")))).alias("term"))
     counts = hashes.where(F.col("term") != F.xxhash64(F.lit(""))).groupBy("term").agg(F.count(F.lit(1)).alias("df"))
     size = docs.agg(F.count(F.lit(1))).scalar()
     low, high = band
     kept = counts.where((F.col("df") >= F.greatest(F.lit(2), size * low)) & (F.col("df") <= F.greatest(F.lit(2), size * high)))
-    return [row.term for row in kept.orderBy(F.xxhash64("term"), "term").limit(terms).collect()]
+    return [row.term for row in kept.collect()]
 
 
 def fingerprint(text: Column, terms: list[int]) -> Column:
@@ -53,8 +54,8 @@ def fingerprint(text: Column, terms: list[int]) -> Column:
 
         return F.array_join(F.transform(F.array_distinct(F.transform(kept, subset)), hashed), " ")
 
-    # The smallest long has no literal in SQL.
-    chosen = F.expr(f"array({', '.join(f'{t}L' for t in terms if t > -(2**63))})").cast("array<bigint>")
+    # Read from one string, which Spark does once for a plan: thousands of literals would slow the planning.
+    chosen = F.from_json(F.lit(json.dumps(terms)), "array<bigint>")
     kept = F.array_sort(F.array_intersect(_term_hashes(text), chosen))
     whole = F.concat(F.lit("--"), F.md5(F.coalesce(text.cast("string"), F.lit(""))))
     found = F.get(F.transform(F.array(kept), words), F.lit(0))  # a lambda, so that the terms are found once

@@ -30,3 +30,12 @@ def test_the_lexicon_keeps_the_band(spark):
     assert lexicon(docs, (0.3, 0.5)) == [word]
     assert lexicon(docs.limit(0)) == []
     assert len({r[0] for r in docs.select(fingerprint(F.col("text"), [])).collect()}) == 4
+
+
+def test_every_term_of_the_band_counts(spark):
+    texts = [" ".join(f"word{i * 300 + j}" for j in range(300)) for i in range(10)]
+    docs = spark.createDataFrame([(t,) for t in texts * 2], "text string")
+    terms = lexicon(docs, (0.0, 0.5))
+    assert len(terms) == 3000
+    alone = spark.range(3000).select(fingerprint(F.concat(F.lit("word"), F.col("id")), terms).alias("f"))
+    assert alone.where("f LIKE '--%'").count() == 0  # none is hashed whole for want of a term
