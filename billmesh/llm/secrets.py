@@ -3,10 +3,10 @@
 Assigned secrets, access keys and long hexadecimal strings are reported
 wherever they stand. Weak candidates (a bare access identifier, a random-looking
 string, an endpoint) are common in clean text too; each is reported only where
-complementary parts lie in the same scope, within ``LINK_DISTANCE`` characters.
+complementary parts lie in the same scope, with at most ``LINK_DISTANCE`` characters between them.
 
 Spans are code points from 0, the end exclusive. Everything runs as Spark SQL
-expressions, joins-by-range being window frames over the starts of a text's parts.
+expressions, joins-by-range being running windows over a text's parts.
 """
 
 from __future__ import annotations
@@ -29,7 +29,7 @@ WEAK = {
     "endpoint": (r"\b(?:https?|jdbc:[a-z]+|postgres(?:ql)?|mysql|redis|mongodb|amqp)://[^\s\"'<>]+", 10, 0),
 }
 KINDS = [*STRONG, *WEAK]
-#: Parts of one credential lie at most this many characters apart.
+#: Parts of one credential lie at most this many characters apart, from the end of one to the start of the next.
 LINK_DISTANCE = 400
 #: Cheap tests that a text must pass before its pattern is run.
 _HINTS = {
@@ -70,13 +70,21 @@ def _spans(kind: str, pattern: str, shortest: int, group: int) -> Column:
 
 def _linked(spans: DataFrame) -> DataFrame:
     """The strong spans, and the weak ones that a complementary part lies near."""
-    near = Window.partitionBy("row_id").orderBy("start").rangeBetween(-LINK_DISTANCE, LINK_DISTANCE)
+    # Of the parts that start no later, the one that ends last is nearest; of those that start no earlier, the first.
+    before = Window.partitionBy("row_id").orderBy("start").rangeBetween(Window.unboundedPreceding, 0)
+    after = Window.partitionBy("row_id").orderBy(F.desc("start")).rangeBetween(Window.unboundedPreceding, 0)
     part = {
         "identifier": F.col("kind").isin(KINDS.index("access"), KINDS.index("id")),
         "secret": F.col("kind").isin(*(KINDS.index(k) for k in ("assign", "hex", "blob"))),
         "endpoint": F.col("kind") == KINDS.index("endpoint"),
     }
-    spans = spans.withColumns({name: F.max(is_part).over(near) for name, is_part in part.items()})
+
+    def near(is_part: Column) -> Column:
+        ended = F.max(F.when(is_part, F.col("end"))).over(before) >= F.col("start") - LINK_DISTANCE
+        starts = F.min(F.when(is_part, F.col("start"))).over(after) <= F.col("end") + LINK_DISTANCE
+        return F.coalesce(ended, F.lit(False)) | F.coalesce(starts, F.lit(False))
+
+    spans = spans.withColumns({name: near(is_part) for name, is_part in part.items()})
     complete = {
         "id": F.col("secret"),
         "blob": F.col("identifier"),
