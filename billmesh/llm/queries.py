@@ -7,7 +7,20 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from billmesh.llm import chat, decontamination, line_dedup, packing, quality, secrets, set_join, token_counts, toxicity
+from billmesh.llm import (
+    chat,
+    decontamination,
+    filter_audit,
+    line_dedup,
+    merge_transducer,
+    packing,
+    quality,
+    ranked_search,
+    secrets,
+    set_join,
+    token_counts,
+    toxicity,
+)
 from billmesh.sources.tables import read_table
 
 CONTEXT_TOKENS = 2048
@@ -96,3 +109,27 @@ def documents_without_repeated_lines(spark: SparkSession, data_dir: str) -> Data
 def conversation_perspectives(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every conversation as training text, once for each of its speakers."""
     return chat.rotate_perspectives(read_table(spark, data_dir, "conversations"))
+
+
+def filter_effects(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What five text filters remove from each language, in each of their 120 orders."""
+    docs = read_table(spark, data_dir, "documents")
+    population = docs.select("doc_id", F.col("lang").alias("part"))
+    return filter_audit.filter_interactions(population, filter_audit.failing_ids(docs), read_table(spark, data_dir, "labels"))
+
+
+def document_round_trips(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Digests of every document's byte-level token ids, and of the text decoded from them."""
+    ranks = tokenizer_path("byte_bpe_multi_50k.tiktoken")
+    encoded = merge_transducer.encode_texts(read_table(spark, data_dir, "documents"), ranks)
+    return merge_transducer.decode_ids(encoded, ranks).select(
+        "doc_id",
+        (F.octet_length("ids") / 4).cast("long").alias("n_tokens"),
+        F.sha2("ids", 256).alias("ids_sha256"),
+        F.sha2("text", 256).alias("decoded_sha256"),
+    )
+
+
+def best_documents_for_questions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten documents that best match each benchmark question."""
+    return ranked_search.best_documents(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark"), k=10)
