@@ -7,12 +7,14 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from billmesh.history_table import HistoryTable
 from billmesh.operators import conform
 from billmesh.operators import feed as feed_ops
 from billmesh.operators import scd2
 from billmesh.operators.history import current_payments
 from billmesh.plans import sql_parts as q
 from billmesh.plans.defaults import LANDED_DATES, LATE_AFTER_DAYS, RUN_AS_OF, SCAN_BOUND
+from billmesh.schemas import HISTORY_COLUMNS
 from billmesh.sources import landing, tables
 from billmesh.storage import new_workspace
 
@@ -118,6 +120,16 @@ def scd2_merge(spark: SparkSession, data_dir: str, as_of: dt.datetime = RUN_AS_O
     return spark.read.parquet(table.publish(merged))
 
 
+def history_compaction(spark: SparkSession, data_dir: str, as_of: dt.datetime = RUN_AS_OF) -> DataFrame:
+    """The stored history after merging the whole valid feed, with ``written``: whether the merge wrote the row."""
+    table = HistoryTable(spark, new_workspace(spark, "history") + "/payment_history")
+    table.publish(tables.payment_history(spark, data_dir))
+    before = [row.part for row in table.read(with_part=True).select("part").distinct().collect()]
+    scd2.merge_into(table, conform_payments(spark, data_dir), as_of)
+    rows = table.read(with_part=True)
+    return rows.select(*HISTORY_COLUMNS, (~F.col("part").isin(before)).alias("written"))
+
+
 CONFORM_PAYMENTS_SQL = f"SELECT * FROM {q.conformed()}"
 
 QUARANTINE_BAD_PAYMENTS_SQL = f"""

@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from billmesh.functions.text import is_blank
+from billmesh.history_table import HistoryTable
 from billmesh.operators import conform
 from billmesh.operators import features as feat
 from billmesh.operators import ledger as led
@@ -32,19 +33,19 @@ from billmesh.plans.defaults import (
     RUN_DAY,
 )
 from billmesh.functions.times import text_date
-from billmesh.schemas import COMPANY_DIMENSION, CONFORMED_COLUMNS, HISTORY_COLUMNS, LEDGER_COLUMNS, PAYMENT_HISTORY
+from billmesh.schemas import COMPANY_DIMENSION, CONFORMED_PAYMENT, LEDGER_COLUMNS
 from billmesh.sources import landing, model_files, tables
 from billmesh.storage import VersionedTable, child_names, is_complete, new_workspace, write_marker
 
 
 @dataclass
 class Warehouse:
-    """Where the jobs keep their tables: each is a versioned Parquet table."""
+    """Where the jobs keep their tables, each in versions that are never changed."""
 
     root: str
 
-    def history(self, spark) -> VersionedTable:
-        return VersionedTable(spark, f"{self.root}/payment_history")
+    def history(self, spark) -> HistoryTable:
+        return HistoryTable(spark, f"{self.root}/payment_history")
 
     def ledger(self, spark) -> VersionedTable:
         return VersionedTable(spark, f"{self.root}/load_ledger")
@@ -162,13 +163,11 @@ def ingest_payments_job(
         bad = bad.unionByName(conform.split_feed(undated)[1])
     write_quarantine(bad, wh.quarantine, dates)
 
-    history = wh.history(spark).read_latest(PAYMENT_HISTORY)
-    merged = scd2.scd2_merge(history, good, as_of).select(*HISTORY_COLUMNS)
-    history_path = wh.history(spark).publish(merged)
+    scd2.merge_into(wh.history(spark), good, as_of)
 
     entries = led.ledger_entries(spark, [("payments", run_day)], run_day)
     wh.ledger(spark).publish(led.ledger_upsert(ledger, entries, as_of).select(*LEDGER_COLUMNS))
-    return spark.read.schema(PAYMENT_HISTORY).parquet(history_path)
+    return wh.history(spark).read()
 
 
 def ingest_payments(
@@ -183,64 +182,24 @@ def ingest_payments(
     return ingest_payments_job(spark, tables.payment_feed(spark, data_dir), wh, run_day, as_of, overlap_days)
 
 
-def _merged_dates(spark: SparkSession, progress_root: str) -> dict[dt.date, tuple[int, int, int]]:
-    """What the progress log holds: date -> (history version before, version after, rows merged).
+def merge_dates_in_order(spark: SparkSession, conformed: DataFrame, table: HistoryTable, work_root: str) -> DataFrame:
+    """Merge conformed rows one update date at a time, oldest first, each at the next midnight.
 
-    Merging a date makes what the log says of later dates void.
+    The rows are staged once by update date, so each merge reads only its own. Every
+    date merged is marked, so a run that was stopped goes on where it was.
     """
-    done: dict[dt.date, tuple[int, int, int]] = {}
-    for name in child_names(spark, progress_root):
-        _, day, *numbers = name.split("_")
-        date = dt.date.fromisoformat(day)
-        done = {d: entry for d, entry in done.items() if d < date} | {date: tuple(map(int, numbers))}
-    return done
-
-
-def merge_dates_in_order(
-    spark: SparkSession,
-    conformed: DataFrame,
-    table: VersionedTable,
-    progress_root: str,
-    date_column: str | None = None,
-) -> DataFrame:
-    """Merge conformed rows one update date at a time, oldest first, at next midnight.
-
-    The rows are first staged once, partitioned by update date, so each
-    date's merge reads only its own partition. ``date_column`` names an
-    existing partition column holding that date, when the rows are already
-    staged that way. A log records each merged date with its number of rows and
-    the history versions before and after, so a restarted run skips it. When
-    more rows of a merged date have been staged since, the merge goes back to
-    the version before that date and runs forward from there.
-    """
-    if date_column is None:
-        staged_path = f"{progress_root}_staged"
-        if not is_complete(spark, staged_path):
-            conformed.withColumn("_d", F.to_date("updated_at")).write.mode("overwrite").partitionBy("_d").parquet(
-                staged_path
-            )
-        by_date = spark.read.parquet(staged_path)
-    else:
-        by_date = conformed.withColumnRenamed(date_column, "_d")
-    rows = {r._d: r["count"] for r in by_date.groupBy("_d").count().collect() if r._d is not None}
-    done = _merged_dates(spark, progress_root)
-    changed = [day for day, n in rows.items() if day not in done or done[day][2] != n]
-    if not changed:
-        return table.read_latest(PAYMENT_HISTORY)
-    earlier = [day for day in done if day < min(changed)]
-    if earlier:
-        version = done[max(earlier)][1]
-    else:
-        version = done[min(done)][0] if done else table.versions()[-1]
-    for day in sorted(day for day in rows if day >= min(changed)):
-        history = spark.read.schema(PAYMENT_HISTORY).parquet(table.path_of(version))
-        batch = by_date.where(F.col("_d") == F.lit(day)).select(*CONFORMED_COLUMNS)
-        as_of = dt.datetime.combine(day + dt.timedelta(days=1), dt.time())
-        table.publish(scd2.scd2_merge(history, batch, as_of).select(*HISTORY_COLUMNS))
-        before, version = version, table.versions()[-1]
-        step = len(child_names(spark, progress_root))
-        write_marker(spark, f"{progress_root}/{step:08d}_{day}_{before}_{version}_{rows[day]}/_SUCCESS")
-    return table.read_latest(PAYMENT_HISTORY)
+    staged = f"{work_root}/staged"
+    if not is_complete(spark, staged):
+        by_day = conformed.withColumn("update_day", F.to_date("updated_at"))
+        by_day.write.mode("overwrite").partitionBy("update_day").parquet(staged)
+    for folder in child_names(spark, staged):
+        done = f"{work_root}/merged/{folder}"
+        if folder.startswith("update_day=") and not is_complete(spark, done):
+            day = dt.date.fromisoformat(folder.removeprefix("update_day="))
+            batch = spark.read.schema(CONFORMED_PAYMENT).parquet(f"{staged}/{folder}")
+            scd2.merge_into(table, batch, dt.datetime.combine(day + dt.timedelta(days=1), dt.time()))
+            write_marker(spark, f"{done}/_SUCCESS")
+    return table.read()
 
 
 def replay_payment_days(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -249,7 +208,7 @@ def replay_payment_days(spark: SparkSession, data_dir: str) -> DataFrame:
     table = wh.history(spark)
     table.publish(tables.payment_history(spark, data_dir))
     good = conform.conform_payments(tables.payment_feed(spark, data_dir))
-    return merge_dates_in_order(spark, good, table, f"{wh.root}/replay_progress")
+    return merge_dates_in_order(spark, good, table, f"{wh.root}/replay")
 
 
 # ---------------------------------------------------------------- model
