@@ -22,10 +22,13 @@ PAYMENT_KEY = ["payment_id", "company_code"]
 _VERSION_ORDER = ["updated_at", "payment_at", "status", "amount", "external_client_id", "created_at"]
 
 
-def dedupe_payment_feed(conformed: DataFrame) -> DataFrame:
-    """One row per (payment_id, company_code): the latest version by the tie rule."""
-    latest = conformed.groupBy(*PAYMENT_KEY).agg(F.max(F.struct(*_VERSION_ORDER)).alias("v"))
-    return latest.select(*PAYMENT_KEY, "v.*").select(*CONFORMED_COLUMNS)
+def dedupe_payment_feed(conformed: DataFrame, *within: str) -> DataFrame:
+    """One row per (payment_id, company_code): the latest version by the tie rule.
+
+    With further columns named in ``within``, one for each of their values.
+    """
+    latest = conformed.groupBy(*PAYMENT_KEY, *within).agg(F.max(F.struct(*_VERSION_ORDER)).alias("v"))
+    return latest.select(*PAYMENT_KEY, *within, "v.*").select(*CONFORMED_COLUMNS, *within)
 
 
 def feed_key_conflicts(conformed: DataFrame) -> DataFrame:

@@ -11,8 +11,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from billmesh.history_table import HistoryTable
 from billmesh.sources import landing, tables
-from billmesh.storage import VersionedTable, new_workspace
+from billmesh.storage import new_workspace
 from billmesh.streaming import feed_stream
 
 
@@ -48,7 +49,7 @@ def ingest_payments_stream(spark: SparkSession, data_dir: str, max_files_per_tri
     """The history after streaming every landed date into it, one date at a time."""
     work = new_workspace(spark, "stream_ingest")
     land_in_date_order(spark, data_dir, f"{work}/landing")
-    history = VersionedTable(spark, f"{work}/payment_history")
+    history = HistoryTable(spark, f"{work}/payment_history")
     history.publish(tables.payment_history(spark, data_dir))
     feed_stream.run_ingest_stream(spark, f"{work}/landing", history, f"{work}/stream", max_files_per_trigger)
     return feed_stream.final_history(history)

@@ -10,17 +10,17 @@ replayed batch rewrites identical data.
 
 from __future__ import annotations
 
-import datetime as dt
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from billmesh.history_table import HistoryTable
+from billmesh.landed_updates import LandedUpdates
 from billmesh.operators import conform
 from billmesh.operators.feed import dedupe_payment_feed
 from billmesh.functions.text import normalized_status
-from billmesh.schemas import CONFORMED_COLUMNS, FEED_COLUMNS, PAYMENT_HISTORY
+from billmesh.schemas import CONFORMED_COLUMNS, FEED_COLUMNS
 from billmesh.sources.landing import LANDED_FEED
-from billmesh.storage import VersionedTable, child_names, is_complete
+from billmesh.storage import child_names, is_complete
 
 
 def landed_feed_stream(spark: SparkSession, landing_root: str, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -126,59 +126,36 @@ def latest_totals(spark: SparkSession, out_root: str) -> DataFrame:
 # ------------------------------------------------------------ ingest
 
 
-def _merge_closed_dates(spark: SparkSession, staging_root: str, table: VersionedTable, progress_root: str, through: dt.date | None) -> None:
-    from billmesh.plans.jobs import merge_dates_in_order
-
-    if not child_names(spark, staging_root):
-        return
-    staged = spark.read.parquet(staging_root)
-    if through is not None:
-        staged = staged.where(F.col("update_day") <= F.lit(through))
-    merge_dates_in_order(
-        spark, staged.select(*CONFORMED_COLUMNS, "update_day"), table, progress_root, date_column="update_day"
-    )
-
-
 def run_ingest_stream(
     spark: SparkSession,
     landing_root: str,
-    history: VersionedTable,
+    history: HistoryTable,
     work_root: str,
     max_files_per_trigger: int | None = None,
 ) -> None:
-    """Merge landed files into the history one update date at a time.
-
-    Each batch stages its valid rows (by batch id) and quarantines the rest.
-    A date is merged once a later date has been staged, since files arrive in
-    date order; when the available files are consumed, the remaining dates
-    are merged too. Merged dates are recorded, so a restart neither merges a
-    date twice nor skips one; rows that land late for a merged date make the
-    merge run again from that date on.
+    """Merge landed files into the history as if each update date had been merged in turn.
+
+    A batch keeps its valid rows by batch id, quarantines the rest and restates
+    the payments it touches, so batches may hold any dates in any order. A batch
+    repeated after a restart replaces its own rows and changes nothing else.
     """
-    staging_root = f"{work_root}/staging"
-    progress_root = f"{work_root}/merged_dates"
-
-    def stage_and_merge(batch: DataFrame, batch_id: int) -> None:
-        good, bad = conform.split_feed(batch.select(*FEED_COLUMNS))
-        bad.write.mode("overwrite").parquet(f"{work_root}/quarantine/batch={batch_id:012d}")
-        good.withColumn("update_day", F.to_date("updated_at")).write.mode("overwrite").partitionBy(
-            "update_day"
-        ).parquet(f"{staging_root}/batch={batch_id:012d}")
-        days = spark.read.parquet(staging_root).agg(F.max("update_day")).first()[0]
-        if days is not None:
-            _merge_closed_dates(spark, staging_root, history, progress_root, days - dt.timedelta(days=1))
+    landed = LandedUpdates(spark, history, work_root)
+
+    def merge(batch: DataFrame, batch_id: int) -> None:
+        landed.land(batch.select(*FEED_COLUMNS), f"{batch_id:012d}")
+        landed.restate()
 
     query = (
         landed_feed_stream(spark, landing_root, max_files_per_trigger)
-        .writeStream.foreachBatch(stage_and_merge)
+        .writeStream.foreachBatch(merge)
         .option("checkpointLocation", f"{work_root}/_checkpoint")
         .trigger(availableNow=True)
         .start()
     )
     _run(query)
-    _merge_closed_dates(spark, staging_root, history, progress_root, None)
+    landed.restate()
 
 
-def final_history(history: VersionedTable) -> DataFrame:
+def final_history(history: HistoryTable) -> DataFrame:
     """The newest complete version of the history table."""
-    return history.read_latest(PAYMENT_HISTORY)
+    return history.read()

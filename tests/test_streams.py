@@ -4,12 +4,13 @@ import datetime as dt
 
 from pyspark.sql import functions as F
 
+from billmesh.history_table import HistoryTable
 from billmesh.operators.conform import conform_payments, quarantine_bad_payments
 from billmesh.operators.feed import dedupe_payment_feed
 from billmesh.plans import jobs, streams
 from billmesh.schemas import HISTORY_COLUMNS
 from billmesh.sources import landing, tables
-from billmesh.storage import VersionedTable, new_workspace
+from billmesh.storage import new_workspace
 from billmesh.streaming import feed_stream
 
 
@@ -37,7 +38,7 @@ def test_stream_ingest_equals_replay_across_restart(spark, sf0001):
     work = new_workspace(spark, "test_stream_restart")
     feed_rows = landing.with_update_date(tables.payment_feed(spark, sf0001))
     days = sorted(r.update_date for r in feed_rows.select("update_date").distinct().collect())
-    history = VersionedTable(spark, f"{work}/payment_history")
+    history = HistoryTable(spark, f"{work}/payment_history")
     history.publish(tables.payment_history(spark, sf0001))
     half = len(days) // 2
     for part in (days[:half], days[half:]):
@@ -57,7 +58,7 @@ def test_rows_that_land_late_are_merged(spark, sf0001):
 
     def ingest(name, parts):
         work = new_workspace(spark, name)
-        history = VersionedTable(spark, f"{work}/payment_history")
+        history = HistoryTable(spark, f"{work}/payment_history")
         history.publish(tables.payment_history(spark, sf0001))
         for n, part in enumerate(parts):
             part.drop("update_date").write.parquet(f"{work}/landing/update_date=2026-09-0{1 + n}")
@@ -78,3 +79,20 @@ def test_replay_versions_touch(spark, sf0001):
     assert current.where("c > 1").count() <= tables.payment_history(spark, sf0001).where("is_current").groupBy(
         "payment_id", "company_code"
     ).count().where("count > 1").count()
+
+
+def test_a_first_batch_of_invalid_rows_is_quarantined_only(spark, sf0001):
+    cols = [c for c in HISTORY_COLUMNS if c != "id"]
+    work = new_workspace(spark, "test_invalid_first")
+    history = HistoryTable(spark, f"{work}/payment_history")
+    history.publish(tables.payment_history(spark, sf0001))
+    rows_of = landing.with_update_date(tables.payment_feed(spark, sf0001)).where(F.dayofmonth("update_date") <= 2)
+    valid = rows_of.where(F.dayofmonth("update_date") == 2)
+    invalid = rows_of.where(F.dayofmonth("update_date") == 1).withColumn("status", F.lit(None).cast("string"))
+    landing.land_by_date(invalid.drop("update_date"), f"{work}/landing")
+    feed_stream.run_ingest_stream(spark, f"{work}/landing", history, f"{work}/stream")
+    assert rows(feed_stream.final_history(history), cols) == rows(tables.payment_history(spark, sf0001), cols)
+    assert spark.read.parquet(f"{work}/stream/quarantine").count() == invalid.count()
+    landing.land_by_date(valid.drop("update_date"), f"{work}/landing")
+    feed_stream.run_ingest_stream(spark, f"{work}/landing", history, f"{work}/stream")
+    assert feed_stream.final_history(history).where("start_date = timestamp_ntz'2026-09-03'").count() > 0
