@@ -151,6 +151,27 @@ def history_integrity_check(history: DataFrame) -> DataFrame:
     )
 
 
+def repaired_history(history: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Repair the keys that ``history_integrity_check`` lists: (their rows after it, the rows removed, all their rows before).
+
+    The current row with the latest start stays current, or the last row of all if
+    none is current. Rows that start no earlier leave the history, and so do all but
+    the greatest id among earlier ones that start together. The others end where
+    the next one starts.
+    """
+    listed = history.join(history_integrity_check(history).select(*PAYMENT_KEY), PAYMENT_KEY, "left_semi")
+    place = F.struct("start_date", "id")
+    key = Window.partitionBy(*PAYMENT_KEY)
+    last_to_start = F.col("id") == F.max("id").over(Window.partitionBy(*PAYMENT_KEY, "start_date"))
+    marked = (
+        listed.withColumn("_last", F.coalesce(F.max(F.when(F.col("is_current"), place)).over(key), F.max(place).over(key)))
+        .withColumn("_stays", (F.col("id") == F.col("_last.id")) | ((F.col("start_date") < F.col("_last.start_date")) & last_to_start))
+    )
+    end = F.lead("start_date").over(key.orderBy("start_date"))
+    repaired = marked.where("_stays").withColumn("end_date", end).withColumn("is_current", F.col("end_date").isNull())
+    return repaired.select(*HISTORY_COLUMNS), marked.where("NOT _stays").select(*HISTORY_COLUMNS), listed
+
+
 def client_activity_summary(history: DataFrame) -> DataFrame:
     """Per client over current history: payments, distinct codes, total and last payment."""
     return (

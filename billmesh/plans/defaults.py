@@ -26,6 +26,8 @@ VALIDATION_PAYMENTS = 5
 AS_OF_INSTANT = dt.datetime(2026, 6, 15)
 # Lower bound of the incremental scan.
 SCAN_BOUND = dt.date(2026, 9, 15)
+# Lower bound of the scan of saved API pages.
+PAGED_SCAN_BOUND = dt.date(2026, 9, 24)
 # Dates read back from the landing zone (the last has no partition).
 LANDED_DATES = [dt.date(2026, 9, 3), dt.date(2026, 9, 4), dt.date(2026, 10, 20)]
 # Ledger entries recorded by the upsert plan, and when.
@@ -37,5 +39,10 @@ RESUME_SERVICES = ["payments", "companies", "new_service"]
 REQUIRED_SERVICES = ["companies"]
 # Later payments of the hold-out evaluation: created on or after this instant.
 HOLDOUT_FROM = dt.datetime(2026, 9, 1)
+# Days on which the backtest builds a model, and how long it then looks ahead.
+BACKTEST_DAYS = [dt.date(2026, month, 1) for month in (5, 6, 7, 8)]
+BACKTEST_HORIZON_DAYS = 30
+# Training cutoff of the model whose lists are published after the daily run.
+PUBLISH_CUTOFF = dt.datetime(2026, 9, 1)
 # A correction is late when updated more than this many days after creation.
 LATE_AFTER_DAYS = 7

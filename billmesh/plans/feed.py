@@ -13,9 +13,9 @@ from billmesh.operators import feed as feed_ops
 from billmesh.operators import scd2
 from billmesh.operators.history import current_payments
 from billmesh.plans import sql_parts as q
-from billmesh.plans.defaults import LANDED_DATES, LATE_AFTER_DAYS, RUN_AS_OF, SCAN_BOUND
-from billmesh.schemas import HISTORY_COLUMNS
-from billmesh.sources import landing, tables
+from billmesh.plans.defaults import LANDED_DATES, LATE_AFTER_DAYS, PAGED_SCAN_BOUND, RUN_AS_OF, SCAN_BOUND
+from billmesh.schemas import FEED_COLUMNS, HISTORY_COLUMNS
+from billmesh.sources import landing, paged_api, tables
 from billmesh.storage import new_workspace
 
 
@@ -80,6 +80,12 @@ def incremental_payment_scan(spark: SparkSession, data_dir: str, bound: dt.date
     return landing.incremental_scan(tables.payment_feed(spark, data_dir), bound)
 
 
+def paged_payment_scan(spark: SparkSession, data_dir: str, bound: dt.date | None = PAGED_SCAN_BOUND) -> DataFrame:
+    """All records in the saved API answers to requests for updates since ``bound``, as received."""
+    answers = paged_api.latest_answers(tables.read_table(spark, data_dir, "payment_pages"), bound)
+    return paged_api.scan_pages(answers, FEED_COLUMNS)
+
+
 def land_payments_by_date(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Land the raw feed partitioned by update date; return the manifest of dates written."""
     root = root or new_workspace(spark, "landing") + "/payments"

@@ -6,10 +6,12 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
+from billmesh.history_table import HistoryTable
 from billmesh.operators import history as hist
 from billmesh.plans import sql_parts as q
 from billmesh.plans.defaults import AS_OF_INSTANT
 from billmesh.sources import tables
+from billmesh.storage import new_workspace
 
 
 def _history(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -31,6 +33,22 @@ def payment_change_log(spark: SparkSession, data_dir: str) -> DataFrame:
     return hist.payment_change_log(_history(spark, data_dir))
 
 
+def repair_stored_history(table: HistoryTable, quarantine: str) -> DataFrame:
+    """Repair the stored history in a new version; removed rows go to ``quarantine``, unchanged."""
+    repaired, removed, before = hist.repaired_history(table.read())
+    removed.write.parquet(quarantine)
+    table.change(repaired, before)
+    return table.read()
+
+
+def repair_payment_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The history after its faulty keys were given one current version and touching intervals."""
+    work = new_workspace(spark, "repair")
+    table = HistoryTable(spark, f"{work}/payment_history")
+    table.publish(_history(spark, data_dir))
+    return repair_stored_history(table, f"{work}/quarantine")
+
+
 def status_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Counts of normalised status pairs over consecutive versions."""
     return hist.status_transitions(_history(spark, data_dir))

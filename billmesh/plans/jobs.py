@@ -28,6 +28,7 @@ from billmesh.plans.defaults import (
     FIRST_LOOKBACK_DAYS,
     MODEL_CUTOFF,
     OVERLAP_DAYS,
+    PUBLISH_CUTOFF,
     REQUIRED_SERVICES,
     RUN_AS_OF,
     RUN_DAY,
@@ -35,6 +36,7 @@ from billmesh.plans.defaults import (
 from billmesh.functions.times import text_date
 from billmesh.schemas import COMPANY_DIMENSION, CONFORMED_PAYMENT, LEDGER_COLUMNS
 from billmesh.sources import landing, model_files, tables
+from billmesh.sources.paged_api import PageFetcher, read_paged_api
 from billmesh.storage import VersionedTable, child_names, is_complete, new_workspace, write_marker
 
 
@@ -307,12 +309,55 @@ def daily_recommendations_run(
     return spark.read.parquet(out)
 
 
-def api_payment_fetcher(spark: SparkSession, url: str, limit: int = 1000, partitions: int = 8):
-    """A fetch function for :func:`ingest_payments_job` reading the payments API page by page."""
-    from billmesh.sources.paged_api import read_paged_api
+def publish_lists(published: VersionedTable, lists: DataFrame, changes_path: str) -> DataFrame:
+    """Replace the published lists by ``lists`` (client_id, companies) and return what changed for whom.
+
+    The changes are written first; the published set is replaced in one step after
+    that. Publishing the same lists again gives no changes.
+    """
+    spark = lists.sparkSession
+    before = published.read_latest().select("client_id", F.col("companies").alias("old"), F.lit(True).alias("in_old"))
+    now = lists.select("client_id", "companies", F.lit(True).alias("in_new")).checkpoint()
+    action = F.when(F.col("in_old").isNull(), "added").when(F.col("in_new").isNull(), "removed").otherwise("changed")
+    changes = (
+        before.join(now, "client_id", "full")
+        .where("in_old IS NULL OR in_new IS NULL OR NOT old <=> companies")
+        .select("client_id", action.alias("action"), F.coalesce("companies", F.array().cast(now.schema["companies"].dataType)).alias("companies"))
+    )
+    changes.write.parquet(changes_path)
+    published.publish(now.select("client_id", "companies"))
+    return spark.read.parquet(changes_path)
+
+
+def publish_recommendation_changes(
+    spark: SparkSession, data_dir: str, run_day: dt.date = RUN_DAY, as_of: dt.datetime = RUN_AS_OF, cutoff: dt.datetime = PUBLISH_CUTOFF
+) -> DataFrame:
+    """Nightly publish: ingest, rebuild the model, and return the clients whose lists differ from those published."""
+    from billmesh.operators import recommend as rec
+    from billmesh.plans.recommend import model_from, recommend_all_clients
+
+    wh = seed_warehouse(spark, data_dir, "publish")
+    published = VersionedTable(spark, f"{wh.root}/recommendations")
+    published.publish(recommend_all_clients(spark, data_dir))
+    history = ingest_payments_job(spark, tables.payment_feed(spark, data_dir), wh, run_day, as_of)
+    dim = conform.conform_companies(tables.company_feed(spark, data_dir))
+    model_path = build_model_job(spark, history, dim, cutoff, wh)
+    m = model_from(history, dim, cutoff, model_files.load_index(spark, f"{model_path}/index"))
+    lists = rec.recommend_all_clients(m.profiles, m.paid, m.index, m.dimension, materialized=True)
+    return publish_lists(published, lists, f"{wh.root}/recommendation_changes/run_day={run_day}")
+
+
+def api_payment_fetcher(
+    spark: SparkSession, url: str, limit: int = 1000, partitions: int = 8, fetch_since: Callable[[str], PageFetcher] | None = None
+) -> Callable[[dt.date], DataFrame]:
+    """A fetch function for :func:`ingest_payments_job` reading the payments API page by page.
+
+    ``fetch_since`` gives, for a bound, what takes the place of requests to ``url``.
+    """
 
     def fetch(bound: dt.date) -> DataFrame:
-        return read_paged_api(spark, url, "payments", bound.isoformat(), limit, partitions)
+        since = bound.isoformat()
+        return read_paged_api(spark, url, "payments", since, limit, partitions, fetch_since and fetch_since(since))
 
     return fetch
 
@@ -321,8 +366,6 @@ def refresh_companies_from_api(
     spark: SparkSession, url: str, wh: Warehouse, run_day: dt.date, at: dt.datetime, partitions: int = 8
 ) -> DataFrame:
     """Weekly job reading the full company snapshot from the companies API."""
-    from billmesh.sources.paged_api import read_paged_api
-
     return refresh_companies_job(spark, read_paged_api(spark, url, "companies", partitions=partitions), wh, run_day, at)
 
 

@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import datetime as dt
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,7 +18,11 @@ from pyspark.sql import functions as F
 from billmesh.operators import features as feat
 from billmesh.operators import recommend as rec
 from billmesh.operators import similarity as sim
+from billmesh.operators.history import current_payments, payments_as_of
 from billmesh.plans.defaults import (
+    BACKTEST_DAYS,
+    BACKTEST_HORIZON_DAYS,
+    DAILY_TRAINING_DAYS,
     DEFAULT_K,
     HOLDOUT_FROM,
     MODEL_CUTOFF,
@@ -27,7 +32,7 @@ from billmesh.plans.defaults import (
 from billmesh.plans import sql_parts as q
 from billmesh.plans.model import dimension, training_payments
 from billmesh.sources import tables
-from billmesh.storage import checkpoint_root
+from billmesh.storage import checkpoint_root, new_workspace
 
 
 @dataclass
@@ -229,6 +234,68 @@ def holdout_hit_rate(
     return hit_rate(recs, m.profiles, m.paid, later, max_k)
 
 
+def learn_client_preferences(spark: SparkSession, data_dir: str, k: int = DEFAULT_K, seed: int = 7) -> DataFrame:
+    """The k companies that each client is most likely to pay next, learned from all payment counts.
+
+    The model is saved next to a report that compares the lists with popular companies.
+    """
+    from billmesh.operators import evaluation, preferences
+    from billmesh.operators.conform import conform_payments
+    from billmesh.operators.feed import dedupe_payment_feed
+
+    work = new_workspace(spark, "preferences")
+    dim = dimension(spark, data_dir)
+    history = current_payments(tables.payment_history(spark, data_dir))
+    payments = history.select("external_client_id", "company_code").join(dim.select("company_code", "company_id"), "company_code")
+    counts = feat.interaction_counts(payments).checkpoint()
+    clients = preferences.numbered(counts, "external_client_id", "client")
+    companies = preferences.numbered(counts, "company_id", "company")
+    model = preferences.learn_preferences(counts, clients, companies, seed)
+    model.save(f"{work}/model")
+    preferences.preferred_companies(model, counts, clients, companies, k).write.parquet(f"{work}/lists")
+    lists = spark.read.parquet(f"{work}/lists")
+
+    later = (
+        dedupe_payment_feed(conform_payments(tables.payment_feed(spark, data_dir)))
+        .where(F.col("created_at") >= F.lit(HOLDOUT_FROM).cast("timestamp_ntz"))
+        .join(dim.select("company_code", "company_id").join(companies, "company_id", "left_semi"), "company_code")
+    )
+    report = evaluation.compare_with_popular(lists, clients, counts, later, evaluation.company_popularity(counts), k)
+    report.write.json(f"{work}/report")
+    return lists
+
+
+def backtest_on(history: DataFrame, dim: DataFrame, run_day: dt.date, training_days: int, horizon_days: int, k: int) -> DataFrame:
+    """How a model built on ``run_day``, from what the history held then, did in the days after it."""
+    from billmesh.operators import evaluation
+
+    start = dt.datetime.combine(run_day, dt.time())
+    known = payments_as_of(history, start).withColumn("is_current", F.lit(True)).checkpoint()
+    cutoff = start - dt.timedelta(days=training_days)
+    training = feat.training_payments(known, dim, cutoff)
+    m = model_from(known, dim, cutoff, feat.build_index(training))
+    lists = sim.recommend_new_companies(m.profiles, m.index, m.paid, k, materialized=True)
+    created = F.col("created_at")
+    ahead = (created >= F.lit(start).cast("timestamp_ntz")) & (created < F.lit(start + dt.timedelta(days=horizon_days)).cast("timestamp_ntz"))
+    later = current_payments(history).where(ahead & F.col("external_client_id").isNotNull()).join(dim, "company_code")
+    result = evaluation.compare_with_popular(lists, m.profiles, m.paid, later, evaluation.company_popularity(training), k)
+    return result.select(F.lit(run_day).alias("run_day"), "*")
+
+
+def point_in_time_backtest(
+    spark: SparkSession,
+    data_dir: str,
+    run_days: list[dt.date] = BACKTEST_DAYS,
+    training_days: int = DAILY_TRAINING_DAYS,
+    horizon_days: int = BACKTEST_HORIZON_DAYS,
+    k: int = DEFAULT_K,
+) -> DataFrame:
+    """Per past run day: hit rates of the model as it would have been, and of popular companies."""
+    history, dim = tables.payment_history(spark, data_dir), dimension(spark, data_dir)
+    results = [backtest_on(history, dim, day, training_days, horizon_days, k) for day in run_days]
+    return reduce(DataFrame.unionByName, results)
+
+
 PAID_COMPANIES_SQL = f"SELECT * FROM {q.paid()}"
 
 CLIENT_HISTORY_SQL = f"""

@@ -99,6 +99,19 @@ LOAD_LEDGER = T.StructType(
 
 LEDGER_COLUMNS = [f.name for f in LOAD_LEDGER.fields]
 
+# Saved answers of the payments API, one row per page requested.
+PAYMENT_PAGES = T.StructType(
+    [
+        T.StructField("page_id", T.LongType()),
+        T.StructField("source", T.StringType()),
+        T.StructField("updated_from", T.DateType()),
+        T.StructField("page_limit", T.IntegerType()),
+        T.StructField("page_offset", T.LongType()),
+        T.StructField("fetched_at", T.TimestampNTZType()),
+        T.StructField("body", T.StringType()),
+    ]
+)
+
 RECOMMENDATION_REQUESTS = T.StructType(
     [
         T.StructField("request_id", T.LongType()),
@@ -145,6 +158,7 @@ VECTOR_INDEX = T.StructType(
 TABLE_SCHEMAS = {
     "payment_feed": PAYMENT_FEED,
     "payment_history": PAYMENT_HISTORY,
+    "payment_pages": PAYMENT_PAGES,
     "company_feed": COMPANY_FEED,
     "load_ledger": LOAD_LEDGER,
     "recommendation_requests": RECOMMENDATION_REQUESTS,
