@@ -19,11 +19,13 @@ from billmesh.operators.ranking import global_row_number
 from billmesh.operators.similarity import top_k_cosine
 from billmesh.storage import checkpoint_root
 
-RANK = 24
+# Clients pay few companies each, so the vectors are short and held back strongly:
+# with less of that, they learn single payments by heart and do worse than popularity.
+RANK = 8
 ITERATIONS = 10
+REGULARISATION = 1.0
 #: How much a further payment adds to the certainty that a client wants a company.
-CONFIDENCE = 4.0
-REGULARISATION = 0.1
+CONFIDENCE = 0.1
 
 
 def numbered(counts: DataFrame, column: str, name: str) -> DataFrame:
