@@ -102,7 +102,6 @@ class LandedUpdates:
             return
         next_id = self.history.read().agg(F.max("id")).first()[0] or 0
         fresh = F.lit(next_id + 1) + F.monotonically_increasing_id()
-        written = changes.where("now IS NOT NULL").select(
-            F.coalesce("now.id", "old.id", fresh).alias("id"), *[F.col(f"now.{c}").alias(c) for c in values])
-        self.history.change(written, changes.where("old IS NOT NULL").select("old.id", "old.is_current"))
+        values = [F.col(f"now.{c}").alias(c) for c in values]
+        self.history.change(changes.select(F.coalesce("now.id", "old.id", fresh).alias("id"), *values, F.col("old.is_current").alias("replaces")))
         self.history.fold()

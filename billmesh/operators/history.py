@@ -151,8 +151,8 @@ def history_integrity_check(history: DataFrame) -> DataFrame:
     )
 
 
-def repaired_history(history: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
-    """Repair the keys that ``history_integrity_check`` lists: (their rows after it, the rows removed, all their rows before).
+def repaired_history(history: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Repair the keys that ``history_integrity_check`` lists: (their rows after it, with ``was_current``; the rows removed).
 
     The current row with the latest start stays current, or the last row of all if
     none is current. Rows that start no earlier leave the history, and so do all but
@@ -168,8 +168,9 @@ def repaired_history(history: DataFrame) -> tuple[DataFrame, DataFrame, DataFram
         .withColumn("_stays", (F.col("id") == F.col("_last.id")) | ((F.col("start_date") < F.col("_last.start_date")) & last_to_start))
     )
     end = F.lead("start_date").over(key.orderBy("start_date"))
+    marked = marked.withColumn("was_current", F.col("is_current"))
     repaired = marked.where("_stays").withColumn("end_date", end).withColumn("is_current", F.col("end_date").isNull())
-    return repaired.select(*HISTORY_COLUMNS), marked.where("NOT _stays").select(*HISTORY_COLUMNS), listed
+    return repaired.select(*HISTORY_COLUMNS, "was_current"), marked.where("NOT _stays").select(*HISTORY_COLUMNS)
 
 
 def client_activity_summary(history: DataFrame) -> DataFrame:

@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from billmesh.history_table import HistoryTable
 from billmesh.operators import history as hist
@@ -35,9 +36,10 @@ def payment_change_log(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def repair_stored_history(table: HistoryTable, quarantine: str) -> DataFrame:
     """Repair the stored history in a new version; removed rows go to ``quarantine``, unchanged."""
-    repaired, removed, before = hist.repaired_history(table.read())
+    repaired, removed = hist.repaired_history(table.read())
     removed.write.parquet(quarantine)
-    table.change(repaired, before)
+    gone = removed.withColumns({"replaces": F.col("is_current"), "is_current": F.lit(None).cast("boolean")})
+    table.change(repaired.withColumnRenamed("was_current", "replaces").unionByName(gone))
     return table.read()
 
 

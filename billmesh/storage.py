@@ -81,11 +81,9 @@ class VersionedTable:
         self.root = root.rstrip("/")
 
     def versions(self) -> list[int]:
-        out = []
-        for name in child_names(self.spark, self.root):
-            if name.startswith(_VERSION_PREFIX) and is_complete(self.spark, f"{self.root}/{name}"):
-                out.append(int(name[len(_VERSION_PREFIX):]))
-        return sorted(out)
+        fs, complete = _fs(self.spark, f"{self.root}/{_VERSION_PREFIX}*/_SUCCESS")
+        names = [str(s.getPath().getParent().getName()) for s in fs.globStatus(complete) or []]
+        return sorted(int(name[len(_VERSION_PREFIX):]) for name in names)
 
     def path_of(self, version: int) -> str:
         return f"{self.root}/{_VERSION_PREFIX}{version:08d}"

@@ -62,7 +62,7 @@ def test_merging_again_writes_nothing_and_folding_keeps_the_content(spark):
     before, versions = rows(table.read()), table.versions()
     scd2.merge_into(table, small_batch(spark), AS_OF)
     assert table.versions() == versions and rows(table.read()) == before
-    assert table.fold(at=0.0) and not table.fold(at=0.0)
+    assert table.fold(most=1) and not table.fold(most=1)
     assert rows(table.read()) == before
     closed = {r.part[:8] for r in table.read(with_part=True).where("NOT is_current").collect()}
     assert closed == {"00000001", "00000002"}
