@@ -158,10 +158,12 @@ def dedup_lines(docs: DataFrame, min_words: int = 50) -> DataFrame:
         F.col("doc_id").cast("long").alias("doc_id"), F.xxhash64("text").alias("text_hash"),
         F.col("text").cast("string").alias("text"),
     )
-    removed = repeated_lines(own, min_words).withColumnsRenamed({"doc_id": "_doc_id", "text_hash": "_text_hash"})
-    joined = docs.select(*columns).join(
-        removed, (F.col("doc_id") == F.col("_doc_id")) & (F.xxhash64("text") == F.col("_text_hash")), "left"
-    ).select(*columns, "removed")
+    removed = repeated_lines(own, min_words)
+    # Under other names, so that no column can clash with those added here.
+    names = {c: "text" if c == "text" else f"column{i}" for i, c in enumerate(columns)}
+    stored = docs.select(*[F.col(c).alias(name) for c, name in names.items()])
+    same = (F.col(names["doc_id"]) == F.col("doc_id")) & (F.xxhash64("text") == F.col("text_hash"))
+    joined = stored.join(removed, same, "left").select(*names.values(), "removed")
     return joined.mapInArrow(_without, joined.schema).select(
-        *columns, F.coalesce(F.size("removed"), F.lit(0)).alias("removed_lines")
+        *[F.col(name).alias(c) for c, name in names.items()], F.coalesce(F.size("removed"), F.lit(0)).alias("removed_lines")
     )

@@ -127,9 +127,11 @@ def pack(pieces: DataFrame, capacity: int, partition_pieces: int = PARTITION_PIE
     Repeated rows are packed as often as they occur; no rows give no sequences.
     """
     checkpoint_root(pieces.sparkSession)
-    columns = [c for c in pieces.columns if c not in ("sequence_id", "offset")]
+    # Under other names, so that no column can clash with those added here.
+    columns = {f"column{i}": c for i, c in enumerate(pieces.columns) if c not in ("sequence_id", "offset")}
+    stored = [F.col(c).alias(name) for name, c in columns.items()]
     # Numbered, not hashed, so that equal rows spread over the partitions; the checkpoint keeps the numbers.
-    pieces = pieces.select(*columns, F.monotonically_increasing_id().alias("_key")).checkpoint()
+    pieces = pieces.select(*stored, "length", F.monotonically_increasing_id().alias("_key")).checkpoint()
     schema = T.StructType([*pieces.schema.fields, T.StructField("_part", T.LongType()),
                            T.StructField("sequence_id", T.LongType()), T.StructField("offset", T.LongType()),
                            T.StructField("_loose", T.BooleanType())])
@@ -152,7 +154,7 @@ def pack(pieces: DataFrame, capacity: int, partition_pieces: int = PARTITION_PIE
         again = deal(loose, round_no)
         if sequences(again) >= sequences(loose):
             settled.append(packed)
-            return reduce(DataFrame.unionByName, settled).select(*columns, "sequence_id", "offset")
+            return reduce(DataFrame.unionByName, settled).select(*[F.col(name).alias(c) for name, c in columns.items()], "sequence_id", "offset")
         settled.append(packed.where("NOT _loose"))
         packed = again
 

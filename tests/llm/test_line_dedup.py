@@ -39,3 +39,12 @@ def test_empty_table_and_repeated_rows(spark):
     docs = spark.createDataFrame([(1, "one two\nthree"), (1, "one two\nthree")], "doc_id long, text string")
     assert [r.text for r in dedup_lines(docs, 2).collect()] == ["one two\nthree"] * 2
     assert dedup_lines(docs.limit(0), 2).count() == 0
+
+
+def test_columns_of_any_name_stay(spark):
+    names = ["removed", "doc_id", "_doc_id", "text_hash", "text", "column0"]
+    docs = spark.createDataFrame([("x", i, 5, "y", "one two\nthree", True) for i in (1, 2)], names)
+    out = dedup_lines(docs, 2)
+    assert out.columns == [*names, "removed_lines"]
+    assert sorted(map(tuple, out.collect())) == [
+        ("x", 1, 5, "y", "one two\nthree", True, 0), ("x", 2, 5, "y", "", True, 2)]

@@ -57,3 +57,11 @@ def test_the_bound_never_exceeds_a_packing():
         sequence, _ = best_fit(lengths, capacity)
         assert fewest_sequences(lengths, capacity) <= len(set(sequence.tolist()))
     assert fewest_sequences(np.array([6, 6, 6]), 10) == 3  # no two fit together, though the sum needs only two
+
+
+def test_columns_of_any_name_stay(spark):
+    names = ["_key", "_part", "_loose", "column1", "sequence_id"]
+    pieces = spark.createDataFrame([(7, 1, "a", True, 2, 3), (8, 1, "b", None, 2, 3)], ["length", *names])
+    packed = pack(pieces, 10)
+    assert packed.columns == ["length", *names[:4], "sequence_id", "offset"]
+    assert sorted(tuple(r)[:5] for r in packed.collect()) == [(7, 1, "a", True, 2), (8, 1, "b", None, 2)]
