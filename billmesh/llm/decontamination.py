@@ -27,9 +27,10 @@ MIN_SHARE = 0.5
 _BROADCAST_ROWS = 1_000_000
 
 _LETTER = r"[\p{L}\p{M}]"
-_NUMBER = r"\p{N}+(?:[.,:]\p{N}+)*"
-_CAPITALISED = r"\p{Lu}[\p{Ll}\p{M}]+"
-_NAME = rf"(?<!{_LETTER}){_CAPITALISED}(?:\s{{1,2}}{_CAPITALISED})*(?!{_LETTER})"
+# Repeated groups give nothing back (*+): otherwise a run of thousands of parts would use up the task's stack.
+_NUMBER = r"\p{N}++(?:[.,:]\p{N}++)*+"
+_CAPITALISED = rf"\p{{Lu}}[\p{{Ll}}\p{{M}}]++(?!{_LETTER})"
+_NAME = rf"(?<!{_LETTER}){_CAPITALISED}(?:\s{{1,2}}{_CAPITALISED})*+"
 _UNITS = "%|mm|cm|km|kg|mg|ml|lb|lbs|oz|ft|mph|kmh|usd|eur|m|g|l|s|h|" \
     "meters?|metres?|miles?|grams?|kilograms?|liters?|litres?|seconds?|minutes?|hours?|days?|dollars?|euros?|cents?"
 _UNIT = rf"(?<=\p{{N}}\s|\p{{N}})(?i:{_UNITS})(?!{_LETTER})"

@@ -66,3 +66,8 @@ def test_questions_without_windows_are_found_word_for_word(spark):
         "Add 1, 2, 3, 4, 5, 6, 7, 8 and 10.", "Who", "", "Who is Ada Lovelace? Who is Ada Lovelace?",
     ]
     assert found(spark, texts, questions) == {(0, 0): True, (2, 1): True, (6, 3): True}
+
+
+def test_very_long_runs_of_names_and_number_parts(spark):
+    texts = ["Anna " * 100_000 + "sat down. " + QUESTION, "1." * 100_000 + "1 is a number. " + QUESTION, "Mary McDonald"]
+    assert found(spark, texts, [QUESTION]) == {(0, 0): True, (1, 0): True}
