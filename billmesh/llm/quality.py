@@ -23,7 +23,7 @@ from billmesh.storage import checkpoint_root
 
 #: Labelled documents of each class that the model is fitted on at most.
 SAMPLE_PER_CLASS = 2_500
-#: Lines of a sampled document that the fit uses at most, taken evenly; scoring uses all lines.
+#: The fit cuts documents into stretches of so many lines, so that a long one doesn't lengthen all others.
 _TRAINING_LINES = 200
 #: Chain positions held at once while scoring.
 _CELLS = 400_000
@@ -184,7 +184,7 @@ def _sampled_features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBa
         rows = []
         for text in batch["text"]:
             features, _ = line_features(text.as_py() or "")
-            rows.append(features[:: -(-len(features) // _TRAINING_LINES)].astype(np.float32).tobytes())
+            rows.append(features.astype(np.float32).tobytes())
         yield pa.RecordBatch.from_arrays([batch["label"], pa.array(rows, pa.binary())], names=["label", "features"])
 
 
@@ -200,7 +200,8 @@ def fit_quality(docs: DataFrame, labels: DataFrame, per_class: int = SAMPLE_PER_
     if not 0 < y.sum() < len(y):
         return QualityModel(np.zeros(3 * _FEATURES + 1), np.zeros((2, 2)), np.zeros(2))
     documents = [np.frombuffer(r.features, np.float32).reshape(-1, _FEATURES).astype(float) for r in rows]
-    model = QualityModel(*fit_chain(documents, y), np.zeros(2))
+    stretches = [[d[i : i + _TRAINING_LINES] for i in range(0, len(d), _TRAINING_LINES)] for d in documents]
+    model = QualityModel(*fit_chain([s for some in stretches for s in some], np.repeat(y, [len(some) for some in stretches])), np.zeros(2))
     shares = _apply(sample, "label", model.good_shares).collect()
     model.calibration = fit_logistic(
         np.array([[r.value] for r in shares]), np.array([r.label for r in shares], float), penalty=0.1

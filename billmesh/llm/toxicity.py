@@ -27,8 +27,6 @@ INSULTS = ("idiot", "moron", "loser", "scum", "stupid", "imbecile", "worthless",
 REPORTING = {"said", "says", "called", "quoted", "quote", "word", "term", "dijo", "dit", "sagte", "wort", "mot"}
 #: Labelled documents of each class that the model is fitted on at most.
 SAMPLE_PER_CLASS = 6_000
-#: Learned terms at most.
-MAX_TERMS = 2_000
 _WORD = re.compile(r"[^\W\d_]+")
 _QUOTES = re.compile("[\"“”„«»‘’]")
 _WINDOW = 60  # characters on either side of a hit
@@ -155,14 +153,14 @@ def _learn_terms(sample: DataFrame, known: tuple[str, ...]) -> list[str]:
     strong = (
         counts.where((F.col("t") > max(2, toxic / 100)) & (F.col("t") / toxic > 50 * F.col("c") / clean))
         .withColumn("evidence", evidence * F.when(F.endswith("term", F.lit("*")), 1.0).otherwise(1.1))
-        .where("evidence > 20").orderBy(F.desc("evidence"), "term").limit(MAX_TERMS * 10).collect()
+        .where("evidence > 20").orderBy(F.desc("evidence"), "term").collect()
     )
     chosen: list[str] = []
     for row in strong:
         stem = row.term.rstrip("*")
         covered = any(row.term == c or c.endswith("*") and stem.startswith(c[:-1]) for c in (*known, *chosen))
         wider = row.term.endswith("*") and any(c.startswith(stem) for c in (*known, *chosen))
-        if not covered and not wider and len(chosen) < MAX_TERMS:
+        if not covered and not wider:
             chosen.append(row.term)
     return chosen
 
