@@ -26,8 +26,9 @@ from pyspark.sql import functions as F
 
 from billmesh.llm.tokenizing import SPLIT_PATTERN
 
-#: States, and split words, remembered in one Python worker; either memory starts anew beyond it.
-MEMORY_STATES = 200_000
+#: States, pairs of neighbours and split words remembered in one Python worker; each memory starts anew beyond it.
+MEMORY_STATES = 100_000
+MEMORY_PAIRS = 300_000
 MEMORY_WORDS = 800_000
 #: Longer words are not remembered.
 _WORD_LETTERS = 64
@@ -134,6 +135,7 @@ class MergeTransducer:
         """The ids of ``word``, as unsigned 32-bit numbers."""
         if len(self.states) > MEMORY_STATES:
             self._forget()
+        if len(self.apart) > MEMORY_PAIRS:
             self.apart.clear()
         state, ids = self.start, array("I")
         for byte in word:
@@ -180,16 +182,25 @@ class ByteCodec:
         self.ranks = {base64.b64decode(token): int(rank) for token, rank in pairs}
         self.tokens = {rank: token for token, rank in self.ranks.items()}
         self.split = regex.compile(SPLIT_PATTERN)
-        self.words = _Remembered(lambda word: self.transducer.encode(word.encode()).tobytes())
-        self.after_space = _Remembered(lambda words: self._encode_words(" " + words))
+        self.words = _Remembered(self._encode_word)
+        self.after_space = _Remembered(self._encode_after_space)
 
     @cached_property
     def transducer(self) -> MergeTransducer:
         return MergeTransducer(self.ranks)
 
+    def _encode_word(self, word: str) -> bytes:
+        return self.transducer.encode(word.encode()).tobytes()
+
     def _encode_words(self, text: str) -> bytes:
         return b"".join(map(self.words.__getitem__, self.split.findall(text)))
 
+    def _encode_after_space(self, text: str) -> bytes:
+        first, *others = self.split.findall(" " + text)
+        # A word is remembered without its space, whether or not more follows it.
+        begin = self.after_space[first[1:]] if others and len(first) > 1 else self._encode_word(first)
+        return begin + b"".join(map(self.words.__getitem__, others))
+
     def encode(self, text: str) -> bytes:
         """The ids of ``text`` as little-endian unsigned 32-bit numbers.
 

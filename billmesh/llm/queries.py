@@ -22,6 +22,7 @@ from billmesh.llm import (
     toxicity,
 )
 from billmesh.sources.tables import read_table
+from billmesh.storage import new_workspace
 
 CONTEXT_TOKENS = 2048
 
@@ -121,8 +122,10 @@ def filter_effects(spark: SparkSession, data_dir: str) -> DataFrame:
 def document_round_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     """Digests of every document's byte-level token ids, and of the text decoded from them."""
     ranks = tokenizer_path("byte_bpe_multi_50k.tiktoken")
-    encoded = merge_transducer.encode_texts(read_table(spark, data_dir, "documents"), ranks)
-    return merge_transducer.decode_ids(encoded, ranks).select(
+    path = new_workspace(spark, "token_ids")
+    merge_transducer.encode_texts(read_table(spark, data_dir, "documents"), ranks).write.parquet(path)
+    # From storage, so that an executor doesn't need workers for both directions at once.
+    return merge_transducer.decode_ids(spark.read.parquet(path), ranks).select(
         "doc_id",
         (F.octet_length("ids") / 4).cast("long").alias("n_tokens"),
         F.sha2("ids", 256).alias("ids_sha256"),
