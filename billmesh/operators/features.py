@@ -7,10 +7,11 @@ dense co-occurrence vector with one slot per company of the training window.
 Scale notes:
 - Aggregates run partial-then-final, so a company with a third of all rows
   is combined map-side before any shuffle.
-- Gaps need the previous payment of the same company (or client). Instead of
-  a window over the whole group (one task per group), rows are windowed per
-  (group, hour) and the first row of each hour takes the last payment of the
-  group's previous non-empty hour from a small per-hour summary.
+- Gaps need the previous payment of the same company. The rows are cut into
+  ordered ranges, however many belong to one company or one instant, and each
+  range is told the last payment of the range before it.
+- Mean gaps need no single payments: payments of one instant lie zero days
+  apart, so they are counted first and only distinct instants are ordered.
 - Co-occurrence joins interaction counts on the client. A client that paid
   many companies is split into chunks of ``chunk_size`` companies on one side
   of the join, so no task pairs more than ``chunk_size`` x degree rows, and
@@ -26,6 +27,7 @@ from pyspark.sql import functions as F
 
 from billmesh.functions.times import whole_days
 from billmesh.operators.history import training_window
+from billmesh.operators.ranking import in_ranges
 from billmesh.storage import checkpoint_root
 
 PAYMENT_ORDER = ["payment_at", "payment_id", "company_code"]
@@ -57,22 +59,54 @@ def training_payments(history: DataFrame, dimension: DataFrame, cutoff: dt.datet
 def gaps_within(rows: DataFrame, group: str) -> DataFrame:
     """``rows`` plus ``days_since_last_payment``: whole days since the previous row of ``group``.
 
-    Rows are ordered by payment_at, payment_id, company_code. The window runs
-    per (group, hour); the first row of an hour takes the last payment of the
-    group's previous non-empty hour from a small per-hour summary, so a group
-    holding a third of all rows is still spread over many tasks.
+    Rows are ordered by payment_at, payment_id, company_code and looked up
+    within ranges of that order. A group that goes on from one range into the
+    next hands over its last payment: one row for each range at most, so these
+    are broadcast.
     """
-    hourly = rows.withColumn("_hour", F.date_trunc("hour", "payment_at"))
-    in_hour = Window.partitionBy(group, "_hour").orderBy(*PAYMENT_ORDER)
-    with_prev = hourly.withColumn("_prev", F.lag("payment_at").over(in_hour))
-    hours = hourly.groupBy(group, "_hour").agg(F.max("payment_at").alias("_last"))
-    by_hour = Window.partitionBy(group).orderBy("_hour")
-    prev_hour_last = hours.select(group, "_hour", F.lag("_last").over(by_hour).alias("_prev_hour_last"))
-    previous = F.coalesce(F.col("_prev"), F.col("_prev_hour_last"))
+    ranged = in_ranges(rows, [F.col(c) for c in [group, *PAYMENT_ORDER]])
+    ends = ranged.groupBy(group, "_part").agg(F.max("payment_at").alias("_last"))
+    carried = ends.select(
+        group, "_part", F.lag("_last").over(Window.partitionBy(group).orderBy("_part")).alias("_carried")
+    ).where("_carried IS NOT NULL")
+    previous = F.lag("payment_at").over(Window.partitionBy("_part", group).orderBy(*PAYMENT_ORDER))
     return (
-        with_prev.join(prev_hour_last, [group, "_hour"], "left")
-        .withColumn("days_since_last_payment", whole_days(previous, F.col("payment_at")).cast("bigint"))
-        .drop("_hour", "_prev", "_prev_hour_last")
+        ranged.withColumn("_previous", previous)
+        .join(F.broadcast(carried), [group, "_part"], "left")
+        .withColumn(
+            "days_since_last_payment",
+            whole_days(F.coalesce("_previous", "_carried"), F.col("payment_at")).cast("bigint"),
+        )
+        .drop("_part", "_previous", "_carried")
+    )
+
+
+def payment_frequency(rows: DataFrame, group: str) -> DataFrame:
+    """Per ``group``: payments, mean whole-day gap between consecutive ones (0.0 with one), first and last time.
+
+    Distinct instants are ordered within each hour; the first of an hour takes
+    the last one of the group's previous hour from a summary.
+    """
+    instants = (
+        rows.groupBy(group, "payment_at").agg(F.count(F.lit(1)).alias("_n"))
+        .withColumn("_hour", F.date_trunc("hour", "payment_at"))
+    )
+    hours = instants.groupBy(group, "_hour").agg(F.max("payment_at").alias("_last"))
+    earlier = hours.select(
+        group, "_hour", F.lag("_last").over(Window.partitionBy(group).orderBy("_hour")).alias("_earlier")
+    )
+    previous = F.lag("payment_at").over(Window.partitionBy(group, "_hour").orderBy("payment_at"))
+    gaps = (
+        instants.withColumn("_previous", previous)
+        .join(earlier, [group, "_hour"])
+        .withColumn("_days", whole_days(F.coalesce("_previous", "_earlier"), F.col("payment_at")))
+    )
+    mean = F.try_divide(F.sum("_days").cast("double"), F.sum("_n") - 1)
+    return gaps.groupBy(group).agg(
+        F.sum("_n").alias("payments"),
+        F.coalesce(mean, F.lit(0.0)).alias("average_frequency"),
+        F.min("payment_at").alias("first_payment_at"),
+        F.max("payment_at").alias("last_payment_at"),
     )
 
 
@@ -90,13 +124,7 @@ def client_payment_frequency(history: DataFrame) -> DataFrame:
     rows = history.where(
         F.col("is_current") & F.col("external_client_id").isNotNull() & F.col("payment_at").isNotNull()
     ).select("external_client_id", "payment_id", "company_code", "payment_at")
-    gaps = gaps_within(rows, "external_client_id")
-    return gaps.groupBy("external_client_id").agg(
-        F.count(F.lit(1)).alias("payments"),
-        F.coalesce(F.avg("days_since_last_payment").cast("double"), F.lit(0.0)).alias("average_frequency"),
-        F.min("payment_at").alias("first_payment_at"),
-        F.max("payment_at").alias("last_payment_at"),
-    )
+    return payment_frequency(rows, "external_client_id")
 
 
 def average_amount(training: DataFrame) -> DataFrame:
@@ -106,11 +134,9 @@ def average_amount(training: DataFrame) -> DataFrame:
     )
 
 
-def average_frequency(gaps: DataFrame) -> DataFrame:
-    """Mean of the non-null gaps per company; 0.0 for a company with a single payment."""
-    return gaps.groupBy("company_id").agg(
-        F.coalesce(F.avg("days_since_last_payment").cast("double"), F.lit(0.0)).alias("average_frequency")
-    )
+def average_frequency(training: DataFrame) -> DataFrame:
+    """Mean whole-day gap between a company's consecutive payments; 0.0 for a single one."""
+    return payment_frequency(training, "company_id").select("company_id", "average_frequency")
 
 
 def _first_non_null(col: str):
@@ -215,7 +241,7 @@ def company_features(training: DataFrame, chunk_size: int = 256) -> DataFrame:
         _first_non_null("category_id").alias("category_id"),
         _first_non_null("is_top_biller").alias("is_top_biller"),
     )
-    frequency = average_frequency(payment_gaps(training))
+    frequency = average_frequency(training)
     vectors = co_occurrence_vectors(training, co_occurrence(interactions, chunk_size))
     return (
         amounts_and_attrs.join(frequency, "company_id", "left")

@@ -12,16 +12,18 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from billmesh.storage import checkpoint_root
+
+
+def in_ranges(df: DataFrame, order: list[Column]) -> DataFrame:
+    """``df`` with ``_part``, the number of the range of ``order`` that a row lies in; stored once."""
+    checkpoint_root(df.sparkSession)
+    return df.repartitionByRange(*order).withColumn("_part", F.spark_partition_id()).checkpoint(eager=True)
+
 
 def global_row_number(df: DataFrame, order: list[Column], name: str = "row_number") -> DataFrame:
     """``df`` with a 1-based position in ``order`` across the whole DataFrame."""
-    parts = max(1, df.sparkSession.sparkContext.defaultParallelism)
-    ranged = (
-        df.repartitionByRange(parts, *order)
-        .sortWithinPartitions(*order)
-        .withColumn("_part", F.spark_partition_id())
-        .checkpoint(eager=True)
-    )
+    ranged = in_ranges(df, order)
     sizes = ranged.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))
     offsets = sizes.select(
         "_part",

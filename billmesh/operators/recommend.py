@@ -14,9 +14,12 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from billmesh.operators.history import current_payments
-from billmesh.operators.similarity import nearest_companies
+from billmesh.operators.ranking import global_row_number
+from billmesh.operators.similarity import mean_vectors, nearest_companies
 
 DEFAULT_K = 5
+#: Rows of a top list that one task ranks at most.
+_ONE_TASK_ROWS = 10_000
 
 
 def client_history(requests: DataFrame, history: DataFrame, dimension: DataFrame) -> DataFrame:
@@ -58,25 +61,12 @@ def paid_companies(history: DataFrame, dimension: DataFrame) -> DataFrame:
 def client_profiles(paid: DataFrame, index: DataFrame) -> DataFrame:
     """Unweighted element-wise mean of the embeddings of each client's indexed companies.
 
-    Each client's embeddings (one per distinct indexed company, so at most
-    the catalogue size) are summed element by element in company-id order,
-    which makes the floating-point result independent of partitioning, then
-    divided by their count. Unindexed companies are skipped.
+    Unindexed companies are skipped, and a client without an indexed one has no profile.
     """
-    vectors = paid.select("external_client_id", "company_id").distinct().join(
-        index.select("company_id", "embedding"), "company_id"
+    members = paid.select(F.col("external_client_id").alias("query_id"), "company_id")
+    return mean_vectors(members, index).select(
+        F.col("query_id").alias("external_client_id"), F.col("vector").alias("profile")
     )
-    grouped = vectors.groupBy("external_client_id").agg(
-        F.array_sort(F.collect_list(F.struct("company_id", "embedding"))).alias("_e")
-    )
-    width = F.size(F.col("_e")[0]["embedding"])
-    total = F.aggregate(
-        "_e",
-        F.array_repeat(F.lit(0.0), width),
-        lambda acc, e: F.zip_with(acc, e["embedding"], lambda a, b: a + b),
-    )
-    count = F.size("_e")
-    return grouped.select("external_client_id", F.transform(total, lambda x: x / count).alias("profile"))
 
 
 def paid_plus_recommended(
@@ -211,8 +201,8 @@ def recommendation_documents(lists: DataFrame) -> DataFrame:
 def latest_payments(training: DataFrame, limit: int | None = 5) -> DataFrame:
     """Training rows newest first with their rank; None or 0 means all rows.
 
-    With a limit Spark runs a distributed top-k (partial per partition, then
-    merged); without one the rank comes from a range-partitioned sort.
+    With a small limit Spark runs a distributed top-k (partial per partition, then
+    merged); otherwise the rank comes from a range-partitioned sort.
     """
     order = [
         F.col("payment_at").desc(),
@@ -230,13 +220,13 @@ def latest_payments(training: DataFrame, limit: int | None = 5) -> DataFrame:
         "category_id",
         "is_top_biller",
     ]
-    if limit:
+    if limit and limit <= _ONE_TASK_ROWS:
         top = training.orderBy(*order).limit(limit).select(*cols)
         ranked = top.withColumn("rank", F.row_number().over(Window.orderBy(*order)))
     else:
-        from billmesh.operators.ranking import global_row_number
-
         ranked = global_row_number(training.select(*cols), order, "rank")
+        if limit:
+            ranked = ranked.where(F.col("rank") <= limit)
     return ranked.select(F.col("rank").cast("int"), *cols)
 
 

@@ -197,6 +197,94 @@ def _score_blocks(
     )
 
 
+def _mean_slices(batch_bytes: int):
+    """Means of a slice of the embeddings, for the (query, company) pairs of one block."""
+
+    def run(batches):
+        for batch in batches:
+            for i in range(batch.num_rows):
+                companies = batch.column("c_ids")[i].values.to_numpy(zero_copy_only=False).astype(object)
+                by_id = np.argsort(companies)
+                companies = companies[by_id]
+                vectors = _matrix(batch.column("c_vecs")[i].values, companies.size)[by_id]
+                members = batch.column("m_ids")[i].values.to_numpy(zero_copy_only=False).astype(object)
+                at = np.minimum(np.searchsorted(companies, members), companies.size - 1)
+                indexed = companies[at] == members
+                ids = batch.column("q_ids")[i].values.to_numpy(zero_copy_only=False).astype(object)[indexed]
+                queries, codes = np.unique(ids, return_inverse=True)
+                pairs = np.unique(codes * companies.size + at[indexed])
+                codes, at = np.divmod(pairs, companies.size)
+                bounds = np.searchsorted(codes, np.arange(queries.size + 1))
+                step = max(1, batch_bytes // (8 * vectors.shape[1]))
+                for first in range(0, queries.size, step):
+                    some = range(first, min(first + step, queries.size))
+                    means = [vectors[at[bounds[q] : bounds[q + 1]]].sum(axis=0) / (bounds[q + 1] - bounds[q]) for q in some]
+                    yield pa.RecordBatch.from_arrays(
+                        [
+                            pa.array(queries[some.start : some.stop], pa.string()),
+                            pa.array(np.full(len(some), batch.column("slice")[i].as_py()), pa.int32()),
+                            pa.array(means, pa.list_(pa.float64())),
+                        ],
+                        names=["query_id", "slice", "vector"],
+                    )
+
+    return run
+
+
+def mean_vectors(
+    members: DataFrame,
+    index: DataFrame,
+    block_pairs: int = 100_000,
+    slice_bytes: int = 32 << 20,
+    broadcast_bytes: int = 256 << 20,
+) -> DataFrame:
+    """(query_id, vector): the mean embedding of the distinct indexed companies of each query.
+
+    ``members``: (query_id, company_id). Only these ids are shuffled by query.
+    The embeddings are cut by position into slices that hold every company in
+    at most ``slice_bytes``, so each block of pairs can finish a slice of its
+    means by itself, and no row ever holds more than one vector of a query.
+    Companies are added in the order of their ids, whatever the partitioning.
+    """
+    spark = members.sparkSession
+    n_companies, dim = _count_and_width(index)
+    width = max(1, min(dim, slice_bytes // (8 * max(1, n_companies))))
+    n_slices = max(1, math.ceil(dim / width))
+    every_slice = F.sequence(F.lit(0), F.lit(n_slices - 1))
+    buckets = _query_buckets(spark, members.count(), block_pairs)
+    blocks = (
+        members.where("query_id IS NOT NULL AND company_id IS NOT NULL")
+        .withColumn("q_bucket", F.pmod(F.xxhash64("query_id"), F.lit(buckets)))
+        .groupBy("q_bucket")
+        .agg(F.collect_list(F.struct("query_id", "company_id")).alias("_m"))
+        .select(
+            "q_bucket", F.col("_m.query_id").alias("q_ids"), F.col("_m.company_id").alias("m_ids"),
+            F.explode(every_slice).alias("slice"),
+        )
+    )
+    slices = (
+        index.select("company_id", "embedding", F.explode(every_slice).alias("slice"))
+        .withColumn("piece", F.slice("embedding", F.col("slice") * width + 1, F.lit(width)))
+        .groupBy("slice")
+        .agg(F.collect_list(F.struct("company_id", "piece")).alias("_c"))
+        .select("slice", F.col("_c.company_id").alias("c_ids"), F.col("_c.piece").alias("c_vecs"))
+    )
+    if n_companies * max(1, dim) * 8 <= broadcast_bytes:
+        met = blocks.join(F.broadcast(slices), "slice")
+    else:
+        salts = max(1, math.ceil(spark.sparkContext.defaultParallelism / n_slices))
+        met = blocks.withColumn("_salt", F.pmod("q_bucket", F.lit(salts))).join(
+            slices.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1)))), ["slice", "_salt"]
+        )
+    means = met.select("slice", "q_ids", "m_ids", "c_ids", "c_vecs").mapInArrow(
+        _mean_slices(slice_bytes), "query_id string, slice int, vector array<double>"
+    )
+    if n_slices == 1:
+        return means.select("query_id", "vector")
+    pieces = F.array_sort(F.collect_list(F.struct("slice", "vector")))
+    return means.groupBy("query_id").agg(F.flatten(pieces["vector"]).alias("vector"))
+
+
 def _with_exclusions(queries: DataFrame, excluded: DataFrame | None) -> DataFrame:
     if excluded is None:
         return queries.withColumn("_excluded", F.lit(None).cast("array<string>"))

@@ -42,7 +42,7 @@ def average_amount(spark: SparkSession, data_dir: str, cutoff: dt.datetime = MOD
 
 def average_frequency(spark: SparkSession, data_dir: str, cutoff: dt.datetime = MODEL_CUTOFF) -> DataFrame:
     """Mean whole-day gap per training company; 0.0 with a single payment."""
-    return feat.average_frequency(payment_gaps(spark, data_dir, cutoff))
+    return feat.average_frequency(training_payments(spark, data_dir, cutoff))
 
 
 def interaction_counts(spark: SparkSession, data_dir: str, cutoff: dt.datetime = MODEL_CUTOFF) -> DataFrame:
