@@ -3,14 +3,16 @@
 Only rare shingles are indexed: two sets that are similar enough must share one
 of the first ``n - ceil(threshold * n) + 1`` shingles of either set in any fixed
 order, and the order puts common shingles last. The lists of that index are cut
-into blocks by set size, and blocks that can hold no partner are skipped.
+into blocks by set size. The position of a shingle in its set bounds what the set
+can share from there on, and so the size of its partners: a set is skipped in a
+block that holds no set so small.
 
 Sets that meet in a list are first compared on a slice of the hash range: sets
 whose slices alone differ by more than similar sets may differ in all are set
-apart. The rest are compared whole. Where a set is
-close to one already answered, its overlaps are derived from that set's answer
-and the lists of the shingles in which the two differ. Only links that join
-components are passed on, so a large group of copies yields a tree, not pairs.
+apart. The rest are compared whole. Either way one set is counted against the
+list, and the answers of all sets highly similar to it are derived from its own by
+the shingles in which they differ. Only links that join components are passed
+on, so a large group of copies yields a tree, not pairs.
 """
 
 from __future__ import annotations
@@ -37,8 +39,8 @@ _SEEN_OFTEN = 4
 _BROADCAST_IDS = 2_000_000
 #: The slice of the hash range that is compared first, in 32nds.
 _SLICE = 6
-#: Cells of a table of sets by shingles that is multiplied at once.
-_TABLE_CELLS = 400_000
+#: Index entries, or shingles missing from similar sets, that are counted at once.
+_STEP = 2_000_000
 #: Members of lists compared in one task group.
 _GROUP_MEMBERS = 1_000
 #: Sets compared in one block.
@@ -68,13 +70,17 @@ def _profiles(width: int):
 
 
 def _postings(width: int, numerator: int, denominator: int, common):
-    """(text) -> (shingle, set_key, n): the indexed shingles of each set."""
+    """(text) -> (shingle, set_key, n, reach): the indexed shingles of each set.
+
+    ``reach`` is the size of the largest set with which the set can be similar
+    enough if they share nothing before this shingle.
+    """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen: set[bytes] = set()
         frequent = common.value
         for batch in batches:
-            shingles, keys, sizes, repeats = [], [], [], []
+            shingles, keys, sizes, repeats, reach = [], [], [], [], []
             for s in shingle_sets(batch["text"], width):
                 digest = blake2b(s.tobytes(), digest_size=8).digest()
                 if not len(s) or digest in seen:
@@ -89,18 +95,24 @@ def _postings(width: int, numerator: int, denominator: int, common):
                 keys.append(np.frombuffer(digest, np.int64)[0])
                 sizes.append(len(s))
                 repeats.append(length)
+                left = len(s) - np.arange(length)
+                reach.append(left * (numerator + denominator) // numerator - len(s))
             if keys:
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(np.concatenate(shingles).view(np.int64)), pa.array(np.repeat(keys, repeats)),
-                     pa.array(np.repeat(np.array(sizes, np.int32), repeats))],
-                    names=["shingle", "set_key", "n"],
+                     pa.array(np.repeat(np.array(sizes, np.int32), repeats)),
+                     pa.array(np.concatenate(reach).astype(np.int32))],
+                    names=["shingle", "set_key", "n", "reach"],
                 )
 
     return run
 
 
 def _sets(width: int, slice_32nds: int):
-    """(text) -> (set_key, n, shingles): each set's size and its lowest hashes, sorted and cut to 4 bytes."""
+    """(text) -> (set_key, n, shingles): each set's size and its hashes.
+
+    A slice holds the lowest hashes, cut to 4 bytes: what they share by accident can only keep a set.
+    """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -109,8 +121,9 @@ def _sets(width: int, slice_32nds: int):
                 if len(s):
                     keys.append(np.frombuffer(blake2b(s.tobytes(), digest_size=8).digest(), np.int64)[0])
                     sizes.append(len(s))
-                    short = (s >> np.uint64(32)).astype(np.uint32)
-                    sets.append(short[: np.searchsorted(short, slice_32nds << 27)].tobytes())
+                    if slice_32nds < 32:
+                        s = (s[: np.searchsorted(s, np.uint64(slice_32nds << 59))] >> np.uint64(32)).astype(np.uint32)
+                    sets.append(s.tobytes())
             yield pa.RecordBatch.from_arrays(
                 [pa.array(keys, pa.int64()), pa.array(sizes, pa.int64()), pa.array(sets, pa.binary())],
                 names=["set_key", "n", "shingles"],
@@ -119,41 +132,64 @@ def _sets(width: int, slice_32nds: int):
     return run
 
 
+class _Holders:
+    """For each shingle of a list, numbered from 0, the sets that hold it."""
+
+    def __init__(self, tokens: np.ndarray, owners: np.ndarray, n_sets: int):
+        self.sets = owners[np.argsort(tokens, kind="stable")]
+        self.first = np.concatenate([[0], np.cumsum(np.bincount(tokens))])
+        self.n_sets = n_sets
+
+    def count(self, rows: np.ndarray, tokens: np.ndarray, n_rows: int) -> np.ndarray:
+        """How many of each row's shingles each set holds, as a table of rows by sets."""
+        out = np.zeros(n_rows * self.n_sets, np.int64)
+        lengths = self.first[tokens + 1] - self.first[tokens]
+        ends = np.cumsum(lengths)
+        start = 0
+        while start < len(tokens):
+            done = ends[start] - lengths[start]
+            stop = max(start + 1, int(np.searchsorted(ends, done + _STEP, "right")))
+            some = lengths[start:stop]
+            shift = np.repeat(self.first[tokens[start:stop]] - (ends[start:stop] - some - done), some)
+            cells = np.repeat(rows[start:stop] * self.n_sets, some) + self.sets[shift + np.arange(len(shift))]
+            out += np.bincount(cells, minlength=len(out))
+            start = stop
+        return out.reshape(n_rows, self.n_sets)
+
+
 def answers(sets: list[np.ndarray]) -> Iterator[tuple[int, np.ndarray]]:
-    """Each position in ``sets`` with the overlaps of its set and every other."""
-    m = len(sets)
+    """Each position in ``sets`` with the overlaps of its set and every other.
+
+    The largest set left is counted in full. Sets that differ from it by less than
+    half of their size take over its answer, less what they lack and with what they add.
+    """
     sizes = np.array([len(s) for s in sets], np.int64)
     _, tokens = np.unique(np.concatenate(sets), return_inverse=True)
-    if m * tokens.max(initial=0) <= _TABLE_CELLS:
-        held = np.zeros((m, tokens.max(initial=0) + 1), np.float32)
-        held[np.repeat(np.arange(m), sizes), tokens] = 1
-        yield from enumerate((held @ held.T).astype(np.int64))
-        return
     bounds = np.concatenate([[0], np.cumsum(sizes)])
-    own = [np.sort(tokens[a:b]) for a, b in zip(bounds[:-1], bounds[1:])]
-    by_token = np.argsort(tokens, kind="stable")
-    holders = np.repeat(np.arange(m), sizes)[by_token]
-    first = np.searchsorted(tokens[by_token], np.arange(tokens.max(initial=-1) + 2))
-
-    def overlaps(which: np.ndarray) -> np.ndarray:
-        lengths = first[which + 1] - first[which]
-        shift = np.repeat(first[which] - np.concatenate([[0], np.cumsum(lengths)])[:-1], lengths)
-        return np.bincount(holders[shift + np.arange(len(shift))], minlength=m)
-
-    known = np.zeros((m, m), np.int32)
-    nearest, shared = np.full(m, -1), np.zeros(m, np.int64)
-    for x in np.argsort(sizes, kind="stable").tolist():
-        y = nearest[x]
-        if y >= 0 and sizes[x] + sizes[y] - 2 * shared[x] < sizes[x] // 2:
-            gone = np.setdiff1d(own[y], own[x], assume_unique=True)
-            new = np.setdiff1d(own[x], own[y], assume_unique=True)
-            answer = known[y] - overlaps(gone) + overlaps(new)
-        else:
-            answer = overlaps(own[x])
-        known[x] = answer
-        closer = answer > shared
-        nearest[closer], shared[closer] = x, answer[closer]
-        yield x, answer
+    holders = _Holders(tokens, np.repeat(np.arange(len(sets)), sizes), len(sets))
+    place = np.full(tokens.max(initial=-1) + 1, -1)
+    waiting = np.argsort(-sizes, kind="stable")
+    while len(waiting):
+        x, waiting = waiting[0], waiting[1:]
+        own = tokens[bounds[x] : bounds[x + 1]]
+        answer = holders.count(np.zeros(len(own), np.int64), own, 1)[0]
+        yield int(x), answer
+        near = 2 * (sizes[x] + sizes[waiting] - 2 * answer[waiting]) < sizes[waiting]
+        similar, waiting = waiting[near], waiting[~near]
+        place[own] = np.arange(len(own))
+        step = max(1, _STEP // max(1, len(own)))
+        for start in range(0, len(similar), step):
+            some = similar[start : start + step]
+            rows = np.repeat(np.arange(len(some)), sizes[some])
+            theirs = np.concatenate([tokens[bounds[y] : bounds[y + 1]] for y in some])
+            at = place[theirs]
+            lacks = np.ones((len(some), len(own)), bool)
+            lacks[rows[at >= 0], at[at >= 0]] = False
+            lacking, gone = np.nonzero(lacks)
+            derived = answer - holders.count(lacking, own[gone], len(some))
+            derived += holders.count(rows[at < 0], theirs[at < 0], len(some))
+            yield from zip(some.tolist(), derived)
+        place[own] = -1
 
 
 def linking_pairs(sets: list[np.ndarray], numerator: int, denominator: int) -> list[tuple[int, int]]:
@@ -196,7 +232,7 @@ def _compare(numerator: int, denominator: int):
         links = []
         for members in _lists(group):
             keys = members["set_key"].to_numpy()
-            sets = [np.frombuffer(s, np.uint32) for s in members["shingles"]]
+            sets = [np.frombuffer(s, np.uint64) for s in members["shingles"]]
             links += [(keys[a], keys[b]) for a, b in linking_pairs(sets, numerator, denominator)]
         return pd.DataFrame(links, columns=["src", "dst"], dtype="int64")
 
@@ -247,14 +283,17 @@ def similar_documents(docs: DataFrame, width: int = 5, numerator: int = 80, deno
     met = Window.partitionBy("shingle")
     met_in_block = Window.partitionBy("shingle", "block")
     least, most = F.min("set_key"), F.max("set_key")
+    largest_partner = F.least(F.floor(F.col("n") * denominator / numerator + F.lit(1e-9)), F.col("reach"))
     members = (
         docs.where("doc_id IS NOT NULL").select("text")
-        .mapInArrow(_postings(width, numerator, denominator, common), "shingle long, set_key long, n int")
+        .mapInArrow(_postings(width, numerator, denominator, common), "shingle long, set_key long, n int, reach int")
         .withColumns({"leader": least.over(met), "last": most.over(met)})
         .where("leader != last")
         .withColumn("block", F.explode(F.array_distinct(F.array(
-            block(F.col("n")), block(F.floor(F.col("n") * denominator / numerator + F.lit(1e-9)))
+            block(F.col("n")), block(F.greatest(F.col("n"), largest_partner))
         ))))
+        .withColumn("smallest", F.min("n").over(met_in_block))
+        .where("reach >= smallest")
         .withColumns({"leader": least.over(met_in_block), "last": most.over(met_in_block)})
         .where("leader != last")
         .select("leader", "block", "set_key")

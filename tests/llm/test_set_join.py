@@ -3,6 +3,8 @@
 import random
 import re
 
+import numpy as np
+
 from billmesh.llm import set_join
 from billmesh.llm.set_join import similar_documents
 
@@ -54,13 +56,31 @@ def test_matches_brute_force(spark):
 
 def test_long_lists_are_compared_in_cuts(spark, monkeypatch):
     monkeypatch.setattr(set_join, "_BLOCK", 7)
-    monkeypatch.setattr(set_join, "_TABLE_CELLS", 50)  # answers are derived from those of similar sets
+    monkeypatch.setattr(set_join, "_STEP", 50)
     texts = dict(enumerate(edited_texts(8, 2, 40)))
     docs = spark.createDataFrame(list(texts.items()), "doc_id long, text string")
     got = {r.doc_id: (r.n_shingles, r.component_id) for r in similar_documents(docs, 4, 85, 100).collect()}
     assert got == brute_force(texts, 4, 85, 100)
 
 
+def test_answers_of_similar_sets_are_derived(monkeypatch):
+    pick, counted = random.Random(4), []
+    count = set_join._Holders.count
+    monkeypatch.setattr(
+        set_join._Holders, "count", lambda self, rows, tokens, n: counted.append(len(tokens)) or count(self, rows, tokens, n)
+    )
+    family = [set(range(500)) - {pick.randrange(500)} | {1000 + pick.randrange(5)} for _ in range(40)]
+    sets = family + [set(range(490, 520)), {7}, set()]
+    for step in (2_000_000, 700):
+        monkeypatch.setattr(set_join, "_STEP", step)
+        counted.clear()
+        got = dict(set_join.answers([np.array(sorted(s), np.uint64) for s in sets]))
+        assert {x: answer.tolist() for x, answer in got.items()} == {
+            x: [len(a & b) for b in sets] for x, a in enumerate(sets)
+        }
+        assert sum(counted) < 1000  # one set of the family in full, the others by their differences
+
+
 def test_empty_table_repeated_rows_and_missing_ids(spark):
     docs = spark.createDataFrame([(2, "a b c d e"), (2, "a b c d e"), (None, "a b c d e")], "doc_id long, text string")
     rows = sorted(similar_documents(docs).collect(), key=str)
