@@ -158,8 +158,9 @@ class _Holders:
 
 
 def answers(sets: list[np.ndarray]) -> Iterator[tuple[int, np.ndarray]]:
-    """Each position in ``sets`` with the overlaps of its set and every other.
+    """Positions in ``sets`` with the overlaps of their set and every other.
 
+    Every position but one comes up; what that one shares is in the others' answers.
     The largest set left is counted in full. Sets that differ from it by less than
     half of their size take over its answer, less what they lack and with what they add.
     """
@@ -174,6 +175,8 @@ def answers(sets: list[np.ndarray]) -> Iterator[tuple[int, np.ndarray]]:
         own = tokens[bounds[x] : bounds[x + 1]]
         answer = holders.count(np.zeros(len(own), np.int64), own, 1)[0]
         yield int(x), answer
+        if len(waiting) <= 1:
+            return
         near = 2 * (sizes[x] + sizes[waiting] - 2 * answer[waiting]) < sizes[waiting]
         similar, waiting = waiting[near], waiting[~near]
         place[own] = np.arange(len(own))
@@ -197,7 +200,9 @@ def linking_pairs(sets: list[np.ndarray], numerator: int, denominator: int) -> l
     sizes = np.array([len(s) for s in sets], np.int64)
     component, pairs = np.arange(len(sets)), []
     for x, answer in answers(sets):
-        linked = np.flatnonzero(denominator * answer >= numerator * (sizes[x] + sizes - answer))
+        linked = np.flatnonzero((denominator + numerator) * answer >= numerator * (sizes[x] + sizes))
+        if (component[linked] == component[x]).all():
+            continue
         labels, at = np.unique(component[linked], return_index=True)
         pairs += [(x, int(linked[i])) for label, i in zip(labels, at) if label != component[x]]
         component[np.isin(component, labels)] = component[x]
@@ -212,7 +217,8 @@ def may_have_partner(slices: list[np.ndarray], sizes: np.ndarray, numerator: int
         apart = lengths[x] + lengths - 2 * answer
         close = (denominator + numerator) * apart <= (denominator - numerator) * (sizes[x] + sizes)
         close[x] = False
-        possible[x] = close.any()
+        possible |= close
+        possible[x] |= close.any()
     return possible
 
 
