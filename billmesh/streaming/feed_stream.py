@@ -4,21 +4,23 @@ The landed feed is read as a file stream with a declared schema. There is no
 watermark anywhere: late corrections are the point of the feed and must never
 be dropped. Exactly-once comes from the checkpoint plus idempotent writes:
 file sinks commit through their metadata log, and ``foreachBatch`` writers
-name every output by batch id and skip work a marker says is done, so a
-replayed batch rewrites identical data.
+name every output by batch id, so a replayed batch rewrites identical data.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Iterator
+
+import pandas as pd
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from billmesh.history_table import HistoryTable
 from billmesh.landed_updates import LandedUpdates
 from billmesh.operators import conform
-from billmesh.operators.feed import dedupe_payment_feed
 from billmesh.functions.text import normalized_status
-from billmesh.schemas import CONFORMED_COLUMNS, FEED_COLUMNS
+from billmesh.schemas import FEED_COLUMNS
 from billmesh.sources.landing import LANDED_FEED
 from billmesh.storage import child_names, is_complete
 
@@ -67,6 +69,15 @@ def run_feed_quarantine(
 # ------------------------------------------------------------ daily totals
 
 
+TOTALS = "payment_date date, company_code string, payments bigint, amount decimal(25,2), paid_payments bigint"
+
+#: What a payment adds to the totals, in the order in which its versions replace each other.
+_COUNTED = "updated long, paid_at long, status string, cents long"
+_NO_TIME = -(2**63)
+#: Changes are added up into one table after this many batches.
+FOLD_BATCHES = 30
+
+
 def company_daily_totals(latest: DataFrame) -> DataFrame:
     """Per (payment date, company code) over latest versions with a payment time."""
     rows = latest.where(F.col("payment_at").isNotNull())
@@ -77,34 +88,63 @@ def company_daily_totals(latest: DataFrame) -> DataFrame:
     )
 
 
+def _microseconds(time: str) -> Column:
+    return F.expr(f"timestampdiff(MICROSECOND, timestamp_ntz'1970-01-01', {time})")
+
+
+def _replaced_versions(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+    """A payment's newest version with sign 1 and the one it replaces with sign -1; nothing if none is newer."""
+    known = state.get if state.exists else None
+    newest = max(row for batch in batches for row in batch[["updated", "paid_at", "status", "cents"]].itertuples(index=False, name=None))
+    if known is not None and newest <= known:
+        return
+    state.update(newest)
+    rows = [(key[1], *newest, 1)] + ([(key[1], *known, -1)] if known is not None else [])
+    yield pd.DataFrame(rows, columns=["company_code", "updated", "paid_at", "status", "cents", "sign"])
+
+
+def _total_changes(versions: DataFrame) -> DataFrame:
+    """What versions coming (sign 1) and going (sign -1) change in the totals."""
+    paid_at = F.expr("timestampadd(MICROSECOND, paid_at, timestamp_ntz'1970-01-01')")
+    return versions.where(F.col("paid_at") != _NO_TIME).groupBy(F.to_date(paid_at).alias("payment_date"), "company_code").agg(
+        F.sum("sign").alias("payments"),
+        (F.sum(F.col("sign") * F.col("cents").cast("decimal(20,0)")) / 100).cast("decimal(25,2)").alias("amount"),
+        F.sum(F.when(normalized_status(F.col("status")) == "paid", F.col("sign")).otherwise(0)).alias("paid_payments"),
+    )
+
+
 def run_company_daily_totals(
     spark: SparkSession, landing_root: str, out_root: str, max_files_per_trigger: int | None = None
 ) -> None:
-    """Keep the latest version per payment key across batches, and the totals over it.
+    """Keep daily totals over the latest version of every payment, for late corrections too.
 
-    Each batch folds its valid rows into the previous state with the feed's
-    tie rule, so the order batches arrive in cannot change the state, and a
-    late correction replaces the version it corrects instead of adding to it.
+    Spark's keyed state holds the newest version of each payment, by the feed's
+    tie rule, so files may arrive in any order. A batch reads and writes the state of
+    its own payments only, and adds the changes they make to the totals.
     """
-    state_root = f"{out_root}/state"
-    totals_root = f"{out_root}/totals"
-
-    def fold(batch: DataFrame, batch_id: int) -> None:
-        state_path = f"{state_root}/batch={batch_id:012d}"
-        totals_path = f"{totals_root}/batch={batch_id:012d}"
-        if is_complete(spark, totals_path):
-            return
-        done = [n for n in child_names(spark, state_root) if n < f"batch={batch_id:012d}" and is_complete(spark, f"{state_root}/{n}")]
-        good = conform.conform_payments(batch.select(*FEED_COLUMNS))
-        if done:
-            previous = spark.read.parquet(f"{state_root}/{done[-1]}").select(*CONFORMED_COLUMNS)
-            good = previous.unionByName(good)
-        dedupe_payment_feed(good).write.mode("overwrite").parquet(state_path)
-        company_daily_totals(spark.read.parquet(state_path)).write.mode("overwrite").parquet(totals_path)
+    landed = landed_feed_stream(spark, landing_root, max_files_per_trigger).select(*FEED_COLUMNS)
+    versions = conform.conform_payments(landed).select(
+        "payment_id",
+        "company_code",
+        _microseconds("updated_at").alias("updated"),
+        F.coalesce(_microseconds("payment_at"), F.lit(_NO_TIME)).alias("paid_at"),
+        "status",
+        (F.col("amount") * 100).cast("long").alias("cents"),
+    )
+    replaced = versions.groupBy("payment_id", "company_code").applyInPandasWithState(
+        _replaced_versions, f"company_code string, {_COUNTED}, sign long", _COUNTED, "update", GroupStateTimeout.NoTimeout
+    )
+
+    def add(batch: DataFrame, batch_id: int) -> None:
+        # A batch that runs again after a stop finds the state it started from, and replaces its own changes.
+        _total_changes(batch).write.mode("overwrite").parquet(f"{out_root}/changes/batch={batch_id:012d}")
+        if batch_id % FOLD_BATCHES == FOLD_BATCHES - 1:
+            so_far = _sum_of_changes(spark, out_root, batch_id)
+            so_far.write.mode("overwrite").parquet(f"{out_root}/totals/batch={batch_id:012d}")
 
     query = (
-        landed_feed_stream(spark, landing_root, max_files_per_trigger)
-        .writeStream.foreachBatch(fold)
+        replaced.writeStream.foreachBatch(add)
+        .outputMode("update")
         .option("checkpointLocation", f"{out_root}/_checkpoint")
         .trigger(availableNow=True)
         .start()
@@ -112,15 +152,26 @@ def run_company_daily_totals(
     _run(query)
 
 
+def _sum_of_changes(spark: SparkSession, out_root: str, before: int | None = None) -> DataFrame:
+    """All changes added up: the newest folded table earlier than batch ``before``, and the batches since."""
+
+    def complete(kind: str) -> list[str]:
+        return [n for n in child_names(spark, f"{out_root}/{kind}") if is_complete(spark, f"{out_root}/{kind}/{n}")]
+
+    folded = [n for n in complete("totals") if before is None or n < f"batch={before:012d}"][-1:]
+    paths = [f"{out_root}/totals/{n}" for n in folded]
+    paths += [f"{out_root}/changes/{n}" for n in complete("changes") if not folded or n > folded[0]]
+    changes = spark.read.schema(TOTALS).parquet(*paths) if paths else spark.createDataFrame([], TOTALS)
+    return changes.groupBy("payment_date", "company_code").agg(
+        F.sum("payments").alias("payments"),
+        F.sum("amount").cast("decimal(25,2)").alias("amount"),
+        F.sum("paid_payments").alias("paid_payments"),
+    )
+
+
 def latest_totals(spark: SparkSession, out_root: str) -> DataFrame:
-    """The daily totals of the last completed batch (empty before any batch)."""
-    totals_root = f"{out_root}/totals"
-    done = [n for n in child_names(spark, totals_root) if is_complete(spark, f"{totals_root}/{n}")]
-    if not done:
-        return spark.createDataFrame(
-            [], "payment_date date, company_code string, payments bigint, amount decimal(25,2), paid_payments bigint"
-        )
-    return spark.read.parquet(f"{totals_root}/{done[-1]}")
+    """The daily totals after the last completed batch (empty before any batch)."""
+    return _sum_of_changes(spark, out_root).where(F.col("payments") > 0)
 
 
 # ------------------------------------------------------------ ingest

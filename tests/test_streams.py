@@ -1,6 +1,7 @@
 """Streaming jobs equal their batch definitions, also across a restart."""
 
 import datetime as dt
+from decimal import Decimal
 
 from pyspark.sql import functions as F
 
@@ -8,7 +9,7 @@ from billmesh.history_table import HistoryTable
 from billmesh.operators.conform import conform_payments, quarantine_bad_payments
 from billmesh.operators.feed import dedupe_payment_feed
 from billmesh.plans import jobs, streams
-from billmesh.schemas import HISTORY_COLUMNS
+from billmesh.schemas import HISTORY_COLUMNS, PAYMENT_FEED
 from billmesh.sources import landing, tables
 from billmesh.storage import new_workspace
 from billmesh.streaming import feed_stream
@@ -31,6 +32,35 @@ def test_stream_totals_equal_batch(spark, sf0001):
     assert rows(got, expected.columns) == rows(expected, expected.columns)
 
 
+def test_daily_totals_follow_late_corrections_across_restarts(spark, monkeypatch):
+    # Payments made up for this test, landed one file a day; totals worked out by hand.
+    def record(payment, updated, paid, status, amount):
+        return payment, paid, "A", status, amount, "client", "2026-01-01T00:00:00", updated
+
+    monkeypatch.setattr(feed_stream, "FOLD_BATCHES", 2)
+    days = [
+        [record("1", "2026-01-02T10:00:00", "2026-01-01T09:00:00", "paid", "10.00"), record("2", "2026-01-02T11:00:00", "2026-01-01T09:30:00", "pending", "5.50")],
+        # Payment 1 moves to another day; payment 2 is paid.
+        [record("1", "2026-01-03T10:00:00", "2026-01-02T09:00:00", "paid", "10.00"), record("2", "2026-01-03T10:00:00", "2026-01-01T09:30:00", " PAID ", "5.25")],
+        # An older version that lands late changes nothing; of equal update times the greater amount counts.
+        [record("2", "2026-01-01T10:00:00", "2026-01-01T09:30:00", "pending", "99.00"), record("1", "2026-01-03T10:00:00", "2026-01-02T09:00:00", "paid", "12.00")],
+        # The last payment of a day loses its payment time.
+        [record("2", "2026-01-05T10:00:00", None, "pending", "5.25")],
+    ]
+    first, second = dt.date(2026, 1, 1), dt.date(2026, 1, 2)
+    expected = [
+        [(first, "A", 2, Decimal("15.50"), 1)],
+        [(first, "A", 1, Decimal("5.25"), 1), (second, "A", 1, Decimal("10.00"), 1)],
+        [(first, "A", 1, Decimal("5.25"), 1), (second, "A", 1, Decimal("12.00"), 1)],
+        [(second, "A", 1, Decimal("12.00"), 1)],
+    ]
+    work = new_workspace(spark, "test_totals")
+    for n, (day, totals) in enumerate(zip(days, expected)):
+        spark.createDataFrame(day, PAYMENT_FEED).write.parquet(f"{work}/landing/update_date=2026-01-0{2 + n}")
+        feed_stream.run_company_daily_totals(spark, f"{work}/landing", f"{work}/out")
+        assert sorted(map(tuple, feed_stream.latest_totals(spark, f"{work}/out").collect())) == totals
+
+
 def test_stream_ingest_equals_replay_across_restart(spark, sf0001):
     cols = [c for c in HISTORY_COLUMNS if c != "id"]
     expected = jobs.replay_payment_days(spark, sf0001)
