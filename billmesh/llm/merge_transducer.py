@@ -94,11 +94,12 @@ class MergeTransducer:
             if len(self.tokens[token]) > 1 and self.halves(token) is None:
                 return False
         before = len(self.ranks)
+        ranks, tokens, halves = self.ranks, self.tokens, self.halves_of
         while True:
-            joined = self.ranks.get(self.tokens[left] + self.tokens[right])
-            if joined is not None and joined < before:
+            if ranks.get(tokens[left] + tokens[right], before) < before:
                 return False
-            undo_left, undo_right = self.halves(left), self.halves(right)
+            undo_left = halves[left] if left in halves else self.halves(left)
+            undo_right = halves[right] if right in halves else self.halves(right)
             if undo_left and (not undo_right or left > right):
                 before, left = left, undo_left[1]
             elif undo_right:
@@ -106,30 +107,33 @@ class MergeTransducer:
             else:
                 return True
 
-    def _follows(self, last: int, token: int) -> bool:
-        pair = (last, token)
-        known = self.apart.get(pair)
-        if known is None:
-            known = self.apart[pair] = last == _START or self._stay_apart(last, token)
-        return known
-
     def _move(self, state: _State, byte: int) -> tuple[_State, tuple[int, ...]]:
-        paths, read = [], bytes([byte])
+        paths, read, beginnings, apart = [], bytes((byte,)), self.begun, self.apart
         for waiting, last, begun in state.paths:
             begun += read
-            token, longer = self.begun.get(begun, (None, False))
-            if token is not None and self._follows(last, token):
-                paths.append((waiting + (token,), token, b""))
+            known = beginnings.get(begun)
+            if known is None:
+                continue
+            token, longer = known
+            if token is not None:
+                follows = apart.get((last, token))
+                if follows is None:
+                    follows = apart[last, token] = last == _START or self._stay_apart(last, token)
+                if follows:
+                    paths.append(((*waiting, token), token, b""))
             if longer:
                 paths.append((waiting, last, begun))
-        certain: tuple[int, ...] = ()
-        if all(path[0] for path in paths):
-            low, high = min(path[0] for path in paths), max(path[0] for path in paths)
-            common = next((i for i, (a, b) in enumerate(zip(low, high)) if a != b), min(len(low), len(high)))
-            certain = low[:common]
-            paths = [(waiting[common:], last, begun) for waiting, last, begun in paths]
-        state.moves[byte] = self._state(tuple(paths)), certain
-        return state.moves[byte]
+        certain = paths[0][0]
+        for waiting, _, _ in paths:
+            while waiting[: len(certain)] != certain:
+                certain = certain[:-1]
+            if not certain:
+                break
+        else:
+            emitted = len(certain)
+            paths = [(waiting[emitted:], last, begun) for waiting, last, begun in paths]
+        move = state.moves[byte] = self._state(tuple(paths)), certain
+        return move
 
     def encode(self, word: bytes) -> array:
         """The ids of ``word``, as unsigned 32-bit numbers."""
@@ -140,7 +144,8 @@ class MergeTransducer:
         state, ids = self.start, array("I")
         for byte in word:
             state, certain = state.moves.get(byte) or self._move(state, byte)
-            ids.extend(certain)
+            if certain:
+                ids.extend(certain)
         # A word that is a token whole stays so, even if no merges lead to it: that path is the shortest.
         ids.extend(min((waiting for waiting, _, begun in state.paths if not begun), key=len))
         return ids
