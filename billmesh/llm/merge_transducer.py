@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 from billmesh.llm.tokenizing import SPLIT_PATTERN
 
 #: States, pairs of neighbours and split words remembered in one Python worker; each memory starts anew beyond it.
-MEMORY_STATES = 100_000
+MEMORY_STATES = 250_000
 MEMORY_PAIRS = 300_000
 MEMORY_WORDS = 800_000
 #: Longer words are not remembered.
