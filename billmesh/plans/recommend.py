@@ -15,6 +15,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from billmesh.operators import explain
 from billmesh.operators import features as feat
 from billmesh.operators import recommend as rec
 from billmesh.operators import similarity as sim
@@ -118,6 +119,15 @@ def recommend_new_companies(
     return sim.recommend_new_companies(m.profiles, m.index, m.paid, k, materialized=True)
 
 
+def explain_recommendations(
+    spark: SparkSession, data_dir: str, k: int = DEFAULT_K, cutoff: dt.datetime = MODEL_CUTOFF
+) -> DataFrame:
+    """Why each new company is recommended: the paid company and the features behind its cosine."""
+    m = load_model(spark, data_dir, cutoff)
+    recommended = sim.recommend_new_companies(m.profiles, m.index, m.paid, k, materialized=True).checkpoint()
+    return explain.explain_recommendations(recommended, m.profiles, m.paid, m.index)
+
+
 def similar_companies(
     spark: SparkSession, data_dir: str, k: int = DEFAULT_K, cutoff: dt.datetime = MODEL_CUTOFF
 ) -> DataFrame:
