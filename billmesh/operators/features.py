@@ -202,27 +202,37 @@ def training_companies(training: DataFrame) -> DataFrame:
     return training.select("company_id").distinct()
 
 
-def company_slots(training: DataFrame):
-    """Scalar column: every training company_id, sorted as text (code-point order)."""
-    return training.agg(F.array_sort(F.collect_set("company_id"))).scalar()
+def company_slots(training: DataFrame) -> DataFrame:
+    """(_slots, slot, company_id): every training company's place from 0, sorted as text (code-point order), and their number."""
+    companies = training.agg(F.array_sort(F.collect_set("company_id")).alias("_all"))
+    return companies.select(F.size("_all").alias("_slots"), F.posexplode("_all").alias("slot", "company_id"))
 
 
 def co_occurrence_vectors(training: DataFrame, pairs: DataFrame) -> DataFrame:
     """Dense co-occurrence vector per training company, one slot per training company.
 
-    Each company's neighbours are gathered into a map (at most one entry per
-    company of the window), then read out in slot order with 0 where absent.
+    Each company's weights are put in slot order and the stretches between them
+    filled with zeros, so a vector takes one pass however many weights it has.
+    The vectors are much larger than the weights they come from; they are spread
+    over all cores by a number of partitions that is not reduced to suit the weights.
     """
-    neighbours = pairs.groupBy("company_id").agg(
-        F.map_from_entries(F.collect_list(F.struct("other_company_id", "weight"))).alias("_m")
-    )
-    vector = F.transform(
-        "_slots", lambda s: F.coalesce(F.try_element_at(F.col("_m"), s), F.lit(0).cast("bigint"))
-    )
+    slots = company_slots(training)
+    weights = pairs.join(
+        slots.select(F.col("company_id").alias("other_company_id"), "slot"), "other_company_id"
+    ).unionByName(slots.select("company_id", "_slots"), allowMissingColumns=True)
+    entry = F.when(F.col("slot").isNotNull(), F.struct("slot", "weight"))
+    zero = F.lit(0).cast("bigint")
+
+    def after_zeros(e, i):
+        earlier = F.when(i > 0, F.get("_w", i - 1)["slot"]).otherwise(-1)
+        return F.concat(F.array_repeat(zero, e["slot"] - earlier - 1), F.array(e["weight"]))
+
+    last = F.coalesce(F.get("_w", F.size("_w") - 1)["slot"], F.lit(-1))
+    vector = F.concat(F.flatten(F.transform("_w", after_zeros)), F.array_repeat(zero, F.col("_slots") - last - 1))
     return (
-        training_companies(training)
-        .join(neighbours, "company_id", "left")
-        .withColumn("_slots", company_slots(training))
+        weights.repartition(4 * training.sparkSession.sparkContext.defaultParallelism, "company_id")
+        .groupBy("company_id")
+        .agg(F.array_sort(F.collect_list(entry)).alias("_w"), F.max("_slots").alias("_slots"))
         .select("company_id", vector.alias("co_occurrence_vector"))
     )
 
