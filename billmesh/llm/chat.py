@@ -16,8 +16,6 @@ from billmesh.storage import checkpoint_root
 START, END = "<|im_start|>", "<|im_end|>"
 #: The role that instructs and never takes the assistant's place.
 SYSTEM = "system"
-#: Characters rendered together, so that a task can hold them; longer conversations continue in further segments.
-SEGMENT_CHARS = 8_000_000
 #: Turns whose lengths are summed together.
 _BLOCK_TURNS = 10_000
 
@@ -28,7 +26,7 @@ def _plain(text: Column) -> Column:
 
 
 def rotate_perspectives(
-    turns: DataFrame, segment_turns: int | None = None, segment_chars: int = SEGMENT_CHARS
+    turns: DataFrame, segment_turns: int | None = None, segment_chars: int | None = None
 ) -> DataFrame:
     """(conv_id, segment, speaker, text, masks): each conversation as told by each of its speakers.
 
@@ -38,11 +36,12 @@ def rotate_perspectives(
     the speaker ``unknown``, a null text an empty turn; a null conv_id is a
     conversation of its own.
 
-    A conversation is one segment, 0, unless it has more than ``segment_chars``
-    characters; then a segment begins with the first turn past each multiple of
-    them. ``segment_turns`` splits by number of turns instead. Every segment begins
-    with the system turn that opens the conversation, and is told by those who
-    speak in it; segments in which only the system speaks give nothing.
+    Every conversation is told whole, as segment 0, however long it is. A caller who
+    wants shorter texts asks for them: with ``segment_chars`` a segment begins with
+    the first turn past each multiple of so many characters, with ``segment_turns``
+    after so many turns. Every segment then begins with the system turn that opens
+    the conversation, and is told by those who speak in it; segments in which only
+    the system speaks give nothing.
     """
     checkpoint_root(turns.sparkSession)
     turns = turns.select(
@@ -71,20 +70,22 @@ def rotate_perspectives(
         F.sum("chars").alias("sum"), F.min("place").alias("first"), F.min_by(F.struct("place", "role", "text", "chars"), "place").alias("opening"))
     whole = Window.partitionBy("conv_id")
     earlier = whole.orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
-    split = F.lit(True) if segment_turns else F.sum("sum").over(whole) > segment_chars
     opening = F.min("opening").over(whole)  # the place comes first in it
     blocks = blocks.select(
         F.col("conv_id").alias("_conv"), F.col("block").alias("_block"), F.min("first").over(whole).alias("first"),
-        F.coalesce(F.sum("sum").over(earlier), F.lit(0)).alias("earlier"), split.alias("split"),
-        F.when(split & (opening.role == SYSTEM), opening).alias("opening"),
+        F.coalesce(F.sum("sum").over(earlier), F.lit(0)).alias("earlier"),
+        F.when(opening.role == SYSTEM, opening).alias("opening"),
     )
     inside = Window.partitionBy("_conv", "_block").orderBy("place").rowsBetween(Window.unboundedPreceding, -1)
     at = F.col("earlier") + F.coalesce(F.sum("chars").over(inside), F.lit(0))
-    number = (F.col("place") - F.col("first")) / segment_turns if segment_turns else F.col("at") / segment_chars
+    if segment_turns:
+        segment = F.floor((F.col("place") - F.col("first")) / segment_turns)
+    else:
+        segment = F.floor(F.col("at") / segment_chars) if segment_chars else F.lit(0).cast("long")
     segments = (
         placed.join(blocks, F.col("conv_id").eqNullSafe(F.col("_conv")) & (F.col("block") == F.col("_block")))
         .withColumn("at", at)
-        .withColumn("segment", F.when(F.col("split"), F.floor(number)).otherwise(F.lit(0)))
+        .withColumn("segment", segment)
         .groupBy("conv_id", "segment")
         .agg(
             F.array_sort(F.collect_list(F.struct("place", "role", "text", "at"))).alias("turns"),

@@ -44,3 +44,10 @@ def test_long_conversations_stay_whole_and_keep_their_instructions(spark):
     for results in (whole.values(), parts):
         said = [r.text[m.start:m.end].removesuffix("<|im_end|>") for r in results for m in r.masks]
         assert sorted(said) == sorted(f"t{i}" for i in range(1, 200))
+
+
+def test_very_long_conversations_are_told_whole(spark):
+    turns = spark.range(9).selectExpr("1L AS conv_id", "id AS turn", "if(id % 2 = 0, 'Ann', 'Bo') AS role", "repeat('made up ', 125000) AS text")
+    rows = rotate_perspectives(turns).selectExpr("segment", "speaker", "length(text) AS n", "size(masks) AS masks").collect()
+    assert {(r.segment, r.speaker, r.masks) for r in rows} == {(0, "Ann", 5), (0, "Bo", 4)}
+    assert all(r.n > 9_000_000 for r in rows)
