@@ -21,16 +21,27 @@ Scale notes:
 from __future__ import annotations
 
 import datetime as dt
+import sys
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from billmesh.functions.times import whole_days
 from billmesh.operators.history import training_window
 from billmesh.operators.ranking import in_ranges
 from billmesh.storage import checkpoint_root
 
+# Vectors are filled in Python workers, which need no installed copy of the package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 PAYMENT_ORDER = ["payment_at", "payment_id", "company_code"]
+#: Dense vectors that a Python worker holds at once.
+_BATCH_BYTES = 16 << 20
 
 
 def training_payments(history: DataFrame, dimension: DataFrame, cutoff: dt.datetime) -> DataFrame:
@@ -208,33 +219,56 @@ def company_slots(training: DataFrame) -> DataFrame:
     return companies.select(F.size("_all").alias("_slots"), F.posexplode("_all").alias("slot", "company_id"))
 
 
-def co_occurrence_vectors(training: DataFrame, pairs: DataFrame) -> DataFrame:
-    """Dense co-occurrence vector per training company, one slot per training company.
+def sparse_weights(slots: DataFrame, pairs: DataFrame) -> DataFrame:
+    """``slots`` with the filled places of each company's vector (``_at``) and their ``_weights``.
 
-    Each company's weights are put in slot order and the stretches between them
-    filled with zeros, so a vector takes one pass however many weights it has.
-    The vectors are much larger than the weights they come from; they are spread
-    over all cores by a number of partitions that is not reduced to suit the weights.
+    ``pairs`` is a co-occurrence of slots instead of company ids, so that only
+    numbers are sorted and sent.
     """
-    slots = company_slots(training)
-    weights = pairs.join(
-        slots.select(F.col("company_id").alias("other_company_id"), "slot"), "other_company_id"
-    ).unionByName(slots.select("company_id", "_slots"), allowMissingColumns=True)
-    entry = F.when(F.col("slot").isNotNull(), F.struct("slot", "weight"))
-    zero = F.lit(0).cast("bigint")
-
-    def after_zeros(e, i):
-        earlier = F.when(i > 0, F.get("_w", i - 1)["slot"]).otherwise(-1)
-        return F.concat(F.array_repeat(zero, e["slot"] - earlier - 1), F.array(e["weight"]))
-
-    last = F.coalesce(F.get("_w", F.size("_w") - 1)["slot"], F.lit(-1))
-    vector = F.concat(F.flatten(F.transform("_w", after_zeros)), F.array_repeat(zero, F.col("_slots") - last - 1))
-    return (
-        weights.repartition(4 * training.sparkSession.sparkContext.defaultParallelism, "company_id")
-        .groupBy("company_id")
-        .agg(F.array_sort(F.collect_list(entry)).alias("_w"), F.max("_slots").alias("_slots"))
-        .select("company_id", vector.alias("co_occurrence_vector"))
+    filled = pairs.groupBy(F.col("company_id").alias("slot")).agg(
+        F.collect_list(F.struct("other_company_id", "weight")).alias("_w")
     )
+    return slots.join(filled, "slot", "left").select(
+        "company_id", F.col("_w.other_company_id").alias("_at"), F.col("_w.weight").alias("_weights"), "_slots"
+    )
+
+
+def _filled(batches):
+    """Rows of :func:`sparse_weights` with the dense vector, ``_BATCH_BYTES`` of vectors at a time."""
+    for batch in batches:
+        width = pc.max(batch.column("_slots")).as_py() or 1
+        step = max(1, _BATCH_BYTES // (8 * width))
+        for first in range(0, batch.num_rows, step):
+            some = batch.slice(first, step)
+            at, weights = some.column("_at"), some.column("_weights")
+            vectors = np.zeros((some.num_rows, width), dtype=np.int64)
+            vectors[pc.list_parent_indices(at).to_numpy(), at.flatten().to_numpy()] = weights.flatten().to_numpy()
+            ends = pa.array(np.arange(some.num_rows + 1) * width, pa.int32())
+            kept = some.drop_columns(["_at", "_weights", "_slots"])
+            dense = pa.ListArray.from_arrays(ends, pa.array(vectors.reshape(-1)), mask=some.column("_slots").is_null())
+            yield kept.append_column("co_occurrence_vector", dense)
+
+
+def with_dense_vectors(companies: DataFrame) -> DataFrame:
+    """``companies`` with ``co_occurrence_vector`` in place of its sparse weights.
+
+    The vectors are much larger than the weights they come from. So they are made
+    last, after every join, and spread over all cores by a number of partitions
+    that is not reduced to suit the weights.
+    """
+    kept = companies.drop("_at", "_weights", "_slots")
+    schema = T.StructType([*kept.schema.fields, T.StructField("co_occurrence_vector", T.ArrayType(T.LongType()))])
+    parts = 4 * companies.sparkSession.sparkContext.defaultParallelism
+    return companies.repartition(parts, "company_id").mapInArrow(_filled, schema)
+
+
+def co_occurrence_vectors(training: DataFrame, pairs: DataFrame) -> DataFrame:
+    """Dense co-occurrence vector per training company, one slot per training company."""
+    slots = company_slots(training)
+    for name in ("company_id", "other_company_id"):
+        pairs = pairs.join(slots.select(F.col("company_id").alias(name), F.col("slot").alias(f"_{name}")), name)
+    by_slot = pairs.select(F.col("_company_id").alias("company_id"), F.col("_other_company_id").alias("other_company_id"), "weight")
+    return with_dense_vectors(sparse_weights(slots, by_slot))
 
 
 def company_features(training: DataFrame, chunk_size: int = 256) -> DataFrame:
@@ -252,17 +286,21 @@ def company_features(training: DataFrame, chunk_size: int = 256) -> DataFrame:
         _first_non_null("is_top_biller").alias("is_top_biller"),
     )
     frequency = average_frequency(training)
-    vectors = co_occurrence_vectors(training, co_occurrence(interactions, chunk_size))
-    return (
+    slots = company_slots(training).checkpoint()
+    numbered = interactions.join(F.broadcast(slots), "company_id").select("external_client_id", F.col("slot").alias("company_id"), "n")
+    weights = sparse_weights(slots, co_occurrence(numbered, chunk_size))
+    return with_dense_vectors(
         amounts_and_attrs.join(frequency, "company_id", "left")
-        .join(vectors, "company_id", "left")
+        .join(weights, "company_id", "left")
         .select(
             "company_id",
             "average_amount",
             F.coalesce(F.col("average_frequency"), F.lit(0.0)).alias("average_frequency"),
             "category_id",
             "is_top_biller",
-            "co_occurrence_vector",
+            "_at",
+            "_weights",
+            "_slots",
         )
     )
 
@@ -272,7 +310,7 @@ def company_embeddings(features: DataFrame) -> DataFrame:
     average amount, average frequency, top-biller flag as 1 or 0. Unscaled."""
     embedding = F.concat(
         F.array(F.coalesce(F.col("category_id"), F.lit(0)).cast("double")),
-        F.transform("co_occurrence_vector", lambda x: x.cast("double")),
+        F.col("co_occurrence_vector").cast("array<double>"),
         F.array(
             F.col("average_amount").cast("double"),
             F.col("average_frequency").cast("double"),
