@@ -4,8 +4,8 @@ Scoring every query against every company is a dense matrix product. It is
 run as a blocked product: queries are hashed into blocks of about
 ``query_block_rows`` rows and companies into blocks of at most
 ``company_block_bytes`` of embeddings. Each (query block, company block) pair
-is one Arrow record handed to NumPy, which multiplies the two matrices and
-keeps each query's best k candidates of that block. A window over the query
+is one Arrow record handed to NumPy, which multiplies the two matrices, a few
+queries at a time, and keeps each query's best k candidates of that block. A window over the query
 then merges the per-block candidates into the final top k. No task holds more
 than one block of each side, and no (query, company) pair becomes a row.
 The index is broadcast only when its measured size is under a limit;
@@ -69,7 +69,8 @@ def _top_k_rows(key: np.ndarray, cid_rank: np.ndarray, k: int):
     return rows[keep], cols[keep]
 
 
-def _block_top_k(k: int, exclude_self: bool):
+def _block_top_k(k: int, exclude_self: bool, score_bytes: int = 16 << 20):
+    """Each query's best k companies of its block; at most ``score_bytes`` of cosines are worked out at once."""
     schema = pa.schema(
         [("query_id", pa.string()), ("company_id", pa.string()), ("cosine", pa.float64()), ("score9", pa.float64())]
     )
@@ -86,27 +87,29 @@ def _block_top_k(k: int, exclude_self: bool):
                 c = _matrix(batch.column("c_vecs")[i].values, cids.size)
                 c_norm = batch.column("c_norms")[i].values.to_numpy(zero_copy_only=False).astype(np.float64)
                 q_norm = np.sqrt(np.einsum("ij,ij->i", q, q))
-                denom = np.outer(q_norm, c_norm)
-                safe = np.where(denom > 0, denom, 1.0)
-                cos = np.where(denom > 0, (q @ c.T) / safe, 0.0)
-                key = -np.round(cos, 9)
                 position = {cid: j for j, cid in enumerate(cids)}
-                excluded = batch.column("q_excluded")[i].as_py() or []
-                for r, ex in enumerate(excluded):
-                    for cid in ex or ():
-                        j = position.get(cid)
-                        if j is not None:
-                            key[r, j] = np.inf
-                if exclude_self:
-                    for r, qid in enumerate(qids):
-                        j = position.get(qid)
-                        if j is not None:
-                            key[r, j] = np.inf
+                excluded = batch.column("q_excluded")[i].values
                 cid_rank = np.argsort(np.argsort(cids.astype(str), kind="stable"), kind="stable")
-                rows, cols = _top_k_rows(key, cid_rank, k)
-                out_q.append(qids[rows])
-                out_c.append(cids[cols])
-                out_cos.append(cos[rows, cols])
+                step = max(1, score_bytes // (8 * cids.size))
+                for first in range(0, qids.size, step):
+                    some = slice(first, first + step)
+                    denom = np.outer(q_norm[some], c_norm)
+                    cos = np.divide(q[some] @ c.T, denom, out=np.zeros_like(denom), where=denom > 0)
+                    key = -np.round(cos, 9)
+                    for r, ex in enumerate(excluded[some]):
+                        for cid in ex.as_py() or ():
+                            j = position.get(cid)
+                            if j is not None:
+                                key[r, j] = np.inf
+                    if exclude_self:
+                        for r, qid in enumerate(qids[some]):
+                            j = position.get(qid)
+                            if j is not None:
+                                key[r, j] = np.inf
+                    rows, cols = _top_k_rows(key, cid_rank, k)
+                    out_q.append(qids[some][rows])
+                    out_c.append(cids[cols])
+                    out_cos.append(cos[rows, cols])
             q_all = np.concatenate(out_q) if out_q else np.array([], dtype=object)
             c_all = np.concatenate(out_c) if out_c else np.array([], dtype=object)
             cos_all = np.concatenate(out_cos) if out_cos else np.array([], dtype=np.float64)
