@@ -1,8 +1,10 @@
 """The nearest companies of each client, found block by block."""
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
+from billmesh.operators import client_search
 from billmesh.operators.client_search import nearest_to_clients
 from billmesh.plans import recommend
 
@@ -37,3 +39,34 @@ def test_blocks_find_what_whole_profiles_find(spark, new_only):
 def test_search_writes_no_profiles(spark, sf001, monkeypatch):
     monkeypatch.setattr(recommend.rec, "client_profiles", lambda *_: pytest.fail("whole profiles were made"))
     assert recommend.nearest_companies(spark, sf001).count() > 0
+
+
+def test_embeddings_with_more_features_than_main_directions(spark):
+    random = np.random.default_rng(5)
+    vectors = random.normal(size=(300, 150))
+    ids = [f"{i:03}" for i in range(300)]
+    index = spark.createDataFrame(
+        [(c, v.tolist(), float(np.linalg.norm(v)), 150) for c, v in zip(ids, vectors)],
+        "company_id string, embedding array<double>, norm double, vector_dimension int",
+    )
+    paid = {f"u{i}": random.choice(300, size=1 + i % 6, replace=False) for i in range(40)}
+    pairs = spark.createDataFrame([(u, ids[c]) for u, own in paid.items() for c in own], "external_client_id string, company_id string")
+    found = nearest_to_clients(pairs, index, 3).collect()
+    cosines = {u: vectors @ vectors[own].sum(axis=0) / np.linalg.norm(vectors, axis=1) for u, own in paid.items()}
+    expected = {(u, rank): ids[c] for u, row in cosines.items() for rank, c in enumerate(np.argsort(-row)[:3], 1)}
+    assert {(r.external_client_id, r["rank"]): r.company_id for r in found} == expected
+
+
+def test_few_companies_are_left_for_exact_products():
+    random = np.random.default_rng(4)
+    vectors = random.random((5000, 6)) ** 3 * [1, 1, 1, 1, 1, 1e-3]
+    norms = np.linalg.norm(vectors, axis=1)
+    coordinates = np.column_stack([vectors, norms])  # the last feature is the rest
+    members = random.integers(0, 5000, 200, dtype=np.int32)
+    bucket = pa.RecordBatch.from_arrays(
+        [pa.array([0], pa.int32()), pa.array([members], pa.list_(pa.int32())), pa.array([[2] * 100], pa.list_(pa.int32()))],
+        names=["bucket", "places", "sizes"],
+    )
+    found = list(client_search._candidates(coordinates, 4, 5, False)([bucket]))
+    left = sum(len(row.column("candidates")[0]) for row in found)
+    assert 5 * 100 <= left < 0.02 * 5000 * 100
